@@ -4,6 +4,7 @@ import pytest
 
 from helpers import assert_same, data_root, duckdb_over
 from ledgerlake.plans import analytics, gold, silver
+from ledgerlake.plans import feed_quality as fq
 
 CASES = [
     ("silver_transactions", silver.build_silver_transactions, silver.SILVER_TRANSACTIONS_SQL),
@@ -47,3 +48,32 @@ def scale(request):
 def test_matches_sql(spark, scale, name, build, sql):
     root, con = scale
     assert_same(build(spark, root), con, sql)
+
+
+
+
+FEED_CASES = [
+    ("table_summary", fq.build_table_summary, fq.TABLE_SUMMARY_SQL),
+    ("null_rates", fq.build_null_rates, fq.NULL_RATES_SQL),
+    ("profile_columns", fq.build_profile_columns, fq.PROFILE_COLUMNS_SQL),
+    ("top_values_per_column", fq.build_top_values_per_column, fq.TOP_VALUES_PER_COLUMN_SQL),
+    ("status_value_counts", fq.build_status_value_counts, fq.STATUS_VALUE_COUNTS_SQL),
+    ("anomaly_metrics", fq.build_anomaly_metrics, fq.ANOMALY_METRICS_SQL),
+    ("format_census", fq.build_format_census, fq.FORMAT_CENSUS_SQL),
+    ("canonicalize_merchant_names", fq.build_canonicalize_merchant_names, fq.CANONICALIZE_MERCHANT_NAMES_SQL),
+    ("normalize_transactions", fq.build_normalize_transactions, fq.NORMALIZE_TRANSACTIONS_SQL),
+    ("repair_feed_formats", fq.build_repair_feed_formats, fq.REPAIR_FEED_FORMATS_SQL),
+    ("first_arrival_transactions", fq.build_first_arrival_transactions, fq.FIRST_ARRIVAL_TRANSACTIONS_SQL),
+    ("triage_transactions", fq.build_triage_transactions, fq.TRIAGE_TRANSACTIONS_SQL),
+    ("ledger_metrics", fq.build_ledger_metrics, fq.LEDGER_METRICS_SQL),
+    ("ledger_remediation", fq.build_ledger_remediation, fq.LEDGER_REMEDIATION_SQL),
+    ("remediation_impact", fq.build_remediation_impact, fq.REMEDIATION_IMPACT_SQL),
+    ("rule_suite_results", fq.build_rule_suite_results, fq.RULE_SUITE_RESULTS_SQL),
+    ("domain_violations", fq.build_domain_violations, fq.DOMAIN_VIOLATIONS_SQL),
+]
+
+
+@pytest.mark.parametrize("name,build,sql", FEED_CASES, ids=[c[0] for c in FEED_CASES])
+def test_feed_reports_match_sql(spark, scale, name, build, sql):
+    root, con = scale
+    assert_same(build(spark, root), con, sql)
