@@ -5,6 +5,7 @@ import pytest
 from helpers import assert_same, data_root, duckdb_over
 from ledgerlake.plans import analytics, gold, silver
 from ledgerlake.plans import feed_quality as fq
+from ledgerlake.plans import payments_marts as pm
 
 CASES = [
     ("silver_transactions", silver.build_silver_transactions, silver.SILVER_TRANSACTIONS_SQL),
@@ -77,3 +78,20 @@ FEED_CASES = [
 def test_feed_reports_match_sql(spark, scale, name, build, sql):
     root, con = scale
     assert_same(build(spark, root), con, sql)
+
+
+MART_CASES = [
+    ("fact_transactions_incremental", pm.build_fact_transactions_incremental, pm.FACT_TRANSACTIONS_INCREMENTAL_SQL),
+    ("daily_gmv", pm.build_daily_gmv, pm.DAILY_GMV_SQL),
+    ("merchant_tiers", pm.build_merchant_tiers, pm.MERCHANT_TIERS_SQL),
+    ("dim_merchants", pm.build_dim_merchants, pm.DIM_MERCHANTS_SQL),
+    ("daily_revenue_trend", pm.build_daily_revenue_trend, pm.DAILY_REVENUE_TREND_SQL),
+    ("dim_customers", pm.build_dim_customers, pm.DIM_CUSTOMERS_SQL),
+    ("payments_models_build", pm.build_payments_models, pm.PAYMENTS_MODELS_BUILD_SQL),
+]
+
+
+@pytest.mark.parametrize("name,build,sql", MART_CASES, ids=[c[0] for c in MART_CASES])
+def test_marts_match_sql(spark, scale, name, build, sql):
+    root, con = scale
+    assert_same(build(spark, root), con, sql)
