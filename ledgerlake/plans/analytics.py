@@ -10,10 +10,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import pct, trim_any
+from ..operators.topk import top_k_ranked
 from ..sources.tables import read_table
 from .gold import completed_revenue, count_where, merchant_performance
 from .silver import SILVER_SQL, load_silver
@@ -89,16 +90,10 @@ def top_merchants_by_revenue(silver: DataFrame, k: int = 10) -> DataFrame:
         completed_revenue().cast("double").alias("revenue"),
         F.count(F.lit(1)).alias("txn_count"),
     )
-    return _ranked(per, [F.col("revenue").desc(), F.col("merchant_id").asc()], k).select(
+    return top_k_ranked(per, [F.col("revenue").desc(), F.col("merchant_id").asc()], k).select(
         "rank", "merchant_id", "merchant_name", "revenue", "txn_count")
 
 
-def _ranked(df: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """First k rows by ``order`` with their rank 1..k; a bounded top-k, then a k-row window."""
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
 def top_refund_rate_merchants(silver: DataFrame, merchants: DataFrame, as_of=AS_OF, k: int = 5) -> DataFrame:
     """Year-to-date REFUNDED share among REFUNDED, COMPLETED and FAILED rows, top k merchants."""
     as_of = _d(as_of)
@@ -113,7 +108,7 @@ def top_refund_rate_merchants(silver: DataFrame, merchants: DataFrame, as_of=AS_
             count_where(F.col("status") == "REFUNDED").alias("refund_count"),
             F.count(F.lit(1)).alias("total_count"),
         ).withColumn("refund_rate_pct", pct(F.col("refund_count"), F.col("total_count"), scale=None))
-    return _ranked(per, [F.col("refund_rate_pct").desc(), F.col("merchant_id").asc()], k).select(
+    return top_k_ranked(per, [F.col("refund_rate_pct").desc(), F.col("merchant_id").asc()], k).select(
         "rank", "merchant_id", "merchant_name", "refund_count", "total_count", "refund_rate_pct")
 
 

@@ -6,6 +6,7 @@ from helpers import assert_same, data_root, duckdb_over
 from ledgerlake.plans import analytics, gold, silver
 from ledgerlake.plans import feed_quality as fq
 from ledgerlake.plans import payments_marts as pm
+from ledgerlake.plans import delivery, hr
 
 CASES = [
     ("silver_transactions", silver.build_silver_transactions, silver.SILVER_TRANSACTIONS_SQL),
@@ -95,3 +96,27 @@ MART_CASES = [
 def test_marts_match_sql(spark, scale, name, build, sql):
     root, con = scale
     assert_same(build(spark, root), con, sql)
+
+
+HR_DELIVERY_CASES = [
+    ("payroll_ledger_incremental", hr.build_payroll_ledger_incremental, hr.PAYROLL_LEDGER_INCREMENTAL_SQL),
+    ("dim_people", hr.build_dim_people, hr.DIM_PEOPLE_SQL),
+    ("headcount", hr.build_headcount, hr.HEADCOUNT_SQL),
+    ("hash_identifiers", hr.build_hash_identifiers, hr.HASH_IDENTIFIERS_SQL),
+    ("latest_history_rows", hr.build_latest_history_rows, hr.LATEST_HISTORY_ROWS_SQL),
+    ("hr_models_build", hr.build_hr_models, hr.HR_MODELS_BUILD_SQL),
+    ("fact_deliveries_incremental", delivery.build_fact_deliveries_incremental, delivery.FACT_DELIVERIES_INCREMENTAL_SQL),
+    ("user_behaviour", delivery.build_user_behaviour, delivery.USER_BEHAVIOUR_SQL),
+    ("dim_users", delivery.build_dim_users, delivery.DIM_USERS_SQL),
+    ("orders_above_customer_average", delivery.build_orders_above_customer_average,
+     delivery.ORDERS_ABOVE_CUSTOMER_AVERAGE_SQL),
+    ("numeric_correlations", delivery.build_numeric_correlations, delivery.NUMERIC_CORRELATIONS_SQL),
+    ("upsert_food_orders", delivery.build_upsert_food_orders, delivery.UPSERT_FOOD_ORDERS_SQL),
+    ("delivery_models_build", delivery.build_delivery_models, delivery.DELIVERY_MODELS_BUILD_SQL),
+]
+
+
+@pytest.mark.parametrize("name,build,sql", HR_DELIVERY_CASES, ids=[c[0] for c in HR_DELIVERY_CASES])
+def test_hr_and_delivery_match_sql(spark, scale, name, build, sql):
+    root, con = scale
+    assert_same(build(spark, root), con, sql)
