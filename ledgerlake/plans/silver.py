@@ -37,7 +37,7 @@ def parse_feed(raw: DataFrame) -> DataFrame:
             value = F.upper(value)
         cols.append(value.alias(name))
     ts = parse_feed_timestamp("txn_ts")
-    extra = [c for c in ("ingestion_timestamp", "source_file", "pipeline_run_id") if c in raw.columns]
+    extra = [c for c in raw.columns if c not in FEED_PAYLOAD_COLUMNS]
     return raw.select(
         *cols,
         parse_amount("amount").alias("amount"),

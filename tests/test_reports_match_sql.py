@@ -6,7 +6,8 @@ from helpers import assert_same, data_root, duckdb_over
 from ledgerlake.plans import analytics, gold, silver
 from ledgerlake.plans import feed_quality as fq
 from ledgerlake.plans import payments_marts as pm
-from ledgerlake.plans import delivery, hr
+from ledgerlake.plans import delivery, hr, privacy
+from ledgerlake.plans import monitoring as mon
 
 CASES = [
     ("silver_transactions", silver.build_silver_transactions, silver.SILVER_TRANSACTIONS_SQL),
@@ -120,3 +121,16 @@ HR_DELIVERY_CASES = [
 def test_hr_and_delivery_match_sql(spark, scale, name, build, sql):
     root, con = scale
     assert_same(build(spark, root), con, sql)
+
+
+MONITOR_CASES = [(n, getattr(mon, "build_" + n), getattr(mon, n.upper() + "_SQL")) for n in (
+    "value_set_drift", "distribution_drift_monitor", "compare_datasets", "sample_transactions",
+    "settlement_reconciliation", "fee_analysis", "quality_scorecard", "slo_alerts", "insert_new_keys")] + [
+    (n, getattr(privacy, "build_" + n), getattr(privacy, n.upper() + "_SQL"))
+    for n in ("pii_scan_classify", "mask_personal_data")]
+
+
+@pytest.mark.parametrize("name,build,sql", MONITOR_CASES, ids=[c[0] for c in MONITOR_CASES])
+def test_monitoring_and_privacy_match_sql(spark, scale, name, build, sql):
+    root, con = scale
+    assert_same(build(spark, root), con, sql)
