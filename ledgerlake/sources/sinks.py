@@ -39,6 +39,12 @@ def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "overwrite"
        .partitionBy(by).parquet(path))
 
 
+def write_partitioned_by(df: DataFrame, path: str, by: Sequence[str]) -> None:
+    """Write partitioned by several columns, replacing only the partition combinations present."""
+    (df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(*by).parquet(path))
+
+
 def _partition_folder(path: str, by: str, value) -> str:
     text = HIVE_NULL if value is None else (value.isoformat() if isinstance(value, dt.date) else str(value))
     return os.path.join(path, f"{by}={text}")
@@ -81,6 +87,30 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str)
     replace_partitions(spark, merged, path, by, touched)
 
 
+def merge_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str,
+                 order: Sequence[Column]) -> list:
+    """Merge rows into a partitioned table keeping, per key, the first row by ``order`` among the
+    stored row and the batch rows; replays and out-of-order batches give the same table.
+
+    Returns the partition values rewritten.
+    """
+    if not exists(spark, path):
+        first = keep_first(batch, [key], list(order))
+        write_partitioned(first, path, by)
+        return sorted({r[0] for r in first.select(by).distinct().collect()}, key=lambda v: (v is None, v))
+    target = spark.read.parquet(path)
+    batch = batch.select(*target.columns)
+    keys = batch.select(key).distinct()
+    moved = target.join(keys, key, "left_semi").select(by)
+    touched = sorted({r[0] for r in batch.select(by).union(moved).distinct().collect()},
+                     key=lambda v: (v is None, v))
+    scope = target.where(F.col(by).isin([v for v in touched if v is not None])
+                         | (F.col(by).isNull() if None in touched else F.lit(False)))
+    merged = keep_first(scope.unionByName(batch), [key], list(order))
+    replace_partitions(spark, merged, path, by, touched)
+    return touched
+
+
 def high_water_mark(spark: SparkSession, path: str, loaded_at: str):
     """Largest load time already in the target; None for a missing or empty target."""
     if not exists(spark, path):

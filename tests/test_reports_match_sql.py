@@ -8,6 +8,7 @@ from ledgerlake.plans import feed_quality as fq
 from ledgerlake.plans import payments_marts as pm
 from ledgerlake.plans import delivery, hr, privacy
 from ledgerlake.plans import monitoring as mon
+from ledgerlake.plans import medallion, quality_gate
 
 CASES = [
     ("silver_transactions", silver.build_silver_transactions, silver.SILVER_TRANSACTIONS_SQL),
@@ -134,3 +135,15 @@ MONITOR_CASES = [(n, getattr(mon, "build_" + n), getattr(mon, n.upper() + "_SQL"
 def test_monitoring_and_privacy_match_sql(spark, scale, name, build, sql):
     root, con = scale
     assert_same(build(spark, root), con, sql)
+
+
+PIPELINE_CASES = [
+    ("quality_gate_load", quality_gate.build_quality_gate_load, quality_gate.QUALITY_GATE_LOAD_SQL),
+    ("daily_medallion_load", medallion.build_daily_medallion_load, medallion.DAILY_MEDALLION_LOAD_SQL),
+]
+
+
+@pytest.mark.parametrize("name,build,sql", PIPELINE_CASES, ids=[c[0] for c in PIPELINE_CASES])
+def test_pipelines_match_sql(spark, scale, name, build, sql):
+    root, con = scale
+    assert_same(build(spark, root), con, sql)
