@@ -33,6 +33,15 @@ def exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def exists_csv(spark: SparkSession, path: str) -> bool:
+    """Whether a folder (or file) of text data is at ``path``."""
+    try:
+        spark.read.text(path).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "overwrite") -> None:
     """Write partitioned by ``by``, one file per partition value, replacing only partitions present."""
     (df.repartition(by).write.mode(mode).option("partitionOverwriteMode", "dynamic")
