@@ -11,6 +11,7 @@ import datetime as dt
 import os
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -40,34 +41,41 @@ def date_folder(landing_root: str, day: dt.date) -> str:
 def ingest_bronze(spark: SparkSession, landing_root: str, days: Iterable[dt.date], bronze_path: str | None = None,
                   on_missing: str = "skip", load_hour: int = 2,
                   columns: Iterable[str] = FEED_PAYLOAD_COLUMNS) -> DataFrame:
-    """Read each date folder under ``landing_root`` as bronze rows stamped with ingest_date,
-    ingestion_timestamp (the date at ``load_hour`` UTC), pipeline_run_id and source_file.
+    """Read the date folders ``landing_root/<yyyy-MM-dd>/`` of the requested days in one scan, as
+    bronze rows stamped with ingest_date (the folder's date), ingestion_timestamp (that date at
+    ``load_hour`` UTC), pipeline_run_id (run-yyyyMMdd) and source_file.
 
-    A date without a folder is skipped or raises (``on_missing`` = skip / raise). With
-    ``bronze_path`` the rows are written partitioned by ingest_date (dynamic overwrite).
+    A day without a folder is skipped or raises (``on_missing`` = skip / raise). With
+    ``bronze_path`` the rows are written partitioned by ingest_date (dynamic overwrite), so
+    re-ingesting a day replaces only that day.
     """
-    parts = []
-    for day in sorted(set(days)):
-        folder = date_folder(landing_root, day)
-        if not sinks.exists_csv(spark, folder):
-            if on_missing == "raise":
-                raise FileNotFoundError(folder)
-            continue
-        stamp = dt.datetime(day.year, day.month, day.day, load_hour, tzinfo=dt.timezone.utc)
-        rows = read_csv_raw(spark, folder, columns).select(
-            *columns, F.lit(day).alias("ingest_date"), F.lit(stamp).cast("timestamp").alias("ingestion_timestamp"),
-            F.lit(f"run-{day:%Y%m%d}").alias("pipeline_run_id"), "source_file")
-        parts.append(rows)
-    if not parts:
-        schema = text_schema(columns).add("ingest_date", "date").add("ingestion_timestamp", "timestamp") \
+    cols = list(columns)
+    wanted = sorted(set(days))
+    pattern = os.path.join(landing_root, "{" + ",".join(d.isoformat() for d in wanted) + "}")
+    try:
+        rows = read_csv_raw(spark, pattern, cols) if wanted else None
+    except AnalysisException:
+        rows = None
+    if rows is None:
+        if on_missing == "raise" and wanted:
+            raise FileNotFoundError(f"no landed folder for {wanted[0]}")
+        schema = text_schema(cols).add("ingest_date", "date").add("ingestion_timestamp", "timestamp") \
             .add("pipeline_run_id", "string").add("source_file", "string")
         return spark.createDataFrame([], schema)
-    bronze = parts[0]
-    for p in parts[1:]:
-        bronze = bronze.unionByName(p)
+    day = F.to_date(F.regexp_extract("source_file", r"([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$", 1))
+    bronze = rows.select(
+        *cols, day.alias("ingest_date"),
+        F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(load_hour), F.lit(0), F.lit(0))
+        .alias("ingestion_timestamp"),
+        F.concat(F.lit("run-"), F.date_format(day, "yyyyMMdd")).alias("pipeline_run_id"), "source_file")
+    if on_missing == "raise":
+        present = {r[0] for r in bronze.select("ingest_date").distinct().collect()}
+        missing = [d for d in wanted if d not in present]
+        if missing:
+            raise FileNotFoundError(f"no landed folder for {missing[0]}")
     if bronze_path is not None:
         sinks.write_partitioned(bronze, bronze_path, "ingest_date")
-        bronze = spark.read.parquet(bronze_path).where(F.col("ingest_date").isin(sorted(set(days))))
+        bronze = spark.read.parquet(bronze_path).where(F.col("ingest_date").isin(wanted))
     return bronze
 
 
