@@ -14,7 +14,8 @@ MONEY = "decimal(18,2)"
 # Timestamp layouts the transaction feed uses, tried in this order; the first that fits wins.
 FEED_TIMESTAMP_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy/MM/dd HH:mm", "dd-MM-yyyy HH:mm", "yyyy-MM-dd")
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# Characters stripped from both ends of landed text: the ASCII whitespace set.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def col_(c: str | Column) -> Column:
@@ -22,8 +23,8 @@ def col_(c: str | Column) -> Column:
 
 
 def trim_any(c: str | Column) -> Column:
-    """Strip leading and trailing whitespace of any kind (``trim`` only strips spaces)."""
-    return F.regexp_replace(col_(c), _EDGE_SPACE, "")
+    """Strip leading and trailing whitespace of any kind (plain ``trim`` only strips spaces)."""
+    return F.trim(col_(c), F.lit(WHITESPACE))
 
 
 def clean_text(c: str | Column) -> Column:

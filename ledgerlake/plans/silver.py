@@ -25,6 +25,11 @@ SILVER_COLUMNS = (
 )
 
 
+# Columns carried from the parsed feed into deduplication (the silver columns the feed provides).
+DEDUP_COLUMNS = ("transaction_id", "amount", "status", "transaction_type", "payment_method", "currency",
+                 "merchant_id", "customer_id", "transaction_ts", "transaction_date", "ingestion_timestamp")
+
+
 def parse_feed(raw: DataFrame) -> DataFrame:
     """Every feed row, typed: trimmed text (blank → NULL), upper-cased enumerations, DECIMAL amount,
     event timestamp and date. ``raw_txn_ts`` and ``raw_amount`` keep the landed text."""
@@ -91,7 +96,7 @@ def silver_transactions(raw: DataFrame, merchants: DataFrame,
     parsed = parse_feed(raw)
     if observations is not None:
         parsed = _observe(parsed, observations, "input")
-    valid = valid_rows(parsed)
+    valid = valid_rows(parsed).select(*DEDUP_COLUMNS)
     if observations is not None:
         valid = _observe(valid, observations, "after_filter")
     deduped = latest_per_id(valid)
@@ -178,9 +183,8 @@ valid AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_timestamp DESC NULLS LAST,
      amount DESC NULLS LAST, transaction_ts DESC NULLS LAST, status DESC NULLS LAST,
-     merchant_id NULLS FIRST, merchant_name NULLS FIRST, customer_id NULLS FIRST, currency NULLS FIRST,
-     transaction_type NULLS FIRST, payment_method NULLS FIRST, failure_reason NULLS FIRST,
-     device_id NULLS FIRST, ip_address NULLS FIRST, source_system NULLS FIRST) AS rn
+     transaction_type NULLS FIRST, payment_method NULLS FIRST, currency NULLS FIRST, merchant_id NULLS FIRST,
+     customer_id NULLS FIRST) AS rn
   FROM valid
 ),
 silver AS (
