@@ -180,19 +180,20 @@ KNOWN_CURRENCIES = ("INR", "USD", "EUR")
 EXEMPT_CATEGORIES = ("JEWELLERY", "TRAVEL")
 
 
-def triage(raw: DataFrame, merchants: DataFrame, as_of=AS_OF, limit: float = 500000,
-           exempt=EXEMPT_CATEGORIES, currencies=KNOWN_CURRENCIES) -> DataFrame:
-    """PASS / FLAG / QUARANTINE per raw row with the rules that fired, in rule order."""
+def triage_verdicts(raw: DataFrame, merchants: DataFrame, as_of=AS_OF, limit: float = 500000,
+                    exempt=EXEMPT_CATEGORIES, currencies=KNOWN_CURRENCIES) -> DataFrame:
+    """Raw rows with their verdict, the fired rules and the parsed id (``_tid``), amount
+    (``_amount``) and event time (``_ts``) the rules looked at."""
     amount = parse_amount("amount")
     currency = F.upper(trim_any("currency"))
-    tx_date = F.to_date(_feed_ts())
+    ts = _feed_ts()
     dim = merchants.select(F.col("merchant_id").alias("_mid"), F.col("business_category").alias("_cat"))
-    rows = raw.withColumn("_mid", trim_any("merchant_id")).join(dim, "_mid", "left")
+    rows = raw.withColumn("_mid", trim_any("merchant_id")).join(dim, "_mid", "left").drop("_mid")
     quarantine_rules = [
         ("NULL_ID", is_blank("transaction_id")),
         ("NEGATIVE_AMOUNT", F.coalesce(amount < 0, F.lit(False))),
         ("UNKNOWN_CURRENCY", ~F.coalesce(currency.isin(list(currencies)), F.lit(False))),
-        ("FUTURE_DATE", F.coalesce(tx_date > F.lit(as_of), F.lit(False))),
+        ("FUTURE_DATE", F.coalesce(F.to_date(ts) > F.lit(as_of), F.lit(False))),
     ]
     large = F.coalesce((amount > F.lit(limit))
                        & (F.col("_cat").isNull() | ~F.col("_cat").isin(list(exempt))), F.lit(False))
@@ -202,9 +203,15 @@ def triage(raw: DataFrame, merchants: DataFrame, as_of=AS_OF, limit: float = 500
     for _, cond in quarantine_rules:
         any_q = any_q | cond
     verdict = F.when(any_q, "QUARANTINE").when(large, "FLAG").otherwise("PASS")
-    return rows.select("transaction_id", "amount", "currency", "txn_ts", "merchant_id", "ingestion_timestamp",
-                       verdict.alias("verdict"),
-                       F.when(F.size(fired) > 0, F.array_join(fired, ", ")).alias("reasons"))
+    return rows.select(*raw.columns, verdict.alias("verdict"),
+                       F.when(F.size(fired) > 0, F.array_join(fired, ", ")).alias("reasons"),
+                       clean_text("transaction_id").alias("_tid"), amount.alias("_amount"), ts.alias("_ts"))
+
+
+def triage(raw: DataFrame, merchants: DataFrame, **params) -> DataFrame:
+    """PASS / FLAG / QUARANTINE per raw row with the rules that fired, in rule order."""
+    return triage_verdicts(raw, merchants, **params).select(
+        "transaction_id", "amount", "currency", "txn_ts", "merchant_id", "ingestion_timestamp", "verdict", "reasons")
 
 
 # --- query entry points ----------------------------------------------------------------------

@@ -145,7 +145,7 @@ def reconciliation_summary(recon: DataFrame) -> DataFrame:
 
 def unmatched_settlements(ledger: DataFrame, settlements: DataFrame) -> DataFrame:
     """Settlements naming no ledger row."""
-    return settlements.join(ledger.select("transaction_id"), "transaction_id", "left_anti")
+    return settlements.join(ledger.select("transaction_id"), "transaction_id", "left_anti").select(*settlements.columns)
 
 
 def completed_purchases(silver: DataFrame) -> DataFrame:
@@ -383,3 +383,26 @@ _SILVER_COLS = "transaction_id, amount, status, merchant_id, transaction_date, i
 INSERT_NEW_KEYS_SQL = INSERT_NEW_KEYS_SQL.format(
     t=f"WITH {SILVER_SQL.replace('FROM txn_raw', 'FROM txn_raw WHERE ingestion_timestamp < TIMESTAMPTZ ' + chr(39) + '2026-04-01 00:00:00+00' + chr(39))} SELECT {_SILVER_COLS} FROM silver",
     b=f"WITH {SILVER_SQL.replace('FROM txn_raw', 'FROM txn_raw WHERE ingestion_timestamp >= TIMESTAMPTZ ' + chr(39) + '2026-04-01 00:00:00+00' + chr(39))} SELECT {_SILVER_COLS} FROM silver")
+
+
+def build_settlement_gateway_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per gateway: matched, disputed and missing purchases and the net variance."""
+    recon = reconcile(completed_purchases(load_silver(spark, root)), read_table(spark, root, "settlements"))
+    return reconciliation_summary(recon)
+
+
+def build_unmatched_settlements(spark: SparkSession, root: str) -> DataFrame:
+    """Settlements whose transaction is not a completed purchase in silver."""
+    return unmatched_settlements(completed_purchases(load_silver(spark, root)), read_table(spark, root, "settlements"))
+
+
+SETTLEMENT_GATEWAY_SUMMARY_SQL = f"""WITH r AS ({SETTLEMENT_RECONCILIATION_SQL})
+SELECT gateway, count(*) FILTER (WHERE recon_status = 'matched') AS matched_count,
+  count(*) FILTER (WHERE recon_status = 'disputed') AS disputed_count,
+  count(*) FILTER (WHERE recon_status = 'missing') AS missing_count,
+  CAST(coalesce(sum(difference), 0) AS DECIMAL(38,2)) AS net_variance
+FROM r GROUP BY gateway"""
+
+UNMATCHED_SETTLEMENTS_SQL = f"""WITH {SILVER_SQL}
+SELECT * FROM settlements s WHERE NOT EXISTS (SELECT 1 FROM silver l WHERE l.transaction_id = s.transaction_id
+  AND l.status = 'COMPLETED' AND l.transaction_type = 'PURCHASE')"""

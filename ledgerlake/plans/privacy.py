@@ -220,3 +220,17 @@ SELECT 'CUST_' || {_tok_sql('customer_id')} AS customer_token,
     'ACCT_' || {_tok_sql("regexp_replace(account_number, '^\\s+|\\s+$', '', 'g')")} END AS account_masked,
   kyc_status, account_tier, city, is_active
 FROM cust_profiles"""
+
+
+def build_pii_table_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per scanned table: classified columns by tier, the masking plan and whether loading is restricted."""
+    return sensitivity_summary(build_pii_scan_classify(spark, root))
+
+
+PII_TABLE_SUMMARY_SQL = f"""WITH s AS ({PII_SCAN_CLASSIFY_SQL})
+SELECT table_name, count(*) FILTER (WHERE tier = 'INTERNAL') AS internal_columns,
+  count(*) FILTER (WHERE tier = 'CONFIDENTIAL') AS confidential_columns,
+  count(*) FILTER (WHERE tier = 'RESTRICTED') AS restricted_columns,
+  map_from_entries(list((column_name, CASE pattern {" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in MASKING_PLAN.items())} END))) AS masking_plan,
+  count(*) FILTER (WHERE tier = 'RESTRICTED') > 0 AS load_restricted
+FROM s WHERE is_best GROUP BY table_name"""
