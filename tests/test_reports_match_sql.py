@@ -8,7 +8,7 @@ from ledgerlake.plans import feed_quality as fq
 from ledgerlake.plans import payments_marts as pm
 from ledgerlake.plans import delivery, hr, privacy
 from ledgerlake.plans import monitoring as mon
-from ledgerlake.plans import medallion, quality_gate
+from ledgerlake.plans import incidents, medallion, quality_gate
 
 CASES = [
     ("silver_transactions", silver.build_silver_transactions, silver.SILVER_TRANSACTIONS_SQL),
@@ -128,7 +128,11 @@ MONITOR_CASES = [(n, getattr(mon, "build_" + n), getattr(mon, n.upper() + "_SQL"
     "value_set_drift", "distribution_drift_monitor", "compare_datasets", "sample_transactions",
     "settlement_reconciliation", "fee_analysis", "quality_scorecard", "slo_alerts", "insert_new_keys")] + [
     (n, getattr(privacy, "build_" + n), getattr(privacy, n.upper() + "_SQL"))
-    for n in ("pii_scan_classify", "mask_personal_data")]
+    for n in ("pii_scan_classify", "mask_personal_data", "pii_table_summary")] + [
+    (n, getattr(mon, "build_" + n), getattr(mon, n.upper() + "_SQL"))
+    for n in ("settlement_gateway_summary", "unmatched_settlements")] + [
+    (n, getattr(incidents, "build_" + n), getattr(incidents, n.upper() + "_SQL"))
+    for n in ("error_signatures", "decision_report")]
 
 
 @pytest.mark.parametrize("name,build,sql", MONITOR_CASES, ids=[c[0] for c in MONITOR_CASES])
