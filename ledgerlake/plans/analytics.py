@@ -102,12 +102,11 @@ def top_refund_rate_merchants(silver: DataFrame, merchants: DataFrame, as_of=AS_
         & F.col("status").isin("REFUNDED", "COMPLETED", "FAILED")
         & F.col("transaction_date").between(F.trunc(as_of, "year"), as_of)
     )
-    per = ytd.join(merchants.select("merchant_id", F.col("merchant_name").alias("dim_name")), "merchant_id") \
-        .groupBy("merchant_id").agg(
-            F.max("dim_name").alias("merchant_name"),
-            count_where(F.col("status") == "REFUNDED").alias("refund_count"),
-            F.count(F.lit(1)).alias("total_count"),
-        ).withColumn("refund_rate_pct", pct(F.col("refund_count"), F.col("total_count"), scale=None))
+    counts = ytd.groupBy("merchant_id").agg(
+        count_where(F.col("status") == "REFUNDED").alias("refund_count"),
+        F.count(F.lit(1)).alias("total_count"))
+    per = (counts.join(merchants.select("merchant_id", "merchant_name"), "merchant_id")
+           .withColumn("refund_rate_pct", pct(F.col("refund_count"), F.col("total_count"), scale=None)))
     return top_k_ranked(per, [F.col("refund_rate_pct").desc(), F.col("merchant_id").asc()], k).select(
         "rank", "merchant_id", "merchant_name", "refund_count", "total_count", "refund_rate_pct")
 

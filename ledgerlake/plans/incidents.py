@@ -3,14 +3,12 @@ automated decisions against the outcomes they were meant to predict.
 
 Payment failures are the failure log of this domain: each FAILED transaction carries the
 gateway's failure reason (the error) and the payment method it ran on (where it ran). A later
-COMPLETED transaction by the same customer at the same merchant is the fix that worked. The
-next success after each failure is found with a window over the customer-merchant pair, so no
-pairs of rows are ever enumerated.
+COMPLETED transaction by the same customer at the same merchant is the fix that worked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import trim_any
@@ -52,24 +50,44 @@ def error_signatures(failures: DataFrame, fixes: DataFrame) -> DataFrame:
         F.max("fixed_at").alias("latest_fix_at"))
 
 
-def payment_failures_and_retries(fact: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """FAILED payments as failures, and for each the next COMPLETED payment of the same customer
-    at the same merchant as its fix."""
-    rows = fact.where(F.col("customer_id").isNotNull() & F.col("merchant_id").isNotNull()
-                      & F.col("transaction_ts").isNotNull())
-    w = (Window.partitionBy("customer_id", "merchant_id").orderBy("transaction_ts", "transaction_id")
-         .rowsBetween(1, Window.unboundedFollowing))
-    success = F.when(F.col("status") == "COMPLETED",
-                     F.struct(F.col("transaction_ts").alias("at"), F.col("payment_method").alias("method")))
-    nxt = rows.withColumn("_next", F.first(success, ignorenulls=True).over(w))
-    failed = nxt.where(F.col("status") == "FAILED")
-    failures = failed.select(F.col("transaction_id").alias("failure_id"), F.col("failure_reason").alias("message"),
-                             F.col("payment_method").alias("context"), F.col("transaction_ts").alias("failed_at"))
-    fixes = failed.where(F.col("_next").isNotNull()).select(
-        F.col("transaction_id").alias("failure_id"),
-        F.concat(F.lit("retried with "), F.coalesce(F.col("_next.method"), F.lit("unknown method"))).alias("fix"),
-        F.lit(True).alias("success"), F.col("_next.at").alias("fixed_at"))
-    return failures, fixes
+def payment_failure_signatures(payments: DataFrame) -> DataFrame:
+    """Signatures of FAILED payments (failure reason, payment method) with counts, the failures
+    later fixed by a COMPLETED payment of the same customer at the same merchant, and the latest
+    such fix.
+
+    Payments are ordered by (event time, id) within each customer-merchant pair. No per-pair window
+    or pairwise join is used, so a pair holding a large share of all rows costs no more than its
+    rows: a failure is fixed when it precedes the pair's last completion (a per-pair aggregate);
+    per signature and pair only the latest fixed failure needs its next completion, found by a
+    join of those few rows with the pair's completions and a min aggregate.
+    """
+    rows = payments.where(F.col("customer_id").isNotNull() & F.col("merchant_id").isNotNull()
+                          & F.col("transaction_ts").isNotNull())
+    pair = ["customer_id", "merchant_id"]
+    at = F.struct(F.col("transaction_ts").alias("ts"), F.col("transaction_id").alias("id"))
+    done = rows.where(F.col("status") == "COMPLETED").select(*pair, at.alias("done_at"), "payment_method")
+    last_done = done.groupBy(*pair).agg(F.max("done_at").alias("last_done"))
+    failed = (rows.where(F.col("status") == "FAILED")
+              .select(*pair, at.alias("failed_at"), F.col("failure_reason").alias("message"),
+                      F.col("payment_method").alias("context"))
+              .withColumn("signature", fingerprint(F.col("message"), F.col("context")))
+              .join(last_done, pair, "left")
+              .withColumn("fixed", F.coalesce(F.col("failed_at") < F.col("last_done"), F.lit(False))))
+    counts = failed.groupBy("signature").agg(
+        F.min("message").alias("message"), F.min("context").alias("context"),
+        F.count(F.lit(1)).alias("failure_count"), F.count_if("fixed").alias("fixed_count"),
+        F.max("failed_at.ts").alias("last_failed_at"))
+    latest_fixed = failed.where("fixed").groupBy("signature", *pair).agg(F.max("failed_at").alias("after"))
+    fixes = (latest_fixed.join(done, pair).where(F.col("done_at") > F.col("after"))
+             .groupBy("signature", *pair).agg(F.min_by("payment_method", "done_at").alias("method"),
+                                              F.min("done_at").alias("fix_at"))
+             .select("signature", F.concat(F.lit("retried with "), F.coalesce("method", F.lit("unknown method")))
+                     .alias("fix"), F.col("fix_at.ts").alias("fixed_at")))
+    latest = fixes.groupBy("signature").agg(F.max_by("fix", F.struct("fixed_at", "fix")).alias("latest_fix"),
+                                            F.max("fixed_at").alias("latest_fix_at"))
+    return counts.join(latest, "signature", "left").select(
+        "signature", "message", "context", "failure_count", "fixed_count", "last_failed_at", "latest_fix",
+        "latest_fix_at")
 
 
 def _latest_payments(raw: DataFrame) -> DataFrame:
@@ -81,8 +99,7 @@ def _latest_payments(raw: DataFrame) -> DataFrame:
 
 def build_error_signatures(spark: SparkSession, root: str) -> DataFrame:
     """Payment failure signatures (reason and method) with counts and the latest successful retry."""
-    failures, fixes = payment_failures_and_retries(_latest_payments(read_table(spark, root, "txn_raw")))
-    return error_signatures(failures, fixes)
+    return payment_failure_signatures(_latest_payments(read_table(spark, root, "txn_raw")))
 
 
 # --- decision audit --------------------------------------------------------------------------

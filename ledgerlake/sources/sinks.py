@@ -76,10 +76,13 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, by: str,
             staged.select(*data_cols).limit(0).write.mode("overwrite").parquet(_partition_folder(path, by, value))
 
 
-def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str) -> None:
+def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str,
+           search: Column | None = None) -> None:
     """Insert or replace rows by ``key``: the batch row wins. ``batch`` holds one row per key.
 
-    Only partitions holding a batch key (before or after) are read and rewritten.
+    Only partitions holding a batch key (before or after) are rewritten. Finding where the batch
+    keys live scans the key and partition columns of the target; ``search`` (a condition on the
+    partition column) narrows that scan when the caller knows how far back updates can reach.
     """
     if not exists(spark, path):
         write_partitioned(batch, path, by)
@@ -87,7 +90,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str)
     target = spark.read.parquet(path)
     batch = batch.select(*target.columns)
     keys = batch.select(key)
-    moved = target.join(keys, key, "left_semi").select(by)
+    moved = (target if search is None else target.where(search)).join(keys, key, "left_semi").select(by)
     touched = sorted({r[0] for r in batch.select(by).union(moved).distinct().collect()},
                      key=lambda v: (v is None, v))
     scope = target.where(F.col(by).isin([v for v in touched if v is not None])
@@ -97,11 +100,12 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str)
 
 
 def merge_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str,
-                 order: Sequence[Column]) -> list:
+                 order: Sequence[Column], search: Column | None = None) -> list:
     """Merge rows into a partitioned table keeping, per key, the first row by ``order`` among the
     stored row and the batch rows; replays and out-of-order batches give the same table.
 
-    Returns the partition values rewritten.
+    ``search`` narrows where stored keys are looked for, as in ``upsert``. Returns the partition
+    values rewritten.
     """
     if not exists(spark, path):
         first = keep_first(batch, [key], list(order))
@@ -110,7 +114,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, by:
     target = spark.read.parquet(path)
     batch = batch.select(*target.columns)
     keys = batch.select(key).distinct()
-    moved = target.join(keys, key, "left_semi").select(by)
+    moved = (target if search is None else target.where(search)).join(keys, key, "left_semi").select(by)
     touched = sorted({r[0] for r in batch.select(by).union(moved).distinct().collect()},
                      key=lambda v: (v is None, v))
     scope = target.where(F.col(by).isin([v for v in touched if v is not None])
