@@ -228,6 +228,21 @@ def merchant_risk(performance: DataFrame, threshold: float = 30) -> DataFrame:
                     F.when(n >= 30, "HIGH").when(n >= 10, "MEDIUM").otherwise("LOW").alias("confidence")))
 
 
+def merchant_risk_over(silver: DataFrame, as_of=AS_OF, days: int = 7, threshold: float = 20) -> DataFrame:
+    """Merchants whose failure rate over the last ``days`` days (to ``as_of``) exceeds the threshold,
+    with the same volume-based confidence as the daily screen."""
+    as_of = _d(as_of)
+    recent = silver.where(F.col("merchant_id").isNotNull()
+                          & F.col("transaction_date").between(F.date_sub(as_of, days - 1), as_of))
+    per = recent.groupBy("merchant_id").agg(F.count(F.lit(1)).alias("txn_count"),
+                                            pct(count_where(F.col("status") == "FAILED"), F.count(F.lit(1)))
+                                            .alias("failure_rate_pct"))
+    n = F.col("txn_count")
+    return (per.where(F.col("failure_rate_pct") > threshold)
+            .select("merchant_id", "txn_count", "failure_rate_pct", F.lit("suspicious").alias("risk_label"),
+                    F.when(n >= 30, "HIGH").when(n >= 10, "MEDIUM").otherwise("LOW").alias("confidence")))
+
+
 def merchant_kpis(silver: DataFrame, merchants: DataFrame) -> DataFrame:
     """KPIs over COMPLETED and FAILED rows only, test merchants (name prefix TEST_) removed."""
     dim = (merchants.select("merchant_id", trim_any("merchant_name").alias("merchant_name"),

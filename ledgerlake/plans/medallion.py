@@ -11,7 +11,8 @@ loads in one pass (one night, or a backfill of many nights — both give the sam
   re-dated id has left;
 * gold: merchant performance and the daily summary are recomputed for the touched dates only;
   customer lifetime value is recomputed from silver;
-* the run record (per-load counts, status, stage counts and times) is saved as JSON.
+* the run record (per-load counts and status, the run's stage counts: input, after filter, after
+  dedup, output, and its times) is saved as JSON.
 
 Re-running any load leaves every table as it was.
 
@@ -26,7 +27,7 @@ import argparse
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import pct
@@ -82,17 +83,23 @@ def run_loads(spark: SparkSession, feed: DataFrame, merchants: DataFrame, out_ro
                                    ["ingest_date", "pipeline_run_id"])
         ok = stats.where(F.col("run_status") == "SUCCESS").select("pipeline_run_id")
         admitted = feed.join(F.broadcast(ok), "pipeline_run_id", "left_semi")
-        rows = valid_rows(parse_feed(admitted))
+        seen_in, seen_valid = Observation("input"), Observation("after_filter")
+        parsed = parse_feed(admitted).observe(seen_in, F.count(F.lit(1)).alias("rows"))
+        rows = valid_rows(parsed).observe(seen_valid, F.count(F.lit(1)).alias("rows"))
         silver_batch = enrich(rows, merchants).select(*SILVER_COLUMNS)
         silver_path = os.path.join(out_root, "silver")
         touched = sinks.merge_latest(spark, silver_batch, silver_path, "transaction_id", "transaction_date",
                                      silver_order()) if ok.limit(1).count() else []
+        counts = {}
         if touched:
             refresh_gold(spark, silver_path, out_root, touched)
+            counts = {"input": seen_in.get.get("rows"), "after_filter": seen_valid.get.get("rows"),
+                      "after_dedup": silver_batch.select("transaction_id").distinct().count(),
+                      "output_touched_dates": _rows_in_dates(spark, silver_path, touched)}
         records = stats.select(*RECORD_COLUMNS).orderBy("ingest_date", "pipeline_run_id")
         finished = dt.datetime.now(dt.timezone.utc)
         record = {"started_at": started.isoformat(), "finished_at": finished.isoformat(),
-                  "touched_dates": [str(d) for d in touched],
+                  "touched_dates": [str(d) for d in touched], "stage_counts": counts,
                   "loads": [r.asDict() for r in records.collect()]}
         sinks.write_json_record(spark, record, os.path.join(out_root, "runs", f"run_{started:%Y%m%dT%H%M%S%f}"))
         return records
@@ -100,6 +107,13 @@ def run_loads(spark: SparkSession, feed: DataFrame, merchants: DataFrame, out_ro
         stats.unpersist()
 
 
+def _rows_in_dates(spark: SparkSession, path: str, touched) -> int:
+    dates = [d for d in touched if d is not None]
+    silver = spark.read.parquet(path)
+    return silver.where(F.col("transaction_date").isin(dates)
+                        | (F.col("transaction_date").isNull() if None in touched else F.lit(False))).count()
+
+
 def refresh_gold(spark: SparkSession, silver_path: str, out_root: str, touched) -> None:
     """Rewrite the gold partitions of the touched dates and the customer table."""
     silver = spark.read.parquet(silver_path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Text payload columns of the landed transaction feed, in file order.
 FEED_PAYLOAD_COLUMNS = (
@@ -26,6 +27,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_partition(spark: SparkSession, path: str, column: str, value) -> DataFrame:
+    """One partition value of a partitioned dataset; the typed literal lets Spark prune folders."""
+    return spark.read.parquet(path).where(F.col(column) == F.lit(value))
+
+
 class Tables:
     """Lazy access to the tables under one root: ``Tables(spark, root).txn_raw``."""
 

@@ -110,3 +110,28 @@ def test_value_set_drift_and_psi(spark):
 def test_dates_are_not_shifted_by_session_zone(spark):
     df = spark.createDataFrame([(dt.date(2026, 1, 1),)], "d date")
     assert df.select(F.date_format("d", "yyyy-MM-dd")).first()[0] == "2026-01-01"
+
+
+def test_cleansing_operators(spark):
+    from ledgerlake.operators.cleanse import (above_group_average, cast_columns, drop_blank_keys, fill_defaults,
+                                              impute_median, mark_invalid_dates, stage, top_by, trim_strings,
+                                              union_batches)
+    df = spark.createDataFrame([(" 1 ", "x", "2026-01-05", None), ("2", " ", "05/01/2026", "C1"),
+                                ("bad", None, None, "C2")], "n string, k string, d string, c string")
+    typed = cast_columns(df, {"n": "int", "d": "date"}).collect()
+    assert [r.n for r in typed] == [1, 2, None] and typed[0].d == dt.date(2026, 1, 5) and typed[1].d is None
+    assert drop_blank_keys(df, "k").count() == 1
+    filled = fill_defaults(df, {"c": "GUEST"}).collect()
+    assert [r.c for r in filled] == ["GUEST", "C1", "C2"]
+    imputed, median, n = impute_median(df, "n")
+    assert n == 1 and median in (1.0, 2.0) and imputed.where(F.col("n").isNull()).count() == 0
+    assert [r.d for r in mark_invalid_dates(df, "d").collect()] == ["2026-01-05", "INVALID_DATE", None]
+    assert trim_strings(df).first().n == "1"
+    staged = stage(df, {"n": "num", "c": "cust"}, require=["cust"], loaded_at=F.lit(dt.datetime(2026, 1, 1)))
+    assert staged.columns == ["num", "cust", "_loaded_at"] and staged.count() == 2
+    u = union_batches(df.select("n"), df.select("n", "k"))
+    assert u.count() == 6 and u.columns == ["n", "k"]
+    amounts = spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 5.0), (None, 9.0)], "g string, v double")
+    assert [(r.g, r.v) for r in above_group_average(amounts, "g", "v").collect()] == [("a", 3.0)]
+    top = top_by(amounts, "g", F.sum("v"), 1).collect()
+    assert [(r["rank"], r.g) for r in top] == [(1, "b")]
