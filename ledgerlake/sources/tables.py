@@ -23,7 +23,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One table of a data root; column pruning and filters push down into the scan."""
+    """One table of a data root; column pruning and filters push down into the scan.
+
+    The tables hold UTC times, so the session clock is pinned to UTC before anything is parsed.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(root, name))
 
 
