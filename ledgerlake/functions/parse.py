@@ -76,3 +76,13 @@ def money_double(c: Column) -> Column:
 def years_crossed(start: Column, end: Column) -> Column:
     """Calendar-year boundaries crossed between two dates (year(end) - year(start))."""
     return (F.year(end) - F.year(start)).cast("int")
+
+
+def mean_half_up(c: Column, scale: int = 2) -> Column:
+    """Mean of non-negative values that have at most ``scale`` decimals, rounded half-up to
+    ``scale`` decimals exactly: the values are summed as integers of the last decimal place, so no
+    floating-point sum can tip a ...5 case either way. An aggregate expression."""
+    unit = 10 ** scale
+    units = F.sum(F.round(c * unit).cast("long"))
+    n = F.count(c)
+    return (F.floor((units * 2 + n) / (n * 2)) / F.lit(float(unit))).cast("double")

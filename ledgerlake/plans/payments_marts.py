@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import sha256_hex
-from ..functions.parse import pct, years_crossed
+from ..functions.parse import mean_half_up, pct, years_crossed
 from ..operators.dedup import keep_first
 from ..sources import sinks
 from ..sources.tables import read_table
@@ -143,7 +143,7 @@ def daily_revenue_trend(gmv: DataFrame) -> DataFrame:
         F.sum("transaction_count").alias("total_transactions"),
         F.count_distinct("merchant_id").alias("active_merchants"),
         F.sum("failed_amount_inr").cast("decimal(38,2)").alias("total_failed_inr"),
-        F.round(F.avg("failure_rate_pct"), 2).alias("avg_failure_rate_pct"),
+        mean_half_up(F.col("failure_rate_pct")).alias("avg_failure_rate_pct"),
     )
     prev = F.lag("total_gmv_inr").over(Window.orderBy("transaction_date"))
     change = (F.col("total_gmv_inr") - prev).cast("decimal(38,2)")
@@ -309,7 +309,8 @@ DIM_MERCHANTS_SQL = f"WITH {DIM_MERCHANTS_CTE} SELECT * FROM dim_m"
 DAILY_REVENUE_TREND_CTE = DAILY_GMV_CTE + """,
 d AS (SELECT transaction_date, CAST(sum(gmv_inr) AS DECIMAL(38,2)) AS total_gmv_inr, sum(transaction_count) AS total_transactions,
         count(DISTINCT merchant_id) AS active_merchants, CAST(sum(failed_amount_inr) AS DECIMAL(38,2)) AS total_failed_inr,
-        round(avg(failure_rate_pct), 2) AS avg_failure_rate_pct FROM gmv GROUP BY 1),
+        floor((2 * sum(CAST(round(failure_rate_pct * 100) AS BIGINT)) + count(failure_rate_pct))
+              / (2 * count(failure_rate_pct))) / 100.0 AS avg_failure_rate_pct FROM gmv GROUP BY 1),
 trend AS (SELECT *, total_gmv_inr - lag(total_gmv_inr) OVER (ORDER BY transaction_date) AS gmv_day_on_day_change,
             CASE WHEN lag(total_gmv_inr) OVER (ORDER BY transaction_date) <> 0 THEN
               round(100.0 * CAST(total_gmv_inr - lag(total_gmv_inr) OVER (ORDER BY transaction_date) AS DOUBLE)
