@@ -85,8 +85,7 @@ def metrics(silver: DataFrame, by: Sequence[str] = (), measures: Sequence[str] =
 
 def top_merchants_by_revenue(silver: DataFrame, k: int = 10) -> DataFrame:
     """The k merchants with the highest completed revenue, ties to the smaller id."""
-    per = silver.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id").agg(
-        F.max("merchant_name").alias("merchant_name"),
+    per = silver.where(F.col("merchant_id").isNotNull()).groupBy("merchant_id", "merchant_name").agg(
         completed_revenue().cast("double").alias("revenue"),
         F.count(F.lit(1)).alias("txn_count"),
     )

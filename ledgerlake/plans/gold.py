@@ -30,11 +30,10 @@ def failure_rate(status: str = "status", total: Column | None = None) -> Column:
 
 def merchant_performance(silver: DataFrame, daily: bool = True) -> DataFrame:
     """Revenue, row count and failure rate per merchant and day (or all-time with ``daily=False``)."""
+    # merchant attributes come from the merchant dimension (one row per id), so grouping by them
+    # gives the same groups and keeps the aggregation hash-based
     keys = ["merchant_id", "transaction_date"] if daily else ["merchant_id"]
-    agg = silver.groupBy(*keys).agg(
-        F.max("merchant_name").alias("merchant_name"),
-        F.max("category").alias("category"),
-        F.max("city").alias("city"),
+    agg = silver.groupBy(*keys, "merchant_name", "category", "city").agg(
         completed_revenue().cast("double").alias("total_revenue"),
         F.count(F.lit(1)).alias("txn_count"),
         failure_rate().alias("failure_rate_pct"),

@@ -111,9 +111,7 @@ def tier_of(gmv: Column, bounds=TIER_BOUNDS) -> Column:
 def merchant_tiers(gmv: DataFrame, as_of=AS_OF, days: int = 30, bounds=TIER_BOUNDS) -> DataFrame:
     """Thirty-day GMV, volume, unweighted mean failure rate, last date and value tier per merchant."""
     recent = gmv.where(F.col("transaction_date") >= F.date_sub(F.lit(as_of), days))
-    per = recent.groupBy("merchant_id").agg(
-        F.max("merchant_name").alias("merchant_name"),
-        F.max("business_category").alias("business_category"),
+    per = recent.groupBy("merchant_id", "merchant_name", "business_category").agg(
         F.sum("gmv_inr").cast("decimal(38,2)").alias("gmv_30d_inr"),
         F.sum("transaction_count").alias("transactions_30d"),
         F.avg("failure_rate_pct").alias("avg_failure_rate_pct"),
