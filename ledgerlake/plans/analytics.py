@@ -309,6 +309,21 @@ def filter_by(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
     return df.where(F.col(col).isin(list(values)))
 
 
+def contract_breaches(silver: DataFrame, merchants: DataFrame) -> DataFrame:
+    """One row per silver transaction and contract rule it breaks: dated before the merchant's
+    contract start or after its end, at an inactive merchant, or under a contract that ends before
+    it starts. The merchant dimension is joined after reducing silver to the needed columns."""
+    dim = merchants.select("merchant_id", "contract_start_date", "contract_end_date", "is_active")
+    rows = (silver.where(F.col("merchant_id").isNotNull() & F.col("transaction_date").isNotNull())
+            .select("transaction_id", "merchant_id", "transaction_date", "amount", "status").join(dim, "merchant_id"))
+    d, start, end = F.col("transaction_date"), F.col("contract_start_date"), F.col("contract_end_date")
+    rules = [("BEFORE_CONTRACT", d < start), ("AFTER_CONTRACT", d > end), ("INACTIVE_MERCHANT", ~F.col("is_active")),
+             ("INVALID_CONTRACT", end < start)]
+    broken = F.array_compact(F.array(*[F.when(F.coalesce(c, F.lit(False)), F.lit(n)) for n, c in rules]))
+    return rows.select("transaction_id", "merchant_id", "transaction_date", "amount", "status",
+                       F.explode(broken).alias("breach"))
+
+
 # --- query entry points (spark, data root) ---------------------------------------------------
 
 def build_daily_merchant_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -393,6 +408,10 @@ def build_transactions_after_cutoff(spark: SparkSession, root: str) -> DataFrame
         "transaction_id", "transaction_date", "amount", "status")
 
 
+def build_merchant_contract_breaches(spark: SparkSession, root: str) -> DataFrame:
+    return contract_breaches(load_silver(spark, root), read_table(spark, root, "merchant_dim"))
+
+
 def build_merchants_by_category(spark: SparkSession, root: str) -> DataFrame:
     return filter_by(read_table(spark, root, "merchant_dim"), "business_category", ["GROCERY", "PHARMACY"]).select(
         "merchant_id", "merchant_name", "business_category", "merchant_city", "is_active")
@@ -542,3 +561,12 @@ SELECT transaction_id, transaction_date, amount, status FROM silver WHERE transa
 
 MERCHANTS_BY_CATEGORY_SQL = """SELECT merchant_id, merchant_name, business_category, merchant_city, is_active
 FROM merchant_dim WHERE business_category IN ('GROCERY', 'PHARMACY')"""
+
+MERCHANT_CONTRACT_BREACHES_SQL = f"""WITH {SILVER_SQL},
+r AS (SELECT s.transaction_id, s.merchant_id, s.transaction_date, s.amount, s.status, m.contract_start_date AS cs,
+        m.contract_end_date AS ce, m.is_active FROM silver s JOIN merchant_dim m ON s.merchant_id = m.merchant_id
+      WHERE s.transaction_date IS NOT NULL)
+SELECT transaction_id, merchant_id, transaction_date, amount, status, 'BEFORE_CONTRACT' AS breach FROM r WHERE transaction_date < cs
+UNION ALL SELECT transaction_id, merchant_id, transaction_date, amount, status, 'AFTER_CONTRACT' FROM r WHERE transaction_date > ce
+UNION ALL SELECT transaction_id, merchant_id, transaction_date, amount, status, 'INACTIVE_MERCHANT' FROM r WHERE NOT is_active
+UNION ALL SELECT transaction_id, merchant_id, transaction_date, amount, status, 'INVALID_CONTRACT' FROM r WHERE ce < cs"""

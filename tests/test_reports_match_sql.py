@@ -37,6 +37,8 @@ CASES = [
     ("relative_outliers", analytics.build_relative_outliers, analytics.RELATIVE_OUTLIERS_SQL),
     ("transactions_after_cutoff", analytics.build_transactions_after_cutoff, analytics.TRANSACTIONS_AFTER_CUTOFF_SQL),
     ("merchants_by_category", analytics.build_merchants_by_category, analytics.MERCHANTS_BY_CATEGORY_SQL),
+    ("merchant_contract_breaches", analytics.build_merchant_contract_breaches,
+     analytics.MERCHANT_CONTRACT_BREACHES_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
