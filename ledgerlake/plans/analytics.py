@@ -8,6 +8,7 @@ Rankings use ``orderBy().limit()`` (a top-k per task, then one small merge), nev
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions.parse import pct, trim_any
 from ..operators.topk import top_k_ranked
+from ..session import new_run_dir
+from ..sources import sinks
 from ..sources.tables import read_table
 from .gold import completed_revenue, count_where, merchant_performance
 from .silver import SILVER_SQL, load_silver
@@ -41,7 +44,7 @@ def daily_merchant_metrics(silver: DataFrame, method: str | None = None) -> Data
 
 def compliance_summary(silver: DataFrame, limit: float = 50000) -> DataFrame:
     """Daily totals per payment method over all statuses, with rows above the review limit."""
-    flagged = with_review_flag(silver, limit)
+    flagged = silver if "requires_review" in silver.columns else with_review_flag(silver, limit)
     return flagged.groupBy("transaction_date", "payment_method").agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.sum("amount").cast("decimal(28,2)").alias("total_amount"),
@@ -330,8 +333,14 @@ def build_daily_merchant_metrics(spark: SparkSession, root: str) -> DataFrame:
     return daily_merchant_metrics(load_silver(spark, root))
 
 
-def build_compliance_summary(spark: SparkSession, root: str) -> DataFrame:
-    return compliance_summary(load_silver(spark, root))
+def build_compliance_summary(spark: SparkSession, root: str, limit: float = 50000) -> DataFrame:
+    """Write the row-level review flags as a detail table (partitioned by transaction date) and
+    summarise them per date and payment method."""
+    detail_path = os.path.join(new_run_dir(spark, "compliance_detail"), "table")
+    detail = with_review_flag(load_silver(spark, root), limit).select(
+        "transaction_id", "transaction_date", "payment_method", "status", "amount", "requires_review")
+    sinks.write_partitioned(detail, detail_path, "transaction_date")
+    return compliance_summary(spark.read.parquet(detail_path), limit)
 
 
 def build_failure_rate_by_method(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ rows to the driver.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from ..operators.dedup import keep_first
 from ..operators.expectations import Rule, run_suite
 from ..operators.remediation import (LEDGER_FIXES, canonical_rules, canonicalize, ledger_measures,
                                      remediate_ledger)
+from ..session import new_run_dir
 from ..sources.tables import read_table
 from .silver import PARSED_FEED_SQL, SILVER_SQL, load_silver, parse_feed
 
@@ -302,9 +304,27 @@ def build_ledger_metrics(spark: SparkSession, root: str) -> DataFrame:
     return raw_ledger_metrics(_raw(spark, root))
 
 
+def save_decisions(spark: SparkSession, decisions: dict, path: str, decided_at=None) -> DataFrame:
+    """Append one row per fix with its decision (APPLY, REJECT or INVESTIGATE) to the decision log."""
+    decided_at = decided_at or dt.datetime.now(dt.timezone.utc)
+    unknown = set(decisions.values()) - {"APPLY", "REJECT", "INVESTIGATE"}
+    if unknown:
+        raise ValueError(f"unknown decisions {sorted(unknown)}")
+    rows = [(fix, description, decisions.get(fix, "INVESTIGATE"), decided_at) for fix, description in LEDGER_FIXES]
+    log = spark.createDataFrame(rows, "fix string, description string, decision string, decided_at timestamp")
+    log.write.mode("append").parquet(path)
+    return log
+
+
 def build_ledger_remediation(spark: SparkSession, root: str) -> DataFrame:
+    """Record an APPLY decision for every fix, apply the approved fixes, write the remediated ledger
+    and return it."""
+    folder = new_run_dir(spark, "ledger_remediation")
     decisions = {fix: "APPLY" for fix, _ in LEDGER_FIXES}
-    return remediate_ledger(_raw(spark, root), read_table(spark, root, "merchant_dim"), decisions, "reclassify")
+    save_decisions(spark, decisions, os.path.join(folder, "decisions"))
+    fixed = remediate_ledger(_raw(spark, root), read_table(spark, root, "merchant_dim"), decisions, "reclassify")
+    fixed.write.mode("overwrite").parquet(os.path.join(folder, "remediated"))
+    return spark.read.parquet(os.path.join(folder, "remediated"))
 
 
 def remediation_impact(raw: DataFrame, merchants: DataFrame) -> DataFrame:

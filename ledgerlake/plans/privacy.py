@@ -95,6 +95,17 @@ def sensitivity_summary(findings: DataFrame) -> DataFrame:
     ).withColumn("load_restricted", F.col("restricted_columns") > 0)
 
 
+class RestrictedTable(Exception):
+    """Loading a table classified RESTRICTED was refused."""
+
+
+def assert_loadable(findings: DataFrame, table_name: str, allow_restricted: bool = False) -> None:
+    """Refuse to load a table whose scan found a RESTRICTED column, unless explicitly allowed."""
+    hit = findings.where((F.col("table_name") == table_name) & (F.col("tier") == "RESTRICTED")).limit(1).count()
+    if hit and not allow_restricted:
+        raise RestrictedTable(f"{table_name} holds restricted personal data; mask it before loading")
+
+
 def build_pii_scan_classify(spark: SparkSession, root: str) -> DataFrame:
     return scan_pii({name: read_table(spark, root, name) for name in PII_TABLES})
 

@@ -82,3 +82,13 @@ def test_dated_read_prunes_partitions_and_columns(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(d" in plan and "2026-01-02" in plan
     assert "ReadSchema: struct<k:string>" in plan
     assert [r.k for r in df.collect()] == ["b"]
+
+
+def test_restricted_tables_are_refused(spark):
+    findings = privacy.build_pii_scan_classify(spark, data_root("sf0.001"))
+    restricted = {r.table_name for r in findings.where("tier = 'RESTRICTED'").collect()}
+    assert "cust_profiles" in restricted
+    with pytest.raises(privacy.RestrictedTable):
+        privacy.assert_loadable(findings, "cust_profiles")
+    privacy.assert_loadable(findings, "cust_profiles", allow_restricted=True)
+    privacy.assert_loadable(findings, "no_such_table")
