@@ -78,3 +78,18 @@ def test_latest_state_does_not_depend_on_batch_cuts(spark, tmp_path):
                           "order_id", order, "order_date", F.to_date("placed"), files_per_batch=1)
         results.append(sorted((r.order_id, r.status) for r in spark.read.parquet(f["table"]).collect()))
     assert results[0] == results[1] == results[2] == [(1, "DELIVERED"), (2, "CANCELLED")]
+
+
+def test_watermark_dedup_drops_replays_across_batches(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(spark, landing, "a", [("T1", "1", "INR", _ts(1)), ("T2", "2", "INR", _ts(1))], 1_000)
+    _land(spark, landing, "b", [("T1", "9", "INR", _ts(2)), ("T3", "3", "INR", _ts(2))], 2_000)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = jobs.dedup_within_watermark(jobs.read_landing(spark, landing, schema, 1), "transaction_id",
+                                         "ingestion_timestamp", "7 days")
+    q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", ckpt)
+         .outputMode("append").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r.transaction_id, r.amount) for r in spark.read.parquet(out).collect())
+    assert got == [("T1", "1"), ("T2", "2"), ("T3", "3")]
