@@ -39,6 +39,25 @@ MASKING_PLAN = {"PAN": "shape_preserving_token", "AADHAAR": "last_four", "PHONE"
                 "EMAIL": "hash_user_keep_domain", "ACCOUNT": "keyed_token", "CARD": "keyed_token",
                 "FULL_NAME": "pseudonym", "IP": "keyed_token"}
 
+
+
+def _pattern_guard(name: str, v: Column) -> Column:
+    """A cheap condition every match of the pattern satisfies (length, a required character), so
+    the regular expression only runs on plausible values."""
+    n = F.length(v)
+    guards = {
+        "PAN": n == 10,
+        "AADHAAR": n.between(12, 14),
+        "PHONE": n.isin(10, 13),
+        "EMAIL": v.contains("@") & v.contains("."),
+        "ACCOUNT": n.between(9, 18),
+        "CARD": n.between(16, 19),
+        "FULL_NAME": v.contains(" "),
+        "IP": n.between(7, 15) & v.contains("."),
+    }
+    return guards[name]
+
+
 PII_TABLES = ("cust_profiles", "employees", "food_users", "outlets", "merchant_dim", "txn_raw")
 
 
@@ -64,7 +83,8 @@ def scan_pii(tables: Mapping[str, DataFrame], threshold: float = 0.20, high: flo
     values = text_values(tables)
     counts = values.groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col("value").rlike("^(?:" + p + ")$")).alias(f"_m{i}") for i, (_, p) in enumerate(PII_PATTERNS)])
+        *[F.count_if(_pattern_guard(name, F.col("value")) & F.col("value").rlike("^(?:" + p + ")$")).alias(f"_m{i}")
+          for i, (name, p) in enumerate(PII_PATTERNS)])
     rows = counts.select("table_name", "column_name", F.explode(F.array(*[
         F.struct(F.lit(name).alias("pattern"), F.lit(i).alias("_order"),
                  (F.col(f"_m{i}") / F.col("_n")).alias("match_rate"))
