@@ -1,4 +1,4 @@
-"""Schema evolution: compare a batch's schema with its contract, conform it, migrate versions.
+"""Schema evolution: compare a batch's schema with the expected one, conform it, migrate versions.
 
 Schema comparison works on ``StructType`` metadata (one entry per column), so it costs nothing
 per row; conforming and migrating are single projections, and combining versions is a
@@ -82,18 +82,18 @@ def schema_changes(expected: T.StructType, actual: T.StructType) -> list[dict]:
 
 
 def drift_report(spark: SparkSession, expected: T.StructType, batches: Mapping[str, DataFrame]) -> DataFrame:
-    """Schema changes of each named batch against the contract, one row per case and column."""
+    """Schema changes of each named batch against the expected schema, one row per case and column."""
     rows = [{"case_name": case, **r} for case, df in batches.items() for r in schema_changes(expected, df.schema)]
     return spark.createDataFrame(rows, "case_name string, column_name string, expected_type string, "
                                        "actual_type string, change string, action string, severity string")
 
 
 class BreakingSchemaChange(Exception):
-    """A batch removed or narrowed a contracted column; its load must halt."""
+    """A batch removed or narrowed an expected column; its load must halt."""
 
 
 def conform(batch: DataFrame, expected: T.StructType, drop: Sequence[str] = ()) -> DataFrame:
-    """Conform a non-breaking batch to the contract: flagged added columns gain ``<col>_anomaly``
+    """Conform a non-breaking batch to the expected schema: flagged added columns gain ``<col>_anomaly``
     (true where the value is NULL), columns in ``drop`` are removed. Raises on a breaking batch."""
     rows = schema_changes(expected, batch.schema)
     if rows and rows[0]["severity"] == "BREAKING":

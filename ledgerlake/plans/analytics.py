@@ -426,7 +426,7 @@ def build_merchants_by_category(spark: SparkSession, root: str) -> DataFrame:
         "merchant_id", "merchant_name", "business_category", "merchant_city", "is_active")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ------------------------------------
 
 _REV = "CAST(coalesce(sum(amount) FILTER (WHERE status = 'COMPLETED'), 0) AS DOUBLE)"
 _FAILED = "count(*) FILTER (WHERE status = 'FAILED')"

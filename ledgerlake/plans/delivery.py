@@ -238,7 +238,7 @@ def build_delivery_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(report, "model_name string, materialization string, row_count bigint")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ------------------------------------
 
 LATEST_ORDERS_CTE = """
 cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC,

@@ -383,7 +383,7 @@ def build_domain_violations(spark: SparkSession, root: str) -> DataFrame:
     return domain_violations(load_silver(spark, root))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ------------------------------------
 
 def _trim(c: str) -> str:
     return f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"

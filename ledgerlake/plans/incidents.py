@@ -141,7 +141,7 @@ def triage_decision_rows(raw: DataFrame, merchants: DataFrame) -> DataFrame:
         payload.cast("long").alias("payload_chars"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ------------------------------------
 
 def _norm_sql(c: str) -> str:
     trimmed = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"

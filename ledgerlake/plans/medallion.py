@@ -155,7 +155,7 @@ def main(argv=None) -> None:
     records.show(truncate=False)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ------------------------------------
 
 DAILY_MEDALLION_LOAD_SQL = """
 WITH p AS (

@@ -254,7 +254,7 @@ def build_insert_new_keys(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*cols)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ------------------------------------
 
 VALUE_SET_DRIFT_SQL = f"""WITH {SILVER_SQL},
 b AS (SELECT * FROM silver WHERE transaction_date BETWEEN DATE '2026-01-01' AND DATE '2026-01-31'),

@@ -256,7 +256,7 @@ def build_payments_models(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(report, "model_name string, materialization string, row_count bigint")
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ------------------------------------
 
 FACT_TRANSACTIONS_SQL_CTE = PARSED_FEED_SQL + """,
 staged AS (SELECT *, CAST(transaction_ts AS DATE) AS transaction_date, ingestion_timestamp AS _loaded_at FROM parsed

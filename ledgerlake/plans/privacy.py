@@ -184,7 +184,7 @@ def build_mask_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return mask_customers(read_table(spark, root, "cust_profiles"), MASKING_SECRET)
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ------------------------------------
 
 # Text columns of the scanned tables.
 _PII_TEXT_COLUMNS = {

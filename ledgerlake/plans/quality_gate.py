@@ -99,7 +99,7 @@ def build_quality_gate_load(spark: SparkSession, root: str) -> DataFrame:
     return quality_gate(spark, feed, FEED_SUITE, new_run_dir(spark, "quality_gate"))
 
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ------------------------------------
 
 _TRIM_ID = "regexp_replace(transaction_id, '^\\s+|\\s+$', '', 'g')"
 _BLANK_ID = f"(transaction_id IS NULL OR {_TRIM_ID} = '')"

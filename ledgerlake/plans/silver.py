@@ -143,7 +143,7 @@ def stage_transactions(parsed: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------------------------
+# --- the same results stated in DuckDB SQL, for the tests ------------------------------------
 
 def _t(c: str) -> str:
     return f"nullif(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), '')"
