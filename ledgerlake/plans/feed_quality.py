@@ -60,36 +60,39 @@ def _attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
 
 # --- profiles and summaries --------------------------------------------------------------------
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a canonical JSON encoding of the whole row (NULLs distinguishable from text)."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def table_summary(raw: DataFrame) -> DataFrame:
     """One row: size, completeness, parsed-amount range, negatives, duplicate rows and ids.
 
-    Rows are first grouped on every column (exact duplicates collapse with their multiplicity),
-    then one aggregate reads the groups.
+    One aggregation. Distinct rows are counted over a 256-bit digest of each row, so the shuffle
+    behind that count carries 32 bytes per row instead of the whole row.
     """
     cols = raw.columns
-    grouped = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     non_null = sum((F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in cols), F.lit(0))
     amount = parse_amount("amount")
     tid = clean_text("transaction_id")
-    out = grouped.agg(
-        F.sum("_n").alias("row_count"),
-        F.count(F.lit(1)).alias("_distinct_rows"),
-        F.sum(non_null * F.col("_n")).alias("_cells"),
+    out = raw.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_distinct(row_digest(raw)).alias("_distinct_rows"),
+        F.sum(non_null).alias("_cells"),
         F.min(amount).cast("double").alias("amount_min"),
         F.max(amount).cast("double").alias("amount_max"),
-        (F.sum(amount * F.col("_n")) / F.sum(F.when(amount.isNotNull(), F.col("_n")))).cast("double")
-        .alias("amount_mean"),
-        F.coalesce(F.sum(F.when(amount < 0, F.col("_n"))), F.lit(0)).alias("negative_count"),
-        F.coalesce(F.sum(F.when(tid.isNotNull(), F.col("_n"))), F.lit(0)).alias("_ids"),
+        F.avg(amount).cast("double").alias("amount_mean"),
+        F.count_if(F.coalesce(amount < 0, F.lit(False))).alias("negative_count"),
+        F.count(tid).alias("_ids"),
         F.count_distinct(tid).alias("_distinct_ids"),
     )
     return out.select(
-        F.coalesce(F.col("row_count"), F.lit(0)).cast("long").alias("row_count"),
+        F.col("row_count").cast("long"),
         F.lit(len(cols)).cast("int").alias("column_count"),
         F.coalesce(pct(F.col("_cells"), F.col("row_count") * len(cols)), F.lit(0.0)).alias("non_null_cell_pct"),
         "amount_min", "amount_max", "amount_mean",
         F.col("negative_count").cast("long"),
-        (F.coalesce(F.col("row_count"), F.lit(0)) - F.col("_distinct_rows")).cast("long").alias("duplicate_rows"),
+        (F.col("row_count") - F.col("_distinct_rows")).cast("long").alias("duplicate_rows"),
         (F.col("_ids") - F.col("_distinct_ids")).cast("long").alias("duplicate_ids"),
     )
 

@@ -67,7 +67,9 @@ def load_stats(feed: DataFrame, max_reject_pct: float = 20.0) -> DataFrame:
 
 
 def bronze_rows(feed: DataFrame, stats: DataFrame) -> DataFrame:
-    """Landed rows with their load's ingest date (provenance columns kept)."""
+    """Landed rows with their load's ingest date (provenance columns kept). ``stats`` has one row
+    per load of the run (a few per night, a few thousand for a multi-year backfill), so it is
+    broadcast."""
     return feed.join(F.broadcast(stats.select("pipeline_run_id", "ingest_date")), "pipeline_run_id")
 
 
