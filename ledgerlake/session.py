@@ -37,6 +37,24 @@ def build_session(master: str | None = None, app_name: str = "ledgerlake",
     return builder.getOrCreate()
 
 
+def sizing_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict:
+    """Partition sizing for a job reading ``input_bytes`` on ``cores`` executor cores.
+
+    Scan splits and shuffle partitions target ``partition_bytes`` each so a task's input fits in
+    executor memory; the shuffle starts with enough partitions for the input (never fewer than
+    twice the cores) and adaptive execution coalesces small ones and splits skewed ones.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def apply_job_conf(spark: SparkSession) -> None:
     """Pin the settings results depend on (time zone, overwrite mode) on an existing session."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

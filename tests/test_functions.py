@@ -71,3 +71,10 @@ def test_dates_parse_in_utc(spark):
     d = spark.createDataFrame([("2026-06-30 23:30:00",)], "t string").select(
         F.to_date(parse_feed_timestamp("t"))).first()[0]
     assert d == dt.date(2026, 6, 30)
+
+
+def test_sizing_conf_scales_with_input():
+    from ledgerlake.session import sizing_conf
+    small, big = sizing_conf(10 ** 6, 8), sizing_conf(100 * 2 ** 40, 8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (256 << 20)
