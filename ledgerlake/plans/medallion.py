@@ -9,8 +9,8 @@ loads in one pass (one night, or a backfill of many nights — both give the sam
 * silver: the valid rows of the other loads are merged by transaction id into the
   transaction-date partitions they touch (newest load wins), including partitions a
   re-dated id has left;
-* gold: merchant performance and the daily summary are recomputed for the touched dates only;
-  customer lifetime value is recomputed from silver;
+* gold: merchant performance and the daily summary are recomputed for the touched dates only,
+  customer lifetime value for the touched customers only (the table is bucketed by customer);
 * the run record (per-load counts and status, the run's stage counts: input, after filter, after
   dedup, output, and its times) is saved as JSON.
 
@@ -27,7 +27,7 @@ import argparse
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import pct
@@ -90,11 +90,16 @@ def run_loads(spark: SparkSession, feed: DataFrame, merchants: DataFrame, out_ro
         rows = valid_rows(parsed).observe(seen_valid, F.count(F.lit(1)).alias("rows"))
         silver_batch = enrich(rows, merchants).select(*SILVER_COLUMNS)
         silver_path = os.path.join(out_root, "silver")
-        touched = sinks.merge_latest(spark, silver_batch, silver_path, "transaction_id", "transaction_date",
-                                     silver_order()) if ok.limit(1).count() else []
+        customers = None
+        if ok.limit(1).count():
+            customers = touched_customers(spark, silver_batch, silver_path)
+            touched = sinks.merge_latest(spark, silver_batch, silver_path, "transaction_id", "transaction_date",
+                                         silver_order())
+        else:
+            touched = []
         counts = {}
         if touched:
-            refresh_gold(spark, silver_path, out_root, touched)
+            refresh_gold(spark, silver_path, out_root, touched, customers)
             counts = {"input": seen_in.get.get("rows"), "after_filter": seen_valid.get.get("rows"),
                       "after_dedup": silver_batch.select("transaction_id").distinct().count(),
                       "output_touched_dates": _rows_in_dates(spark, silver_path, touched)}
@@ -116,8 +121,45 @@ def _rows_in_dates(spark: SparkSession, path: str, touched) -> int:
                         | (F.col("transaction_date").isNull() if None in touched else F.lit(False))).count()
 
 
-def refresh_gold(spark: SparkSession, silver_path: str, out_root: str, touched) -> None:
-    """Rewrite the gold partitions of the touched dates and the customer table."""
+# Hash buckets of the customer lifetime-value table; a load rewrites only buckets it touches.
+LTV_BUCKETS = 64
+
+
+def touched_customers(spark: SparkSession, batch: DataFrame, silver_path: str) -> DataFrame:
+    """Customers whose lifetime value a batch can change: those of its rows and those of the stored
+    rows it replaces. Staged in the shared folder, because silver is rewritten next."""
+    ids = batch.select("customer_id")
+    if sinks.exists(spark, silver_path):
+        replaced = (spark.read.parquet(silver_path).join(batch.select("transaction_id"), "transaction_id", "left_semi")
+                    .select("customer_id"))
+        ids = ids.unionByName(replaced)
+    staging = new_run_dir(spark, "touched_customers")
+    ids.where(F.col("customer_id").isNotNull()).distinct().write.parquet(staging)
+    return spark.read.parquet(staging)
+
+
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("customer_id"), F.lit(LTV_BUCKETS)).cast("int")
+
+
+def refresh_ltv(spark: SparkSession, silver: DataFrame, customers: DataFrame, path: str) -> None:
+    """Recompute lifetime value for the touched customers only and replace their buckets.
+
+    The recompute reads silver rows of those customers (a semi-join), and a customer left with no
+    rows drops out of the table.
+    """
+    fresh = customer_ltv(silver.join(customers, "customer_id", "left_semi")).withColumn("bucket", _bucket())
+    if not sinks.exists(spark, path):
+        sinks.write_partitioned(fresh, path, "bucket")
+        return
+    buckets = sorted(r[0] for r in customers.select(_bucket().alias("b")).distinct().collect())
+    stored = spark.read.parquet(path)
+    kept = stored.where(F.col("bucket").isin(buckets)).join(customers, "customer_id", "left_anti")
+    sinks.replace_partitions(spark, kept.unionByName(fresh.select(*stored.columns)), path, "bucket", buckets)
+
+
+def refresh_gold(spark: SparkSession, silver_path: str, out_root: str, touched, customers: DataFrame | None) -> None:
+    """Rewrite the gold partitions of the touched dates and the touched customers' lifetime values."""
     silver = spark.read.parquet(silver_path)
     dates = [d for d in touched if d is not None]
     scope = silver.where(F.col("transaction_date").isin(dates)
@@ -126,8 +168,8 @@ def refresh_gold(spark: SparkSession, silver_path: str, out_root: str, touched)
                              os.path.join(out_root, "gold", "merchant_performance"), "report_date", touched)
     sinks.replace_partitions(spark, daily_summary(scope), os.path.join(out_root, "gold", "daily_summary"),
                              "report_date", touched)
-    ltv = customer_ltv(silver)
-    ltv.write.mode("overwrite").parquet(os.path.join(out_root, "gold", "customer_ltv"))
+    if customers is not None:
+        refresh_ltv(spark, silver, customers, os.path.join(out_root, "gold", "customer_ltv"))
 
 
 def build_daily_medallion_load(spark: SparkSession, root: str) -> DataFrame:

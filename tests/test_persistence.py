@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from helpers import data_root
 from ledgerlake.plans import medallion, payments_marts
+from ledgerlake.plans.gold import customer_ltv
 from ledgerlake.plans.quality_gate import FEED_SUITE, quality_gate
 from ledgerlake.sources import sinks
 from ledgerlake.sources.tables import FEED_PAYLOAD_COLUMNS, read_table
@@ -77,6 +78,10 @@ def test_nightly_loads_one_by_one_equal_backfill_and_rerun_is_idempotent(spark,
     medallion.run_loads(spark, raw, merch, backfill, runs)
     a = _tables(spark, one_by_one)
     assert a == _tables(spark, backfill)
+    silver_now = spark.read.parquet(os.path.join(one_by_one, "silver"))
+    ltv = spark.read.parquet(os.path.join(one_by_one, "gold", "customer_ltv")).drop("bucket")
+    full = customer_ltv(silver_now)
+    assert _rows(ltv, *full.columns) == _rows(full, *full.columns)
     medallion.run_loads(spark, raw, merch, one_by_one, [runs[1]])
     assert _tables(spark, one_by_one) == a
     records = glob.glob(os.path.join(one_by_one, "runs", "*", "*.txt"))
