@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.drift import drift_report, psi, side_profile, value_set_drift
@@ -14,7 +14,7 @@ from ..operators.topk import hash_sample
 from ..sources import sinks
 from ..sources.tables import read_table
 from ..session import new_run_dir
-from .silver import SILVER_COLUMNS, SILVER_SQL, load_silver, parse_feed, valid_rows
+from .silver import SILVER_COLUMNS, SILVER_SQL, load_silver, parse_feed
 
 BASELINE_MONTH = (dt.date(2026, 1, 1), dt.date(2026, 1, 31))
 CURRENT_MONTH = (dt.date(2026, 6, 1), dt.date(2026, 6, 30))
