@@ -92,3 +92,22 @@ def test_restricted_tables_are_refused(spark):
         privacy.assert_loadable(findings, "cust_profiles")
     privacy.assert_loadable(findings, "cust_profiles", allow_restricted=True)
     privacy.assert_loadable(findings, "no_such_table")
+
+
+def _executed(df) -> str:
+    df.write.format("noop").mode("overwrite").save()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("build", [feed_quality.build_canonicalize_merchant_names, feed_quality.build_ledger_remediation,
+                                   silver.build_silver_transactions])
+def test_joins_are_equi_joins(spark, build):
+    plan = _executed(build(spark, data_root("sf0.001")))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_failure_signatures_use_no_per_pair_window(spark):
+    from ledgerlake.plans import incidents
+    plan = _executed(incidents.build_error_signatures(spark, data_root("sf0.001")))
+    assert "windowspecdefinition(customer_id" not in plan
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
