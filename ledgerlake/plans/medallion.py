@@ -27,7 +27,7 @@ import argparse
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import pct
@@ -85,9 +85,7 @@ def run_loads(spark: SparkSession, feed: DataFrame, merchants: DataFrame, out_ro
                                    ["ingest_date", "pipeline_run_id"])
         ok = stats.where(F.col("run_status") == "SUCCESS").select("pipeline_run_id")
         admitted = feed.join(F.broadcast(ok), "pipeline_run_id", "left_semi")
-        seen_in, seen_valid = Observation("input"), Observation("after_filter")
-        parsed = parse_feed(admitted).observe(seen_in, F.count(F.lit(1)).alias("rows"))
-        rows = valid_rows(parsed).observe(seen_valid, F.count(F.lit(1)).alias("rows"))
+        rows = valid_rows(parse_feed(admitted))
         silver_batch = enrich(rows, merchants).select(*SILVER_COLUMNS)
         silver_path = os.path.join(out_root, "silver")
         customers = None
@@ -100,7 +98,9 @@ def run_loads(spark: SparkSession, feed: DataFrame, merchants: DataFrame, out_ro
         counts = {}
         if touched:
             refresh_gold(spark, silver_path, out_root, touched, customers)
-            counts = {"input": seen_in.get.get("rows"), "after_filter": seen_valid.get.get("rows"),
+            admitted_stats = stats.where(F.col("run_status") == "SUCCESS").agg(
+                F.sum("rows_in").alias("rows"), F.sum(F.col("rows_in") - F.col("rows_rejected")).alias("valid")).first()
+            counts = {"input": admitted_stats["rows"], "after_filter": admitted_stats["valid"],
                       "after_dedup": silver_batch.select("transaction_id").distinct().count(),
                       "output_touched_dates": _rows_in_dates(spark, silver_path, touched)}
         records = stats.select(*RECORD_COLUMNS).orderBy("ingest_date", "pipeline_run_id")
