@@ -111,3 +111,16 @@ def test_failure_signatures_use_no_per_pair_window(spark):
     plan = _executed(incidents.build_error_signatures(spark, data_root("sf0.001")))
     assert "windowspecdefinition(customer_id" not in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_silver_records_stage_counts(spark):
+    root = data_root("sf0.001")
+    raw, merch = read_table(spark, root, "txn_raw"), read_table(spark, root, "merchant_dim")
+    obs = {}
+    out = silver.silver_transactions(raw, merch, observations=obs)
+    out.write.format("noop").mode("overwrite").save()
+    counts = silver.stage_counts(obs)
+    valid = silver.valid_rows(silver.parse_feed(raw))
+    assert counts == {"input": raw.count(), "after_filter": valid.count(),
+                      "after_dedup": valid.select("transaction_id").distinct().count(),
+                      "output": valid.select("transaction_id").distinct().count()}
