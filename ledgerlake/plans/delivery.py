@@ -240,11 +240,15 @@ def build_delivery_models(spark: SparkSession, root: str) -> DataFrame:
 
 # --- the same results stated in DuckDB SQL, for the tests ------------------------------------
 
-LATEST_ORDERS_CTE = """
+# Order of the remaining columns that breaks ties between snapshots, as the library does.
+SNAPSHOT_TIES_SQL = ", ".join(f"{c} NULLS FIRST" for c in (
+    "user_id", "outlet_id", "rider_id", "order_placed_at", "order_confirmed_at", "picked_up_at", "delivered_at",
+    "delivery_address", "drop_lat", "drop_lng", "item_total", "delivery_fee", "platform_discount", "final_amount_paid",
+    "payment_method", "promo_code_used", "surge_multiplier", "order_status", "cancellation_reason"))
+
+LATEST_ORDERS_CTE = f"""
 cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC,
-          final_amount_paid DESC, delivered_at DESC NULLS LAST, user_id NULLS FIRST, outlet_id, rider_id NULLS FIRST,
-          order_placed_at, order_confirmed_at NULLS FIRST, picked_up_at NULLS FIRST, order_status, payment_method,
-          item_total, delivery_fee, platform_discount) AS rn
+          final_amount_paid DESC, delivered_at DESC NULLS LAST, {SNAPSHOT_TIES_SQL}) AS rn
         FROM food_orders WHERE order_id IS NOT NULL) WHERE rn = 1),
 rat AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id
           ORDER BY rating_timestamp DESC, rating_id DESC) AS rn FROM food_ratings) WHERE rn = 1)"""
@@ -300,12 +304,12 @@ def _corr_sql(a: str, b: str) -> str:
 NUMERIC_CORRELATIONS_SQL = f"WITH {LATEST_ORDERS_CTE} " + " UNION ALL ".join(
     _corr_sql(a, b) for i, a in enumerate(NUMERIC_ORDER_COLUMNS) for b in NUMERIC_ORDER_COLUMNS[i + 1:])
 
-UPSERT_FOOD_ORDERS_SQL = """
+UPSERT_FOOD_ORDERS_SQL = f"""
 WITH t AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC,
-             final_amount_paid DESC, delivered_at DESC NULLS LAST, order_status) AS rn
+             final_amount_paid DESC, delivered_at DESC NULLS LAST, {SNAPSHOT_TIES_SQL}) AS rn
            FROM food_orders WHERE order_id IS NOT NULL AND loaded_at < TIMESTAMPTZ '2026-04-01 00:00:00+00') WHERE rn = 1),
 b AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC,
-             final_amount_paid DESC, delivered_at DESC NULLS LAST, order_status) AS rn
+             final_amount_paid DESC, delivered_at DESC NULLS LAST, {SNAPSHOT_TIES_SQL}) AS rn
            FROM food_orders WHERE order_id IS NOT NULL AND loaded_at >= TIMESTAMPTZ '2026-04-01 00:00:00+00') WHERE rn = 1)
 SELECT order_id, order_status, final_amount_paid, delivered_at, loaded_at FROM t
 WHERE order_id NOT IN (SELECT order_id FROM b)

@@ -528,7 +528,10 @@ FROM r"""
 FIRST_ARRIVAL_TRANSACTIONS_SQL = f"""WITH {PARSED_FEED_SQL}
 SELECT transaction_id, amount, status, transaction_ts, ingestion_timestamp FROM (
   SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_timestamp ASC NULLS LAST, amount ASC,
-     transaction_ts ASC NULLS LAST, raw_txn_ts ASC NULLS LAST, status NULLS FIRST) AS rn
+     transaction_ts ASC NULLS LAST, raw_txn_ts ASC NULLS LAST, merchant_id NULLS FIRST, merchant_name NULLS FIRST,
+     customer_id NULLS FIRST, currency NULLS FIRST, status NULLS FIRST, transaction_type NULLS FIRST,
+     payment_method NULLS FIRST, failure_reason NULLS FIRST, device_id NULLS FIRST, ip_address NULLS FIRST,
+     source_system NULLS FIRST) AS rn
   FROM parsed WHERE transaction_id IS NOT NULL AND amount IS NOT NULL AND amount >= 0) WHERE rn = 1"""
 
 TRIAGE_TRANSACTIONS_SQL = f"""
