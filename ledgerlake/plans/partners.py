@@ -81,7 +81,7 @@ def export_partner_feeds(spark: SparkSession, raw: DataFrame, partner_merchants:
     for (pid,) in partner_salts.join(partner_merchants, "partner_id", "left_anti").select("partner_id").collect():
         warnings.warn(f"partner {pid} has no mapped merchants; skipped")
     feeds = partner_feeds(raw, partner_merchants, mapped)
-    (feeds.withColumn("run_date", F.lit(run_date)).repartition("partner_id").write.mode("overwrite")
+    (feeds.withColumn("run_date", F.lit(run_date)).hint("rebalance", "partner_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("partner_id", "run_date")
      .parquet(os.path.join(out_root, "feeds")))
     return (spark.read.parquet(os.path.join(out_root, "feeds")).where(F.col("run_date") == F.lit(run_date))

@@ -43,14 +43,18 @@ def exists_csv(spark: SparkSession, path: str) -> bool:
 
 
 def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "overwrite") -> None:
-    """Write partitioned by ``by``, one file per partition value, replacing only partitions present."""
-    (df.repartition(by).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    """Write partitioned by ``by``, replacing only the partition values present.
+
+    The rebalance hint groups rows by partition value so each value gets few files, and lets
+    adaptive execution split a value holding a large share of the rows over several tasks.
+    """
+    (df.hint("rebalance", by).write.mode(mode).option("partitionOverwriteMode", "dynamic")
        .partitionBy(by).parquet(path))
 
 
 def write_partitioned_by(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Write partitioned by several columns, replacing only the partition combinations present."""
-    (df.repartition(*by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*by).parquet(path))
 
 
