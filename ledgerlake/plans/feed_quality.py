@@ -1,7 +1,7 @@
 """Jobs that inspect, repair and grade the raw transaction feed before (or instead of) silver.
 
-All of them read ``txn_raw`` once and finish in one or two aggregation stages; none collects
-rows to the driver.
+Each is a short chain of projections and aggregations over ``txn_raw`` (profiles in long form,
+one-pass counters, per-id top-1 for dedup); none collects rows to the driver.
 """
 
 from __future__ import annotations
