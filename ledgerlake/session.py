@@ -72,6 +72,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
+        if configured.startswith("file:"):
+            configured = "/" + configured[len("file:"):].lstrip("/")
         return configured.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
