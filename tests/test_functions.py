@@ -78,3 +78,15 @@ def test_sizing_conf_scales_with_input():
     small, big = sizing_conf(10 ** 6, 8), sizing_conf(100 * 2 ** 40, 8000)
     assert small["spark.sql.shuffle.partitions"] == "16"
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (256 << 20)
+
+
+def test_shared_dir_uses_plain_local_paths(spark):
+    from ledgerlake.session import new_run_dir, shared_dir
+    before = spark.conf.get("spark.checkpoint.dir")
+    try:
+        spark.conf.set("spark.checkpoint.dir", "file:///tmp/ledgerlake-shared/")
+        assert shared_dir(spark) == "/tmp/ledgerlake-shared"
+        a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
+        assert a != b and a.startswith("/tmp/ledgerlake-shared/job/run-")
+    finally:
+        spark.conf.set("spark.checkpoint.dir", before)
