@@ -1,6 +1,7 @@
 """Parsing, hashing and masking expressions on small hand-made rows, odd ones included."""
 
 import datetime as dt
+import os
 import hashlib
 from decimal import Decimal
 
@@ -80,13 +81,23 @@ def test_sizing_conf_scales_with_input():
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (256 << 20)
 
 
-def test_shared_dir_uses_plain_local_paths(spark):
-    from ledgerlake.session import new_run_dir, shared_dir
-    before = spark.conf.get("spark.checkpoint.dir")
-    try:
-        spark.conf.set("spark.checkpoint.dir", "file:///tmp/ledgerlake-shared/")
-        assert shared_dir(spark) == "/tmp/ledgerlake-shared"
+def test_shared_dir_in_a_session_without_a_checkpoint_folder(tmp_path):
+    import subprocess
+    import sys
+    import textwrap
+    code = textwrap.dedent("""
+        import sys
+        sys.path.insert(0, %r)
+        from pyspark.sql import SparkSession
+        from ledgerlake.session import new_run_dir, shared_dir
+        spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate())
+        first = shared_dir(spark)
+        assert not first.startswith("file:") and first == shared_dir(spark)
         a, b = new_run_dir(spark, "job"), new_run_dir(spark, "job")
-        assert a != b and a.startswith("/tmp/ledgerlake-shared/job/run-")
-    finally:
-        spark.conf.set("spark.checkpoint.dir", before)
+        assert a != b and a.startswith(first + "/job/run-")
+        spark.range(3).write.parquet(a)
+        assert spark.read.parquet(a).count() == 3
+        print("ok")
+    """) % os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300)
+    assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]
