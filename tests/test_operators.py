@@ -135,3 +135,24 @@ def test_cleansing_operators(spark):
     assert [(r.g, r.v) for r in above_group_average(amounts, "g", "v").collect()] == [("a", 3.0)]
     top = top_by(amounts, "g", F.sum("v"), 1).collect()
     assert [(r["rank"], r.g) for r in top] == [(1, "b")]
+
+
+def test_metrics_without_dimensions_is_one_global_row(spark):
+    from ledgerlake.plans.analytics import metrics
+    rows = [("COMPLETED", 10.0), ("FAILED", 5.0), ("COMPLETED", 2.5), (None, 1.0)]
+    df = spark.createDataFrame(rows, "status string, amount double")
+    out = metrics(df).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.revenue, r.completed_count, r.failed_count, r.total_count, r.failure_rate) == (12.5, 2, 1, 4, 25.0)
+    by = {x.status: x.total_count for x in metrics(df, by=["status"]).collect()}
+    assert by == {"COMPLETED": 2, "FAILED": 1, None: 1}
+
+
+def test_read_partition_returns_one_value(spark, tmp_path):
+    from ledgerlake.sources import sinks
+    from ledgerlake.sources.tables import read_partition
+    path = str(tmp_path / "p")
+    rows = [("a", dt.date(2026, 1, 1)), ("b", dt.date(2026, 1, 2)), ("c", dt.date(2026, 1, 2))]
+    sinks.write_partitioned(spark.createDataFrame(rows, "k string, d date"), path, "d")
+    assert sorted(r.k for r in read_partition(spark, path, "d", dt.date(2026, 1, 2)).collect()) == ["b", "c"]
