@@ -110,3 +110,16 @@ def test_quality_gate_exports_conserve_rows(spark, tmp_path):
     assert quarantined.where(F.col("quarantine_reason").isNull()).count() == 0
     assert clean.where(F.col("amount").isNull()).count() == 0
     assert os.path.isdir(os.path.join(out, "report"))
+
+
+def test_generic_incremental_load_takes_only_newer_rows(spark, tmp_path):
+    t = [dt.datetime(2026, 1, d, tzinfo=dt.timezone.utc) for d in (1, 2, 3)]
+    src = spark.createDataFrame([("k1", dt.date(2026, 1, 1), 1, t[0]), ("k2", dt.date(2026, 1, 1), 2, t[0]),
+                                 ("k1", dt.date(2026, 1, 2), 3, t[1]), ("k3", None, 4, t[2]),
+                                 ("k3", None, 5, t[2])], "k string, d date, v int, at timestamp")
+    path = str(tmp_path / "inc")
+    assert sinks.incremental_load(spark, src, path, "k", "at", "d", [F.col("v").desc()], up_to=t[0]) == 2
+    assert sinks.incremental_load(spark, src, path, "k", "at", "d", [F.col("v").desc()]) == 2
+    assert sinks.incremental_load(spark, src, path, "k", "at", "d", [F.col("v").desc()]) == 0
+    got = _rows(spark.read.parquet(path), "k", "v")
+    assert got == [("k1", 3), ("k2", 2), ("k3", 5)]
