@@ -156,3 +156,14 @@ def test_read_partition_returns_one_value(spark, tmp_path):
     rows = [("a", dt.date(2026, 1, 1)), ("b", dt.date(2026, 1, 2)), ("c", dt.date(2026, 1, 2))]
     sinks.write_partitioned(spark.createDataFrame(rows, "k string, d date"), path, "d")
     assert sorted(r.k for r in read_partition(spark, path, "d", dt.date(2026, 1, 2)).collect()) == ["b", "c"]
+
+
+def test_fill_defaults_numeric_and_union_renames(spark):
+    from ledgerlake.operators.cleanse import fill_defaults, union_batches
+    df = spark.createDataFrame([(None, None, None), ("  ", 1, 2.5)], "merchant_name string, n int, x double")
+    out = fill_defaults(df, {"merchant_name": "UNKNOWN"}, numeric_zero=True).orderBy("n").collect()
+    assert [(r.merchant_name, r.n, r.x) for r in out] == [("UNKNOWN", 0, 0.0), ("UNKNOWN", 1, 2.5)]
+    a = spark.createDataFrame([("1", "c1")], "id string, customer_id string")
+    b = spark.createDataFrame([("2", "u2")], "id string, user_id string")
+    u = union_batches(a, b, renames={"customer_id": "user_id"})
+    assert sorted(tuple(r) for r in u.collect()) == [("1", "c1"), ("2", "u2")] and u.columns == ["id", "user_id"]
