@@ -1,10 +1,5 @@
-"""Failure analysis: recurring failure signatures with their latest successful fix, and an audit of
-automated decisions against the outcomes they were meant to predict.
-
-Payment failures are the failure log of this domain: each FAILED transaction carries the
-gateway's failure reason (the error) and the payment method it ran on (where it ran). A later
-COMPLETED transaction by the same customer at the same merchant is the fix that worked.
-"""
+"""Failure analysis: recurring faults of job runs with the latest fix that worked, and an audit of
+automated triage decisions against the labels that people gave."""
 
 from __future__ import annotations
 
@@ -12,10 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import trim_any
-from ..operators.dedup import keep_first
 from ..sources.tables import read_table
-from .feed_quality import triage_verdicts
-from .silver import PARSED_FEED_SQL, parse_feed
 
 SIGNATURE_LENGTH = 12
 
@@ -32,167 +24,65 @@ def fingerprint(message: Column, context: Column, length: int = SIGNATURE_LENGTH
                                          F.coalesce(normalize_message(context), F.lit("")))), 1, length)
 
 
-def error_signatures(failures: DataFrame, fixes: DataFrame) -> DataFrame:
-    """Failures grouped by signature with counts and the latest successful fix.
+def trace_lines(error_text: Column) -> Column:
+    """Lines of a call trace without outer white space, blank lines and lines that only mark a place."""
+    lines = F.transform(F.split(error_text, r"\r?\n"), trim_any)
+    return F.filter(lines, lambda line: ~line.rlike(r"^[~^\s]*$"))
 
-    ``failures``: (failure_id, message, context, failed_at). ``fixes``: (failure_id, fix, success,
-    fixed_at); a failure may have none.
-    """
-    signed = failures.withColumn("signature", fingerprint(F.col("message"), F.col("context")))
-    ok = fixes.where(F.col("success"))
-    joined = signed.join(ok, "failure_id", "left")
-    return joined.groupBy("signature").agg(
-        F.min("message").alias("message"), F.min("context").alias("context"),
-        F.count(F.lit(1)).alias("failure_count"),
-        F.count("fix").alias("fixed_count"),
-        F.max("failed_at").alias("last_failed_at"),
-        F.max_by("fix", F.struct("fixed_at", "fix")).alias("latest_fix"),
-        F.max("fixed_at").alias("latest_fix_at"))
-
-
-def payment_failure_signatures(payments: DataFrame) -> DataFrame:
-    """Signatures of FAILED payments (failure reason, payment method) with counts, the failures
-    later fixed by a COMPLETED payment of the same customer at the same merchant, and the latest
-    such fix.
-
-    Payments are ordered by (event time, id) within each customer-merchant pair. No per-pair window
-    or pairwise join is used, so a pair holding a large share of all rows costs no more than its
-    rows: a failure is fixed when it precedes the pair's last completion (a per-pair aggregate);
-    per signature and pair only the latest fixed failure needs its next completion, found by a
-    join of those few rows with the pair's completions and a min aggregate.
+
+def error_signatures(failures: DataFrame) -> DataFrame:
+    """Job failures grouped by signature, with counts and the latest fix that succeeded.
+
+    The signature covers the exception, which is the last line of the trace, and the code line before
+    it. A failure without any text counts under the signature of empty text. ``failures`` are
+    rows of failure_id, failed_at, error_text, fixed_code and fix_succeeded.
     """
-    rows = payments.where(F.col("customer_id").isNotNull() & F.col("merchant_id").isNotNull()
-                          & F.col("transaction_ts").isNotNull())
-    pair = ["customer_id", "merchant_id"]
-    at = F.struct(F.col("transaction_ts").alias("ts"), F.col("transaction_id").alias("id"))
-    done = rows.where(F.col("status") == "COMPLETED").select(*pair, at.alias("done_at"), "payment_method")
-    last_done = done.groupBy(*pair).agg(F.max("done_at").alias("last_done"))
-    failed = (rows.where(F.col("status") == "FAILED")
-              .select(*pair, at.alias("failed_at"), F.col("failure_reason").alias("message"),
-                      F.col("payment_method").alias("context"))
-              .withColumn("signature", fingerprint(F.col("message"), F.col("context")))
-              .join(last_done, pair, "left")
-              .withColumn("fixed", F.coalesce(F.col("failed_at") < F.col("last_done"), F.lit(False))))
-    counts = failed.groupBy("signature").agg(
+    lines = failures.withColumn("lines", F.coalesce(trace_lines(F.col("error_text")), F.array().cast("array<string>")))
+    before = F.get("lines", F.size("lines") - 2)
+    parts = lines.select("failure_id", "failed_at", "fixed_code", "fix_succeeded",
+                         F.get("lines", F.size("lines") - 1).alias("message"),
+                         F.when(~before.rlike("^(File |Traceback )"), before).alias("context"))
+    latest_fix = F.when(F.col("fix_succeeded"), F.struct("failed_at", "failure_id"))
+    return parts.groupBy(fingerprint(F.col("message"), F.col("context")).alias("signature")).agg(
         F.min("message").alias("message"), F.min("context").alias("context"),
-        F.count(F.lit(1)).alias("failure_count"), F.count_if("fixed").alias("fixed_count"),
-        F.max("failed_at.ts").alias("last_failed_at"))
-    latest_fixed = failed.where("fixed").groupBy("signature", *pair).agg(F.max("failed_at").alias("after"))
-    fixes = (latest_fixed.join(done, pair).where(F.col("done_at") > F.col("after"))
-             .groupBy("signature", *pair).agg(F.min_by("payment_method", "done_at").alias("method"),
-                                              F.min("done_at").alias("fix_at"))
-             .select("signature", F.concat(F.lit("retried with "), F.coalesce("method", F.lit("unknown method")))
-                     .alias("fix"), F.col("fix_at.ts").alias("fixed_at")))
-    latest = fixes.groupBy("signature").agg(F.max_by("fix", F.struct("fixed_at", "fix")).alias("latest_fix"),
-                                            F.max("fixed_at").alias("latest_fix_at"))
-    return counts.join(latest, "signature", "left").select(
-        "signature", "message", "context", "failure_count", "fixed_count", "last_failed_at", "latest_fix",
-        "latest_fix_at")
-
-
-def _latest_payments(raw: DataFrame) -> DataFrame:
-    parsed = parse_feed(raw).where(F.col("transaction_id").isNotNull())
-    return keep_first(parsed, ["transaction_id"], [F.col("ingestion_timestamp").desc_nulls_last(),
-                                                   F.col("amount").desc_nulls_last(),
-                                                   F.col("transaction_ts").desc_nulls_last()])
+        F.count("*").alias("failure_count"), F.count_if(F.coalesce("fix_succeeded", F.lit(False))).alias("fixed_count"),
+        F.max("failed_at").alias("last_failed_at"), F.max_by("fixed_code", latest_fix).alias("latest_fix"),
+        F.max(latest_fix)["failed_at"].alias("latest_fix_at"))
 
 
 def build_error_signatures(spark: SparkSession, root: str) -> DataFrame:
-    """Payment failure signatures (reason and method) with counts and the latest successful retry."""
-    return payment_failure_signatures(_latest_payments(read_table(spark, root, "txn_raw")))
-
+    """Recurring faults over all failed job runs."""
+    return error_signatures(read_table(spark, root, "job_failures"))
 
-# --- decision audit --------------------------------------------------------------------------
 
 def decision_report(decisions: DataFrame) -> DataFrame:
-    """Per decision (and a TOTAL row): count, agreement with the expected label, latency
-    statistics and processed volume. ``decisions``: (decision, predicted_reject, expected_reject,
-    latency_sec, payload_chars)."""
-    correct = F.col("predicted_reject") == F.col("expected_reject")
-    rolled = decisions.rollup("decision").agg(
-        F.count(F.lit(1)).alias("decisions"),
-        F.count_if(F.coalesce(correct, F.lit(False))).alias("correct"),
-        F.avg("latency_sec").alias("avg_latency_sec"),
-        F.max("latency_sec").alias("max_latency_sec"),
-        F.sum("payload_chars").alias("payload_chars"),
-        F.grouping("decision").alias("_total"))
+    """Per decision, and in a TOTAL row: how many there are, how many agree with their label, latency
+    and tokens. Accuracy covers labelled decisions only; letter case doesn't matter."""
+    decision, expected = F.upper(trim_any("decision")), F.upper(trim_any("expected_decision"))
+    rows = decisions.select(decision.alias("decision"), (decision == expected).alias("correct"), "confidence",
+                            "latency_ms", "input_tokens", "output_tokens")
+    rolled = rows.rollup("decision").agg(
+        F.grouping("decision").alias("_total"), F.count("*").alias("decisions"), F.count("correct").alias("labelled"),
+        F.count_if("correct").alias("correct"), F.avg("confidence").alias("avg_confidence"),
+        F.avg("latency_ms").alias("avg_latency_ms"), F.max("latency_ms").alias("max_latency_ms"),
+        F.sum("input_tokens").alias("input_tokens"), F.sum("output_tokens").alias("output_tokens"))
     return rolled.select(
-        F.when(F.col("_total") == 1, F.lit("TOTAL")).otherwise(F.col("decision")).alias("decision"),
-        "decisions", "correct", F.round(F.col("correct") * 100.0 / F.col("decisions"), 2).alias("accuracy_pct"),
-        "avg_latency_sec", "max_latency_sec", "payload_chars")
+        F.when(F.col("_total") == 1, "TOTAL").otherwise(F.col("decision")).alias("decision"), "decisions", "labelled",
+        "correct", F.round(F.try_divide(F.col("correct") * 100.0, F.col("labelled")), 2).alias("accuracy_pct"),
+        "avg_confidence", "avg_latency_ms", "max_latency_ms", "input_tokens", "output_tokens")
 
 
 def build_decision_report(spark: SparkSession, root: str) -> DataFrame:
-    raw = read_table(spark, root, "txn_raw")
-    return decision_report(triage_decision_rows(raw, read_table(spark, root, "merchant_dim")))
-
-
-def triage_decision_rows(raw: DataFrame, merchants: DataFrame) -> DataFrame:
-    """One decision per landed row: its triage verdict, whether triage rejects it (QUARANTINE),
-    whether the silver build rejects it, the load delay and the payload size."""
-    rows = triage_verdicts(raw, merchants)
-    parsed_ok = (F.col("_tid").isNotNull() & F.col("_amount").isNotNull() & (F.col("_amount") >= 0))
-    payload = sum((F.coalesce(F.length(c), F.lit(0)) for c in
-                   ("transaction_id", "merchant_id", "customer_id", "amount", "currency", "txn_ts", "status")), F.lit(0))
-    return rows.select(
-        F.col("verdict").alias("decision"), (F.col("verdict") == "QUARANTINE").alias("predicted_reject"),
-        (~parsed_ok).alias("expected_reject"),
-        (F.unix_seconds("ingestion_timestamp") - F.unix_seconds("_ts")).cast("double").alias("latency_sec"),
-        payload.cast("long").alias("payload_chars"))
-
-
-# --- the same results stated in DuckDB SQL, for the tests ------------------------------------
-
-def _norm_sql(c: str) -> str:
-    trimmed = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
-    return (f"regexp_replace(regexp_replace({trimmed}, '(/[^\\s/]+)+/?', '<path>', 'g'), "
-            f"'line [0-9]+', 'line <n>', 'g')")
-
-
-ERROR_SIGNATURES_SQL = f"""WITH {PARSED_FEED_SQL},
-latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingestion_timestamp DESC,
-             amount DESC NULLS LAST, transaction_ts DESC NULLS LAST, merchant_id NULLS FIRST, merchant_name NULLS FIRST,
-             customer_id NULLS FIRST, currency NULLS FIRST, status NULLS FIRST, transaction_type NULLS FIRST,
-             payment_method NULLS FIRST, failure_reason NULLS FIRST, device_id NULLS FIRST, ip_address NULLS FIRST,
-             source_system NULLS FIRST) AS rn FROM parsed WHERE transaction_id IS NOT NULL)
-           WHERE rn = 1),
-r AS (SELECT *, first(CASE WHEN status = 'COMPLETED' THEN {{'at': transaction_ts, 'method': payment_method}} END
-        IGNORE NULLS) OVER (PARTITION BY customer_id, merchant_id ORDER BY transaction_ts, transaction_id
-        ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS nxt
-      FROM latest WHERE customer_id IS NOT NULL AND merchant_id IS NOT NULL AND transaction_ts IS NOT NULL),
-f AS (SELECT failure_reason AS message, payment_method AS context, transaction_ts AS failed_at,
-        CASE WHEN nxt IS NOT NULL THEN 'retried with ' || coalesce(nxt.method, 'unknown method') END AS fix,
-        nxt.at AS fixed_at,
-        substr(md5(coalesce({_norm_sql('failure_reason')}, '') || chr(10) || coalesce({_norm_sql('payment_method')}, '')),
-               1, 12) AS signature
-      FROM r WHERE status = 'FAILED')
-SELECT signature, min(message) AS message, min(context) AS context, count(*) AS failure_count, count(fix) AS fixed_count,
-  max(failed_at) AS last_failed_at, arg_max(fix, (fixed_at, fix)) FILTER (WHERE fix IS NOT NULL) AS latest_fix,
-  max(fixed_at) AS latest_fix_at
-FROM f GROUP BY signature"""
-
-_T = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
-_AMT = f"TRY_CAST(replace(nullif({_T.format(c='amount')}, ''), ',', '') AS DECIMAL(18,2))"
-_TSX = ("coalesce(try_strptime({t}, '%Y-%m-%d %H:%M:%S'), try_strptime({t}, '%Y/%m/%d %H:%M'), "
-        "try_strptime({t}, '%d-%m-%Y %H:%M'), try_strptime({t}, '%Y-%m-%d'))").format(
-    t=f"nullif({_T.format(c='txn_ts')}, '')")
-
-DECISION_REPORT_SQL = f"""
-WITH t AS (
-  SELECT r.*, {_AMT} AS a, upper({_T.format(c='currency')}) AS cur, {_TSX} AS ts, m.business_category AS cat,
-         nullif({_T.format(c='transaction_id')}, '') AS tid
-  FROM txn_raw r LEFT JOIN merchant_dim m ON m.merchant_id = {_T.format(c='r.merchant_id')}),
-f AS (SELECT *, tid IS NULL OR coalesce(a < 0, false) OR NOT coalesce(cur IN ('INR', 'USD', 'EUR'), false)
-          OR coalesce(CAST(ts AS DATE) > DATE '2026-06-30', false) AS q,
-        coalesce(a > 500000 AND (cat IS NULL OR cat NOT IN ('JEWELLERY', 'TRAVEL')), false) AS fl FROM t),
-d AS (SELECT CASE WHEN q THEN 'QUARANTINE' WHEN fl THEN 'FLAG' ELSE 'PASS' END AS decision,
-        q AS predicted_reject, NOT (tid IS NOT NULL AND a IS NOT NULL AND a >= 0) AS expected_reject,
-        CAST(epoch(ingestion_timestamp) - epoch(ts) AS DOUBLE) AS latency_sec,
-        coalesce(length(transaction_id), 0) + coalesce(length(merchant_id), 0) + coalesce(length(customer_id), 0)
-          + coalesce(length(amount), 0) + coalesce(length(currency), 0) + coalesce(length(txn_ts), 0)
-          + coalesce(length(status), 0) AS payload_chars FROM f)
+    """The audit of all traced triage decisions."""
+    return decision_report(read_table(spark, root, "triage_decisions"))
+
+
+DECISION_REPORT_SQL = """
+WITH d AS (SELECT upper(trim(decision)) AS decision, upper(trim(decision)) = upper(trim(expected_decision)) AS correct,
+             confidence, latency_ms, input_tokens, output_tokens FROM triage_decisions)
 SELECT CASE WHEN grouping(decision) = 1 THEN 'TOTAL' ELSE decision END AS decision, count(*) AS decisions,
-  count(*) FILTER (WHERE predicted_reject = expected_reject) AS correct,
-  round(100.0 * count(*) FILTER (WHERE predicted_reject = expected_reject) / count(*), 2) AS accuracy_pct,
-  avg(latency_sec) AS avg_latency_sec, max(latency_sec) AS max_latency_sec, sum(payload_chars) AS payload_chars
+  count(correct) AS labelled, count(*) FILTER (WHERE correct) AS correct,
+  CASE WHEN count(correct) > 0 THEN round(100.0 * count(*) FILTER (WHERE correct) / count(correct), 2) END AS accuracy_pct,
+  avg(confidence) AS avg_confidence, avg(latency_ms) AS avg_latency_ms, max(latency_ms) AS max_latency_ms,
+  sum(input_tokens) AS input_tokens, sum(output_tokens) AS output_tokens
 FROM d GROUP BY ROLLUP (decision)"""
