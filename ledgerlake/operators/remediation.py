@@ -58,22 +58,20 @@ LEDGER_FIXES = (
 )
 
 
-def remediate_ledger(raw: DataFrame, merchants: DataFrame, decisions: Mapping[str, str] | None = None,
+def remediate_ledger(raw: DataFrame, merchants: DataFrame, decisions: Mapping[str, str],
                      refund_mode: str = "reclassify", future_limit: dt.datetime = dt.datetime(2099, 1, 1),
                      outlier_limit: float = 100000) -> DataFrame:
     """Apply the approved ledger fixes (decision ``APPLY``) in their fixed order.
 
-    ``decisions`` maps fix names of ``LEDGER_FIXES`` to APPLY, REJECT or INVESTIGATE; missing
-    entries count as APPLY. Output columns: transaction_id, customer_id, merchant_name,
+    ``decisions`` maps fix names of ``LEDGER_FIXES`` to APPLY, REJECT or INVESTIGATE; a fix without an
+    entry isn't applied. Rows without an id are never taken for copies of each other. Output columns: transaction_id, customer_id, merchant_name,
     transaction_amount, transaction_timestamp, transaction_type, payment_method, source_system,
     remediation_status (CLEANED).
     """
     if refund_mode not in ("reclassify", "abs"):
         raise ValueError("refund_mode must be reclassify or abs")
-    decisions = dict(decisions or {})
-
     def approved(fix: str) -> bool:
-        return decisions.get(fix, "APPLY") == "APPLY"
+        return decisions.get(fix) == "APPLY"
 
     df = raw.select(
         trim_any("transaction_id").alias("transaction_id"),
@@ -86,9 +84,12 @@ def remediate_ledger(raw: DataFrame, merchants: DataFrame, decisions: Mapping[st
     if approved("drop_null_ids"):
         df = df.where(~is_blank("transaction_id"))
     if approved("dedup"):
-        df = keep_first(df, ["transaction_id"], [F.col("ingestion_timestamp").desc_nulls_last(),
-                                                 F.col("transaction_amount").desc_nulls_last(),
-                                                 F.col("txn_ts").desc_nulls_last()])
+        no_id = df.where(is_blank("transaction_id"))
+        df = keep_first(df.where(~is_blank("transaction_id")), ["transaction_id"],
+                        [F.col("ingestion_timestamp").desc_nulls_last(), F.col("transaction_amount").desc_nulls_last(),
+                         F.col("txn_ts").desc_nulls_last()])
+        if not approved("drop_null_ids"):
+            df = df.unionByName(no_id)
     if approved("fill_merchant"):
         df = df.withColumn("merchant_name", F.when(is_blank("merchant_name"), F.lit("UNKNOWN"))
                            .otherwise(F.col("merchant_name")))

@@ -307,6 +307,10 @@ def build_ledger_metrics(spark: SparkSession, root: str) -> DataFrame:
     return raw_ledger_metrics(_raw(spark, root))
 
 
+#: Every ledger fix applied.
+ALL_APPROVED = {fix: "APPLY" for fix, _ in LEDGER_FIXES}
+
+
 def save_decisions(spark: SparkSession, decisions: dict, path: str, decided_at=None) -> DataFrame:
     """Append one row per fix with its decision (APPLY, REJECT or INVESTIGATE) to the decision log."""
     decided_at = decided_at or dt.datetime.now(dt.timezone.utc)
@@ -323,7 +327,7 @@ def build_ledger_remediation(spark: SparkSession, root: str) -> DataFrame:
     """Record an APPLY decision for every fix, apply the approved fixes, write the remediated ledger
     and return it."""
     folder = new_run_dir(spark, "ledger_remediation")
-    decisions = {fix: "APPLY" for fix, _ in LEDGER_FIXES}
+    decisions = ALL_APPROVED
     save_decisions(spark, decisions, os.path.join(folder, "decisions"))
     fixed = remediate_ledger(_raw(spark, root), read_table(spark, root, "merchant_dim"), decisions, "reclassify")
     fixed.write.mode("overwrite").parquet(os.path.join(folder, "remediated"))
@@ -337,9 +341,9 @@ def remediation_impact(raw: DataFrame, merchants: DataFrame) -> DataFrame:
     """
     base = raw.select(F.lit("RAW").alias("variant"), parse_amount("amount").alias("a"),
                       F.upper(trim_any("transaction_type")).alias("t"))
-    recl = remediate_ledger(raw, merchants, refund_mode="reclassify").select(
+    recl = remediate_ledger(raw, merchants, ALL_APPROVED, refund_mode="reclassify").select(
         F.lit("RECLASSIFY").alias("variant"), F.col("transaction_amount").alias("a"), F.col("transaction_type").alias("t"))
-    absd = remediate_ledger(raw, merchants, refund_mode="abs").select(
+    absd = remediate_ledger(raw, merchants, ALL_APPROVED, refund_mode="abs").select(
         F.lit("ABS").alias("variant"), F.col("transaction_amount").alias("a"), F.col("transaction_type").alias("t"))
     return base.unionByName(recl).unionByName(absd).groupBy("variant").agg(
         *ledger_measures(F.col("a"), F.col("t")))
