@@ -50,7 +50,7 @@ def partner_feeds(raw: DataFrame, partner_merchants: DataFrame, partner_salts: D
     partner's salt. ``partner_merchants``: (partner_id, merchant_id); ``partner_salts``:
     (partner_id, salt)."""
     rows = partner_rows(parse_feed(raw))
-    owners = partner_merchants.join(F.broadcast(partner_salts), "partner_id")
+    owners = partner_merchants.join(partner_salts, "partner_id")
     return rows.join(owners, "merchant_id").select(
         "partner_id", "transaction_id", "merchant_id",
         F.sha2(F.concat(F.col("customer_id"), F.col("salt")), 256).alias("masked_customer_id"),
@@ -67,9 +67,9 @@ def export_partner_feeds(spark: SparkSession, raw: DataFrame, partner_merchants:
     verdict = feed_breaches(parsed).first()
     if verdict["breach"]:
         with_id = parsed.where(F.col("transaction_id").isNotNull())
-        repeated = with_id.groupBy("transaction_id").count().where(F.col("count") > 1).select("transaction_id")
-        bad = (with_id.join(repeated, "transaction_id", "left_semi")
-               .unionByName(with_id.where(F.col("merchant_id").isNull())).distinct())
+        repeated = with_id.groupBy("transaction_id").count().where(F.col("count") > 1).select("transaction_id", "count")
+        bad = (with_id.join(repeated, "transaction_id", "left")
+               .where(F.col("count").isNotNull() | F.col("merchant_id").isNull()).drop("count"))
         (bad.drop("customer_id").withColumn("run_date", F.lit(run_date)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(os.path.join(out_root, "quarantine")))
         audit = spark.createDataFrame([(run_id, run_date, float(verdict["duplicate_pct"] or 0),
