@@ -75,13 +75,15 @@ def load_deliveries_incrementally(spark: SparkSession, orders: DataFrame, outlet
     new = orders if mark is None else orders.where(F.col("loaded_at") > F.lit(mark))
     if up_to is not None:
         new = new.where(F.col("loaded_at") <= F.lit(up_to))
-    rows = fact_deliveries(latest_orders(new), outlets, ratings)
-    scratch = new_run_dir(spark, "deliveries_batch")
-    rows.write.mode("overwrite").parquet(scratch)
-    batch = spark.read.parquet(scratch)
+    latest = latest_orders(new)
+    folder = new_run_dir(spark, "deliveries_batch")
+    latest.write.parquet(os.path.join(folder, "latest"))
+    latest = spark.read.parquet(os.path.join(folder, "latest"))
+    fact_deliveries(latest, outlets, ratings).write.parquet(os.path.join(folder, "rows"))
+    batch = spark.read.parquet(os.path.join(folder, "rows"))
     n = batch.count()
-    if n:
-        sinks.upsert(spark, batch, path, "order_id", "order_date")
+    if n or not latest.isEmpty():
+        sinks.upsert(spark, batch, path, "order_id", "order_date", replaced=latest)
     return n
 
 

@@ -69,13 +69,15 @@ def load_ledger_incrementally(spark: SparkSession, payroll: DataFrame, employees
     new = payroll if mark is None else payroll.where(F.col("loaded_at") > F.lit(mark))
     if up_to is not None:
         new = new.where(F.col("loaded_at") <= F.lit(up_to))
-    rows = payroll_ledger(latest_payroll_lines(new), employees, compensation)
-    scratch = new_run_dir(spark, "ledger_batch")
-    rows.write.mode("overwrite").parquet(scratch)
-    batch = spark.read.parquet(scratch)
+    latest = latest_payroll_lines(new)
+    folder = new_run_dir(spark, "ledger_batch")
+    latest.write.parquet(os.path.join(folder, "latest"))
+    latest = spark.read.parquet(os.path.join(folder, "latest"))
+    payroll_ledger(latest, employees, compensation).write.parquet(os.path.join(folder, "rows"))
+    batch = spark.read.parquet(os.path.join(folder, "rows"))
     n = batch.count()
-    if n:
-        sinks.upsert(spark, batch, path, "payroll_id", "payroll_month")
+    if n or not latest.isEmpty():
+        sinks.upsert(spark, batch, path, "payroll_id", "payroll_month", replaced=latest)
     return n
 
 

@@ -41,7 +41,7 @@ def repair_feed(rows: DataFrame, median_amount: float | None, date_col: str = "t
             out = out.withColumn(name, trim_any(name))
     fill = F.lit(None).cast("string") if median_amount is None else F.lit(f"{median_amount:.2f}")
     out = out.withColumn("amount", F.when(is_blank("amount"), fill).otherwise(F.col("amount")))
-    iso = F.col(date_col).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}") & F.to_date(
+    iso = F.col(date_col).rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}") & F.try_to_date(
         F.substring(F.col(date_col), 1, 10), "yyyy-MM-dd").isNotNull()
     return out.withColumn(date_col, F.when(F.col(date_col).isNull(), F.lit(None))
                           .when(F.coalesce(iso, F.lit(False)), F.col(date_col)).otherwise(F.lit("INVALID_DATE")))

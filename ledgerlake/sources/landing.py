@@ -54,7 +54,9 @@ def ingest_bronze(spark: SparkSession, landing_root: str, days: Iterable[dt.date
     pattern = os.path.join(landing_root, "{" + ",".join(d.isoformat() for d in wanted) + "}")
     try:
         rows = read_csv_raw(spark, pattern, cols) if wanted else None
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         rows = None
     if rows is None:
         if on_missing == "raise" and wanted:

@@ -80,10 +80,19 @@ def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, by: str,
             staged.select(*data_cols).limit(0).write.mode("overwrite").parquet(_partition_folder(path, by, value))
 
 
+def stored(df: DataFrame, path: str, by: str) -> DataFrame:
+    """Write partitioned by ``by`` and return the table under ``path``, also when it is empty."""
+    write_partitioned(df, path, by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str,
-           search: Column | None = None) -> None:
+           search: Column | None = None, replaced: DataFrame | None = None) -> None:
     """Insert or replace rows by ``key``: the batch row wins. ``batch`` holds one row per key.
 
+    ``replaced`` lists the keys whose stored rows go, if these are more than the batch has: the newest
+    version of a record may no longer qualify for the table.
+
     Only partitions holding a batch key (before or after) are rewritten. Finding where the batch
     keys live scans the key and partition columns of the target; ``search`` (a condition on the
     partition column) narrows that scan when the caller knows how far back updates can reach.
@@ -93,7 +102,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str,
         return
     target = spark.read.parquet(path)
     batch = batch.select(*target.columns)
-    keys = batch.select(key)
+    keys = batch.select(key) if replaced is None else replaced.select(key)
     moved = (target if search is None else target.where(search)).join(keys, key, "left_semi").select(by)
     touched = sorted({r[0] for r in batch.select(by).union(moved).distinct().collect()},
                      key=lambda v: (v is None, v))
@@ -175,8 +184,9 @@ def append_rows(df: DataFrame, path: str, defaults: dict | None = None) -> None:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Header CSV export, replacing whatever the folder held."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Header CSV export, replacing whatever the folder held. Values keep their outer white space."""
+    (df.write.mode("overwrite").option("header", True).option("quoteAll", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_json_record(spark: SparkSession, record: dict, path: str) -> None:
