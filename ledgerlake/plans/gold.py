@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import pct
+from ..session import new_run_dir
+from ..sources import sinks
 from .silver import SILVER_SQL, load_silver
 
 
@@ -67,11 +69,13 @@ def customer_ltv(silver: DataFrame) -> DataFrame:
 
 
 def build_merchant_performance(spark: SparkSession, root: str) -> DataFrame:
-    return merchant_performance(load_silver(spark, root), daily=True)
+    """Write the gold table partitioned by report date and return it."""
+    return sinks.stored(merchant_performance(load_silver(spark, root), daily=True), new_run_dir(spark, "merchant_performance"), "report_date")
 
 
 def build_daily_summary(spark: SparkSession, root: str) -> DataFrame:
-    return daily_summary(load_silver(spark, root))
+    """Write the gold table partitioned by report date and return it."""
+    return sinks.stored(daily_summary(load_silver(spark, root)), new_run_dir(spark, "daily_summary"), "report_date")
 
 
 def build_customer_ltv(spark: SparkSession, root: str) -> DataFrame:

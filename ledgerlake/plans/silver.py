@@ -8,13 +8,19 @@ threshold and runs as a sort-merge join otherwise.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import clean_text, parse_amount, parse_feed_timestamp, trim_any
 from ..operators.dedup import keep_first
+from ..session import new_run_dir
+from ..sources import sinks
 from ..sources.tables import FEED_PAYLOAD_COLUMNS, read_table
 
+log = logging.getLogger(__name__)
+
 # Enumerations compared in upper case.
 UPPER_CASE_COLUMNS = ("status", "transaction_type", "payment_method", "currency")
 
@@ -125,7 +131,12 @@ def load_silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_silver_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return load_silver(spark, root)
+    """Write silver partitioned by transaction date, log the rows of each stage and return the table."""
+    observations: dict[str, Observation] = {}
+    rows = silver_transactions(read_table(spark, root, "txn_raw"), read_table(spark, root, "merchant_dim"), observations)
+    table = sinks.stored(rows, new_run_dir(spark, "silver_transactions"), "transaction_date")
+    log.info("silver rows by stage: %s", stage_counts(observations))
+    return table
 
 
 def build_stage_transactions(spark: SparkSession, root: str) -> DataFrame:
