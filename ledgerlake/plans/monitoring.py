@@ -222,7 +222,7 @@ def slo_alerts(raw: DataFrame, silver: DataFrame, as_of=ALERT_AS_OF, min_rows: i
                          F.col("merchant_id").alias("subject"), F.col("rate").alias("metric_value")))
     valid_methods = parsed.where(valid_flag & F.col("payment_method").isNotNull())
     latest_methods = valid_methods.where("_latest").select("payment_method").distinct()
-    earlier_methods = parsed.where(~F.col("_latest") & F.col("payment_method").isNotNull()).select("payment_method")
+    earlier_methods = parsed.where(~F.col("_latest") & F.col("payment_method").isNotNull()).select("payment_method").distinct()
     new_methods = (latest_methods.join(earlier_methods, "payment_method", "left_anti")
                    .select(F.lit("NEW_METHOD").alias("rule"), F.lit("INFO").alias("severity"),
                            F.col("payment_method").alias("subject"), F.lit(None).cast("double").alias("metric_value")))
@@ -234,6 +234,45 @@ def build_slo_alerts(spark: SparkSession, root: str) -> DataFrame:
     return slo_alerts(raw, load_silver(spark, root))
 
 
+# --- settled amounts against the agreed thresholds -------------------------------------------
+
+def merchant_sla_breaches(silver: DataFrame, settlements: DataFrame, merchants: DataFrame,
+                          as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Merchant-days with completed purchases whose settled amount is below the merchant's threshold.
+
+    Every settled payout of a day's purchases counts on that day, whenever it was paid.
+    """
+    purchases = (silver.where((F.col("status") == "COMPLETED") & (F.col("transaction_type") == "PURCHASE")
+                              & (F.col("transaction_date") <= F.lit(as_of)))
+                 .select("transaction_id", "merchant_id", "transaction_date"))
+    settled = (settlements.where(F.col("settlement_status") == "SETTLED")
+               .groupBy("transaction_id").agg(F.sum("settled_amount").alias("settled")))
+    days = (purchases.join(settled, "transaction_id", "left").groupBy("merchant_id", "transaction_date")
+            .agg(F.count("*").alias("purchase_count"),
+                 F.coalesce(F.sum("settled"), F.lit(0)).cast("decimal(28,2)").alias("settled_amount")))
+    return (days.join(merchants.select("merchant_id", "sla_threshold_inr"), "merchant_id")
+            .where(F.col("settled_amount") < F.col("sla_threshold_inr"))
+            .withColumn("shortfall", (F.col("sla_threshold_inr") - F.col("settled_amount")).cast("decimal(28,2)")))
+
+
+def build_merchant_sla_breaches(spark: SparkSession, root: str) -> DataFrame:
+    """Breaches over all merchants and days."""
+    return merchant_sla_breaches(load_silver(spark, root), read_table(spark, root, "settlements"),
+                                 read_table(spark, root, "merchant_dim"))
+
+
+MERCHANT_SLA_BREACHES_SQL = f"""
+WITH {SILVER_SQL},
+p AS (SELECT s.merchant_id, s.transaction_date, s.transaction_id, m.sla_threshold_inr AS due
+      FROM silver s JOIN merchant_dim m ON m.merchant_id = s.merchant_id
+      WHERE s.status = 'COMPLETED' AND s.transaction_type = 'PURCHASE' AND s.transaction_date <= DATE '2026-06-30'),
+d AS (SELECT p.merchant_id, p.transaction_date, count(DISTINCT p.transaction_id) AS n, any_value(p.due) AS due,
+        coalesce(sum(t.settled_amount), 0) AS paid
+      FROM p LEFT JOIN settlements t ON t.transaction_id = p.transaction_id AND t.settlement_status = 'SETTLED' GROUP BY ALL)
+SELECT merchant_id, transaction_date, n AS purchase_count, paid AS settled_amount, due AS sla_threshold_inr,
+  due - paid AS shortfall FROM d WHERE paid < due"""
+
+
 # --- inserts of new keys ---------------------------------------------------------------------
 
 INSERT_BATCH_FROM = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
