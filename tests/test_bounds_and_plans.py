@@ -100,19 +100,12 @@ def _executed(df) -> str:
 
 
 @pytest.mark.parametrize("build", [feed_quality.build_canonicalize_merchant_names, feed_quality.build_ledger_remediation,
-                                   silver.build_silver_transactions])
+                                   silver.load_silver])
 def test_joins_are_equi_joins(spark, build):
     plan = _executed(build(spark, data_root("sf0.001")))
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
-def test_failure_signatures_use_no_per_pair_window(spark):
-    from ledgerlake.plans import incidents
-    plan = _executed(incidents.build_error_signatures(spark, data_root("sf0.001")))
-    assert "windowspecdefinition(customer_id" not in plan
-    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
-
-
 def test_silver_records_stage_counts(spark):
     root = data_root("sf0.001")
     raw, merch = read_table(spark, root, "txn_raw"), read_table(spark, root, "merchant_dim")

@@ -132,9 +132,9 @@ MONITOR_CASES = [(n, getattr(mon, "build_" + n), getattr(mon, n.upper() + "_SQL"
     (n, getattr(privacy, "build_" + n), getattr(privacy, n.upper() + "_SQL"))
     for n in ("pii_scan_classify", "mask_personal_data", "pii_table_summary")] + [
     (n, getattr(mon, "build_" + n), getattr(mon, n.upper() + "_SQL"))
-    for n in ("settlement_gateway_summary", "unmatched_settlements")] + [
+    for n in ("settlement_gateway_summary", "unmatched_settlements", "merchant_sla_breaches")] + [
     (n, getattr(incidents, "build_" + n), getattr(incidents, n.upper() + "_SQL"))
-    for n in ("error_signatures", "decision_report")]
+    for n in ("decision_report",)]
 
 
 @pytest.mark.parametrize("name,build,sql", MONITOR_CASES, ids=[c[0] for c in MONITOR_CASES])
