@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -171,10 +170,10 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     languages = [language for family in model.families.values() for language in family]
 
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(texts: pd.Series) -> pd.DataFrame:
+    @F.arrow_udf("lang_pred string, score double")
+    def predict(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for _, data, offsets in text_slices(pa.Array.from_pandas(texts, type=pa.large_string())):
+        for _, data, offsets in text_slices(texts):
             features, offsets = _features(data, offsets)
             family, sure = _vote(model.between_families, list(model.families), features, offsets)
             name = np.full(len(family), UNDETERMINED, dtype=object)
@@ -185,7 +184,8 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
             lettered = _has_letter(data, offsets)
             names.append(np.where(lettered, name, UNDETERMINED))
             scores.append(np.where(lettered, sure, 0.0))
-        return pd.DataFrame({"lang_pred": np.concatenate(names), "score": np.concatenate(scores)})
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(names), pa.string()), pa.array(np.concatenate(scores))],
+                                          names=["lang_pred", "score"])
 
     kept = [F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "score", "_found")]
     if not languages:
