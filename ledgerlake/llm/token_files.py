@@ -31,7 +31,7 @@ SEQUENCE_LENGTH = 2048
 END_ID = 1
 SEQUENCES_PER_BATCH = 64
 #: Pieces whose ids a worker remembers before it starts anew.
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 300_000
 
 
 class PieceEncoder:
@@ -60,7 +60,8 @@ class PieceEncoder:
         return lowered and any((step.get("pattern") or {}).get("Regex") == cls._SPLITTER for step in steps)
 
     def _piece(self, piece: str) -> bytes:
-        (mapped, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)
+        # Bytes are written as printable characters, which ASCII pieces are already.
+        mapped = piece if piece.isascii() else self.tokenizer.pre_tokenizer.pre_tokenize_str(piece)[0][0]
         ids = np.array([token.id for token in self.tokenizer.model.tokenize(mapped)], dtype=self.dtype).tobytes()
         if len(self.known) >= REMEMBERED_PIECES:
             self.known.clear()
@@ -185,7 +186,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
     # One row per file, so the running total over all of them is small.
     before = W.orderBy("first_doc_id").rowsBetween(W.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
-    return placed.repartition("path").mapInArrow(
+    return placed.repartition(max(1, files.count()), "path").mapInArrow(
         read, f"doc_id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
