@@ -13,9 +13,9 @@ SIGNATURE_LENGTH = 12
 
 
 def normalize_message(c: Column) -> Column:
-    """Error text without file paths and line numbers, so one fault matches across deployments."""
+    """Error text without file paths, line numbers and counts, so one fault matches across deployments."""
     no_paths = F.regexp_replace(trim_any(c), r"(/[^\s/]+)+/?", "<path>")
-    return F.regexp_replace(no_paths, r"line [0-9]+", "line <n>")
+    return F.regexp_replace(no_paths, r"\b[0-9]+\b", "<n>")
 
 
 def fingerprint(message: Column, context: Column, length: int = SIGNATURE_LENGTH) -> Column:

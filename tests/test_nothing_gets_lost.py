@@ -1,7 +1,6 @@
 """Jobs keep every row and value they should, and apply only what was asked. All rows are made up for the tests."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.errors import AnalysisException
