@@ -4,8 +4,8 @@ A sketch keeps, for each of 256 buckets of the hash space, the number of leading
 bits of the smallest shingle hash in it. Bands of six registers form keys; documents that share a key
 are candidates. Texts with the same shingle set are one class from the start. In a small group of
 candidates all are compared with each other. In a larger one, each is compared with the group's first
-document and with its neighbour in a random order, which differs from band to band: as similar documents
-share many bands, their links connect through these comparisons, and work stays in proportion to the group.
+document and with its neighbour in a random order, which differs from band to band. That links most of a large
+group at little cost. Whatever it leaves apart is then compared in full: in blocks, with all others of the group.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import connected_components
-from ledgerlake.llm.staging import saved
+from ledgerlake.llm.staging import broadcast_if_short, saved
 from ledgerlake.llm.words import SPACED_WORDS, mix, shingle_hashes, text_slices, word_hashes
 
 BUCKETS = 256
@@ -36,6 +36,9 @@ SMALL_GROUP = 8
 GROUP_PART = 32
 #: Pairs compared at a time, which bounds the memory that their shingle sets take.
 PAIRS_AT_ONCE = 128
+#: Documents, and shingles of all of them, on each side of a block of a large group.
+BLOCK_DOCUMENTS = 1000
+BLOCK_SHINGLES = 1_000_000
 
 # For an empty register, the order in which the others are asked for a value.
 _PROBES = np.argsort(np.random.default_rng(7).random((BUCKETS, BUCKETS)), axis=1)
@@ -108,12 +111,10 @@ def _sketches(documents: DataFrame, size: int) -> DataFrame:
         sketch, f"doc_id {id_type}, n_shingles bigint, identity bigint, registers binary, bands array<bigint>")
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Distinct pairs (a < b) of documents to compare."""
-    members = sketches.select("doc_id", F.explode("bands").alias("band"))
-    groups = members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1")
+def _candidates(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Distinct pairs (a < b) of documents to compare: all of small groups, some of large ones."""
     order = F.xxhash64("doc_id", "band")
-    part = (members.join(groups, "band")
+    part = (members.select("doc_id", "band").join(groups, "band")
             .withColumn("part", F.pmod(F.xxhash64("band", "doc_id"), F.ceil(F.col("n") / GROUP_PART))))
     near = W.partitionBy("band", "part").orderBy(order, "doc_id")
     others = [F.col("first"), F.lag("doc_id").over(near)]
@@ -139,6 +140,10 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame
             .where(may_link("registers_a", "registers_b")).select("a", "b"))
 
 
+def _texts_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    return documents.select("doc_id", "text").join(broadcast_if_short(saved(ids.distinct())), "doc_id", "left_semi")
+
+
 def _links(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
 
@@ -152,12 +157,102 @@ def _links(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> D
                     keep.append(common > 0 and 100 * common >= percent * (len(x) + len(y) - common))
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    texts = documents.select("doc_id", "text")
+    texts = _texts_of(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc_id")))
     schema = pairs.schema
     return (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
             .select("a", "b", "text_a", "text_b").mapInArrow(confirm, schema))
 
 
+def _blocks(members: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Blocks in which the documents of large groups meet those that no link connects them with yet.
+
+    Groups with the same first document are mostly the same documents, so they are taken as one. Its
+    largest component needs no comparison within itself: each block has a part of the others (``apart``)
+    and a part of all.
+    """
+    large = groups.where(F.col("n") > SMALL_GROUP).select("band", "first")
+    placed = saved(members.join(broadcast_if_short(large), "band").select("first", "doc_id", "n_shingles").distinct()
+                   .join(components, F.col("doc_id") == F.col("node"), "left")
+                   .select("first", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+    size = F.struct(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), "component")
+
+    def parts(n: Column, shingles: Column) -> Column:
+        return F.ceil(F.greatest(n / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES))
+
+    open_groups = (placed.groupBy("first", "component").agg(size.alias("size")).groupBy("first")
+                   .agg(F.max("size").alias("top"), F.sum("size.n").alias("n"), F.sum("size.shingles").alias("shingles"))
+                   .where(F.col("n") > F.col("top.n"))
+                   .select("first", F.col("top.component").alias("top"), parts(F.col("n"), F.col("shingles")).alias("parts"),
+                           parts(F.col("n") - F.col("top.n"), F.col("shingles") - F.col("top.shingles")).alias("parts_apart")))
+    found = placed.join(open_groups, "first").withColumn("hash", F.xxhash64("doc_id", "first"))
+
+    def side(rows: DataFrame, apart: bool, own: str, other: str) -> DataFrame:
+        return (rows.withColumn(f"of_{own}", F.pmod("hash", own))
+                .withColumn(f"of_{other}", F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+                .select("first", "of_parts", "of_parts_apart", F.lit(apart).alias("apart"), "doc_id", "component"))
+
+    return side(found, False, "parts", "parts_apart").unionByName(
+        side(found.where(F.col("component") != F.col("top")), True, "parts_apart", "parts"))
+
+
+def common_shingles(a: list[np.ndarray], b: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+    """Numbers of values that each set of ``a`` shares with each set of ``b``."""
+    values_a, values_b = np.concatenate(a), np.concatenate(b)
+    shared = np.intersect1d(values_a, values_b)
+
+    def places(sets: list[np.ndarray], values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.searchsorted(shared, values)
+        known = np.flatnonzero(shared[np.minimum(at, len(shared) - 1)] == values)
+        known = known[np.argsort(at[known], kind="stable")]
+        return owner[known], at[known]
+
+    common = np.zeros((len(a), len(b)), dtype=np.float32)
+    if not len(shared):
+        return common
+    sides = [(len(sets), *places(sets, values)) for sets, values in ((a, values_a), (b, values_b))]
+    for first in range(0, len(shared), columns):
+        tables = []
+        for n, owner, at in sides:
+            some = slice(*np.searchsorted(at, (first, first + columns)))
+            table = np.zeros((n, columns), dtype=np.float32)
+            table[owner[some], at[some] - first] = 1
+            tables.append(table)
+        common += tables[0] @ tables[1].T
+    return common
+
+
+def _links_in_blocks(blocks: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between documents of different components that meet in a block."""
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, own in enumerate(_shingle_sets(batch.column("text"), size)):
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, 1), pa.array([own.tobytes()], pa.binary())],
+                                                 names=["doc_id", "shingles"])
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+
+    def compare(block: pa.Table) -> pa.Table:
+        apart = block.column("apart").to_numpy()
+        sides = [block.filter(pa.array(chosen)) for chosen in (apart, ~apart)]
+        ids = [side.column("doc_id").to_numpy() for side in sides]
+        component = [side.column("component").to_numpy() for side in sides]
+        sets = [[np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in side.column("shingles")] for side in sides]
+        if not (sets[0] and sets[1]):
+            return block.select(["doc_id", "component"]).rename_columns(["a", "b"]).slice(0, 0)
+        common = common_shingles(*sets)
+        n = [np.array([len(s) for s in own], dtype=np.float64) for own in sets]
+        linked = (common > 0) & (100 * common.astype(np.float64) >= percent * (n[0][:, None] + n[1][None, :] - common))
+        x, y = np.nonzero(linked & (component[0][:, None] != component[1][None, :]))
+        return pa.table({"a": ids[0][x], "b": ids[1][y]})
+
+    sets = (_texts_of(documents, blocks.select("doc_id"))
+            .mapInArrow(shingle, f"doc_id {id_type}, shingles binary"))
+    return (blocks.join(sets, "doc_id").groupBy("first", "of_parts", "of_parts_apart")
+            .applyInArrow(compare, f"a {id_type}, b {id_type}"))
+
+
 def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents (doc_id, text) whose sets of word shingles have at least ``percent`` in common.
 
@@ -176,8 +271,13 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     representatives = sketches.join(represented.where("doc_id = representative").select("doc_id").distinct(),
                                     "doc_id", "left_semi")
 
-    pairs = _plausible(_candidates(representatives), sketches, percent)
+    members = representatives.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    groups = saved(members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1"))
+    pairs = saved(_plausible(_candidates(members, groups), sketches, percent))
     components = connected_components(_links(pairs, documents, shingle_words, percent))
+    missed = saved(_links_in_blocks(saved(_blocks(members, groups, components)), documents, shingle_words, percent))
+    if not missed.isEmpty():
+        components = connected_components(components.toDF("a", "b").unionByName(missed))
     component = F.coalesce("component", "representative")
     return (represented.join(components, F.col("representative") == F.col("node"), "left")
             .select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")))

@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlake.session import shared_dir
 
+#: Rows of ids or keys that may be broadcast, some 30 MB.
+MOST_BROADCAST = 1_000_000
+
 
 def saved(df: DataFrame) -> DataFrame:
     """The same rows, computed once and kept in the folder that ``spark.checkpoint.dir`` names."""
     shared_dir(df.sparkSession)  # gives a local session without that setting a folder of its own
     return df.checkpoint()
+
+
+def broadcast_if_short(keys: DataFrame) -> DataFrame:
+    """Saved rows of a few numbers each, to be broadcast in a join if they are few; else the join shuffles."""
+    return F.broadcast(keys) if keys.count() <= MOST_BROADCAST else keys

@@ -12,7 +12,8 @@ from made_up import words
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.contamination import contamination_report, find_contamination
 from ledgerlake.llm.fingerprints import compare_with_next, fingerprint_report
-from ledgerlake.llm.near_duplicates import estimated_similarity, find_near_duplicates, near_duplicate_report, registers_of
+from ledgerlake.llm.near_duplicates import (common_shingles, estimated_similarity, find_near_duplicates, near_duplicate_report,
+                                            registers_of)
 
 
 def lowered(text):
@@ -74,6 +75,29 @@ def test_large_group_of_near_copies_stays_whole(spark):
     check_groups(found, texts, 4)
 
 
+def test_single_links_within_a_large_group_are_found(spark, monkeypatch):
+    """Most of the group is less similar than asked; a few pairs are similar, and blocks are small."""
+    monkeypatch.setattr("ledgerlake.llm.near_duplicates.BLOCK_DOCUMENTS", 50)
+    base, chosen, texts = words(5, 400).split(), random.Random(4), {}
+    for i in range(0, 400, 2):
+        copy = list(base)
+        for at in chosen.sample(range(0, 400, 8), 14):
+            copy[at] = f"edit{i}"
+        texts[i] = " ".join(copy)
+        for at in chosen.sample(range(4, 400, 8), 9 + i % 4):
+            copy[at] = f"more{i}"
+        texts[i + 1] = " ".join(copy)
+    found = find_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4).collect()
+    assert 50 < len({r.component_id for r in found}) < 390
+    check_groups(found, texts, 4)
+
+
+def test_common_shingles_match_set_intersections():
+    chosen = np.random.default_rng(2)
+    a, b = ([np.unique(chosen.integers(0, 300, n, dtype=np.uint64)) for n in sizes] for sizes in ((0, 5, 90, 200), (1, 0, 150)))
+    assert common_shingles(a, b, columns=7).tolist() == [[len(np.intersect1d(x, y)) for y in b] for x in a]
+
+
 def test_sketches_estimate_similarity():
     values = np.random.default_rng(1).integers(0, 2**63, 3000, dtype=np.uint64) * np.uint64(2)
     a, b = (registers_of(np.sort(values[part]))[None, :] for part in (slice(0, 2000), slice(500, 2500)))
