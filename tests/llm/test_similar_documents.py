@@ -81,10 +81,10 @@ def test_single_links_within_a_large_group_are_found(spark, monkeypatch):
     base, chosen, texts = words(5, 400).split(), random.Random(4), {}
     for i in range(0, 400, 2):
         copy = list(base)
-        for at in chosen.sample(range(0, 400, 8), 14):
+        for at in chosen.sample(range(0, 400, 8), 8):
             copy[at] = f"edit{i}"
         texts[i] = " ".join(copy)
-        for at in chosen.sample(range(4, 400, 8), 9 + i % 4):
+        for at in chosen.sample(range(4, 400, 8), 10 + i // 2 % 3):
             copy[at] = f"more{i}"
         texts[i + 1] = " ".join(copy)
     found = find_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4).collect()
