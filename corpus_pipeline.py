@@ -51,6 +51,9 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return encode_documents(spark, docs)
 
 
+#: Rows that a task passes to Python at a time, which bounds the memory for texts on both sides.
+TEXTS_AT_ONCE = 1000
+
 STAGES = [
     ("language", keep_identified_languages),
     ("near_duplicates", keep_one_of_near_duplicates),
@@ -62,6 +65,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table and return the result of the last."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     folder = new_run_dir(spark, "corpus_pipeline")
     for name, stage in STAGES:
