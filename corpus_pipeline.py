@@ -16,6 +16,7 @@ from ledgerlake.llm.contamination import find_contamination
 from ledgerlake.llm.language_id import UNDETERMINED, identify_language, train_language_model
 from ledgerlake.llm.mixture import mix_sources, word_count
 from ledgerlake.llm.near_duplicates import find_near_duplicates
+from ledgerlake.llm.staging import broadcast_if_short, saved
 from ledgerlake.llm.token_files import encode_documents
 from ledgerlake.session import new_run_dir
 
@@ -28,15 +29,15 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = find_near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = saved(find_near_duplicates(docs).where(~F.col("kept")).select("doc_id"))
+    return docs.join(broadcast_if_short(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten or more consecutive words of a benchmark item."""
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    dropped = find_contamination(docs, benchmark).where(F.col("n_hit") > 0).select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    dropped = saved(find_contamination(docs, benchmark).where(F.col("n_hit") > 0).select("doc_id"))
+    return docs.join(broadcast_if_short(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

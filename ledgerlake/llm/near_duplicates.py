@@ -195,7 +195,7 @@ def _blocks(members: DataFrame, groups: DataFrame, components: DataFrame) -> Dat
         side(found.where(F.col("component") != F.col("top")), True, "parts_apart", "parts"))
 
 
-def common_shingles(a: list[np.ndarray], b: list[np.ndarray], columns: int = 4096) -> np.ndarray:
+def common_shingles(a: list[np.ndarray], b: list[np.ndarray], columns: int = 1024) -> np.ndarray:
     """Numbers of values that each set of ``a`` shares with each set of ``b``."""
     values_a, values_b = np.concatenate(a), np.concatenate(b)
     shared = np.intersect1d(values_a, values_b)
