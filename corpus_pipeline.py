@@ -16,25 +16,28 @@ from ledgerlake.llm.contamination import find_contamination
 from ledgerlake.llm.language_id import UNDETERMINED, identify_language, train_language_model
 from ledgerlake.llm.mixture import mix_sources, word_count
 from ledgerlake.llm.near_duplicates import find_near_duplicates
-from ledgerlake.llm.staging import broadcast_if_short, saved
+from ledgerlake.llm.staging import broadcast_if_short, hold_few_texts, saved
 from ledgerlake.llm.token_files import encode_documents
 from ledgerlake.session import new_run_dir
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter, and name the language of those that lack one."""
+    hold_few_texts(spark)
     identified = identify_language(docs, train_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
     return identified.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    hold_few_texts(spark)
     dropped = saved(find_near_duplicates(docs).where(~F.col("kept")).select("doc_id"))
     return docs.join(broadcast_if_short(dropped), "doc_id", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten or more consecutive words of a benchmark item."""
+    hold_few_texts(spark)
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
     dropped = saved(find_contamination(docs, benchmark).where(F.col("n_hit") > 0).select("doc_id"))
     return docs.join(broadcast_if_short(dropped), "doc_id", "left_anti").select(*docs.columns)
@@ -42,6 +45,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents so that each source has its target share of the words."""
+    hold_few_texts(spark)
     mixed = mix_sources(docs.withColumn("size", word_count(F.col("text"))))
     return (mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
             .select(*docs.columns))
@@ -49,12 +53,10 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write token files, and return where each document lies in them."""
+    hold_few_texts(spark)
     return encode_documents(spark, docs)
 
 
-#: Rows that a task passes to Python at a time, which bounds the memory for texts on both sides.
-TEXTS_AT_ONCE = 1000
-
 STAGES = [
     ("language", keep_identified_languages),
     ("near_duplicates", keep_one_of_near_duplicates),
@@ -66,7 +68,6 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table and return the result of the last."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     folder = new_run_dir(spark, "corpus_pipeline")
     for name, stage in STAGES:

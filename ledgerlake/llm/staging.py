@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.session import shared_dir
 
 #: Rows of ids or keys that may be broadcast, some 30 MB.
 MOST_BROADCAST = 1_000_000
+#: Rows, and bytes of them, that a task reads or passes to Python at a time.
+TEXTS_AT_ONCE = 1000
+TEXT_BYTES_AT_ONCE = 4 << 20
+
+
+def hold_few_texts(spark: SparkSession) -> None:
+    """Make this session's tasks hold few texts at a time; Spark's defaults suit rows of a few numbers."""
+    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(TEXTS_AT_ONCE))
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES_AT_ONCE))
 
 
 def saved(df: DataFrame) -> DataFrame:
