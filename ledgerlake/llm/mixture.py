@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
 from ledgerlake.llm.ordering import numbered
-from ledgerlake.llm.staging import saved
+from ledgerlake.llm.staging import broadcast_if_short, saved
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MOST_COPIES = 3
@@ -108,13 +108,14 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> D
     limits = (to_take.where("number > 0").join(last, ["_source", "_class"], "left")
               .select("_source", "_class", F.coalesce("last_random", F.lit(1.0)).alias("last_random")))
     # One row per source and class, so that a large source's documents don't meet under one key.
-    decisions = (classes.select("_source", "_class").join(shares, "_source").join(limits, ["_source", "_class"], "left")
-                 .select("_source", "_class", F.col("source_words").alias("source_size"), "target", "copies", "last_random"))
+    decisions = saved(
+        classes.select("_source", "_class").join(shares, "_source").join(limits, ["_source", "_class"], "left")
+        .select("_source", "_class", F.col("source_words").alias("source_size"), "target", "copies", "last_random"))
 
     own = [F.col(f"`{c}`") for c in documents.columns if c not in ("source_size", "target", "copies")]
     sampled = F.coalesce((F.col("size") > 0) & (F.col("_random") <= F.col("last_random")), F.lit(False))
     return (sized.select(*own, "_source", "_class", "_random")
-            .join(decisions, ["_source", "_class"])
+            .join(broadcast_if_short(decisions), ["_source", "_class"])
             .select(*own, "source_size", "target", (F.col("copies") + sampled.cast("long")).alias("copies")))
 
 
