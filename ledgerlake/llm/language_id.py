@@ -102,11 +102,15 @@ def fit_machine(features: np.ndarray, right: np.ndarray, steps: int = 150, penal
 
     ``right`` tells the class of each row. Both classes weigh the same however many rows they have.
     """
-    center, scale = features.mean(axis=0), features.std(axis=0) + 1e-4
-    x = np.hstack([(features - center) / scale, np.ones((len(features), 1), features.dtype)])
+    center = features.mean(axis=0)
+    x = np.ones((len(features), features.shape[1] + 1), features.dtype)  # the only copy, as this runs on the driver
+    scaled = x[:, :-1]
+    np.subtract(features, center, out=scaled)
+    scale = np.sqrt(np.einsum("ij,ij->j", scaled, scaled) / len(features)) + 1e-4
+    scaled /= scale
     sign = np.where(right, 1.0, -1.0).astype(x.dtype)
     share = np.where(right, 0.5 / max(1, right.sum()), 0.5 / max(1, (~right).sum())).astype(x.dtype)
-    rate = 1 / (2 * (share[:, None] * x**2).sum() + penalty)
+    rate = 1 / (2 * share @ np.einsum("ij,ij->i", x, x) + penalty)
     weights = ahead = np.zeros(x.shape[1], x.dtype)
     for step in range(steps):  # gradient descent with momentum
         short = np.maximum(0, 1 - sign * (x @ ahead))
@@ -136,7 +140,10 @@ def train_language_model(documents: DataFrame, per_language: int = SAMPLE_PER_LA
               .where(F.col("n") <= per_language).select("doc_id").distinct())
     rows = _frequencies(labelled.join(F.broadcast(chosen), "doc_id", "left_semi")).toArrow()
     languages = np.array(rows.column("lang").to_pylist(), dtype=object)
-    features = np.frombuffer(b"".join(rows.column("shares").to_pylist()), np.float32).reshape(-1, 1 << FEATURE_BITS)
+    features = np.empty((len(rows), 1 << FEATURE_BITS), np.float32)
+    for own, shares in zip(features, rows.column("shares")):
+        own[:] = np.frombuffer(shares.as_buffer(), np.float32)
+    del rows
     families = {}
     for language in sorted(set(languages)):
         families.setdefault(_FAMILY.get(language, language), []).append(language)
