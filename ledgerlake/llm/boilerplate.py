@@ -14,15 +14,17 @@ from pyspark.sql import functions as F
 
 #: Distinct sites from which on a line is boilerplate.
 MIN_SITES = 10
-#: Shorter lines, in characters without outer white space, are ordinary text wherever they repeat.
-MIN_LENGTH = 25
 #: Relative standard deviation of a sketch; estimates within four of these of the threshold are checked.
 SKETCH_ERROR = 0.1
 
 
+def _bare(line):
+    """A line without outer white space."""
+    return F.trim(line, F.lit(" \t\r\x0b\x0c"))
+
+
 def _line_key(line):
-    """Hash of a line without outer white space."""
-    return F.xxhash64(F.trim(line, F.lit(" \t\r\x0b\x0c")))
+    return F.xxhash64(_bare(line))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -41,11 +43,11 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Data
     """Drop widespread lines from documents (doc_id, text, source as the site).
 
     Returns doc_id, text, n_lines and n_removed for every row. Lines are compared without outer white
-    space. Null texts stay null and have no lines; a text of boilerplate alone becomes empty. Copies of a whole
+    space; blank lines stay, as they only set paragraphs apart. Null texts stay null and have no lines; a text of boilerplate alone becomes empty. Copies of a whole
     document on many sites spread its lines too, so remove duplicate documents first to keep one.
     """
     lines = F.split("text", "\n")
-    keys = F.transform(F.filter(lines, lambda line: F.length(F.trim(line, F.lit(" \t\r\x0b\x0c"))) >= MIN_LENGTH), _line_key)
+    keys = F.transform(F.filter(lines, lambda line: _bare(line) != ""), _line_key)
     placed = documents.select("doc_id", F.col("source").alias("site"), F.explode(keys).alias("line"))
     widespread = widespread_lines(placed.select("line", "site"), min_sites)
     own = (placed.select("doc_id", "line").join(widespread, "line", "left_semi")

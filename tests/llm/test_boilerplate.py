@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from ledgerlake.llm.boilerplate import MIN_LENGTH, boilerplate_report, remove_boilerplate
+from ledgerlake.llm.boilerplate import boilerplate_report, remove_boilerplate
 
 
 def plain_removal(rows, min_sites):
@@ -13,7 +13,7 @@ def plain_removal(rows, min_sites):
     for _, text, site in rows:
         for line in (text or "").split("\n"):
             sites[bare(line)].add(site)
-    drop = {line for line, own in sites.items() if len(line) >= MIN_LENGTH and len(own - {None}) >= min_sites}
+    drop = {line for line, own in sites.items() if line and len(own - {None}) >= min_sites}
     result = []
     for doc_id, text, _ in rows:
         lines = [] if text is None else text.split("\n")
@@ -37,6 +37,13 @@ def test_spread_around_the_threshold(spark, min_sites):
     assert sorted(map(tuple, remove_boilerplate(frame, min_sites).collect()), key=str) == plain_removal(rows, min_sites)
 
 
+def test_short_notices_go_and_blank_lines_stay(spark):
+    """Made-up pages of twelve sites with a short notice, a menu entry and an empty line."""
+    rows = [(site, f"Home\nText of page {site}\n\nAll rights reserved.", f"site{site}") for site in range(12)]
+    found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(map(tuple, found)) == [(site, f"Text of page {site}\n", 4, 2) for site in range(12)]
+
+
 def test_odd_tables(odd_documents, no_documents):
     assert remove_boilerplate(odd_documents).count() == odd_documents.count()
     assert remove_boilerplate(no_documents).collect() == []
