@@ -22,10 +22,15 @@ from ledgerlake.session import new_run_dir
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, and name the language of those that lack one."""
+    """Drop documents without any letter, and name the language of those that lack one.
+
+    If no document is labelled, there is nothing to learn languages from, and they stay null.
+    """
     hold_few_texts(spark)
-    identified = identify_language(docs, train_language_model(docs)).where(F.col("lang_pred") != UNDETERMINED)
-    return identified.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    identified = identify_language(docs, train_language_model(docs))
+    known = F.col("lang_pred") != UNDETERMINED
+    return (identified.where(known | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(*docs.columns))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -163,3 +163,9 @@ def test_pipeline_keeps_what_each_stage_should(spark, data_root, odd_documents,
         assert documents.count() > 0
     result = corpus_pipeline.run(spark, data_root)
     assert result.count() == documents.count()
+
+
+def test_pipeline_keeps_unlabelled_texts_with_letters(spark, odd_documents):
+    kept = corpus_pipeline.keep_identified_languages(spark, odd_documents, "").collect()
+    lettered = [r.doc_id for r in odd_documents.collect() if any(map(str.isalpha, r.text or ""))]
+    assert sorted(r.doc_id for r in kept) == sorted(lettered) and {r.lang for r in kept} == {None}
