@@ -20,6 +20,9 @@ from ledgerlake.llm.staging import broadcast_if_short, hold_few_texts, saved
 from ledgerlake.llm.token_files import encode_documents
 from ledgerlake.session import new_run_dir
 
+#: Column with the number of a document's row, within a stage.
+ROW = "_document_row"
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any letter, and name the language of those that lack one.
@@ -33,19 +36,44 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
             .withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(*docs.columns))
 
 
+def _numbered_rows(docs: DataFrame) -> DataFrame:
+    """Documents with a number for each row, as ids may be null, repeat or stand for several texts.
+
+    They are saved, so that every later reading finds the same numbers.
+    """
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def _texts_by_row(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_short(saved(dropped)), ROW, "left_anti").drop(ROW)
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates, and one row of each repeated row."""
     hold_few_texts(spark)
-    dropped = saved(find_near_duplicates(docs).where(~F.col("kept")).select("doc_id"))
-    return docs.join(broadcast_if_short(dropped), "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered_rows(docs)
+    found = find_near_duplicates(_texts_by_row(rows)).withColumnRenamed("doc_id", ROW)
+    # Texts without words are near duplicates of nothing; they repeat if id and text are the same.
+    wordless = F.col("n_shingles") == 0
+    members = saved(found.join(rows.select(ROW, "doc_id", F.xxhash64("text").alias("text_hash")), ROW).select(
+        ROW, "doc_id", F.when(~wordless, F.col("component_id")).alias("component"),
+        F.when(wordless, F.struct("doc_id", "text_hash")).alias("alone")))
+    kept = (members.groupBy("component", "alone")
+            .agg(F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first")).select(f"first.{ROW}"))
+    return _without(rows, members.select(ROW).join(kept, ROW, "left_anti"))
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten or more consecutive words of a benchmark item."""
     hold_few_texts(spark)
+    rows = _numbered_rows(docs)
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    dropped = saved(find_contamination(docs, benchmark).where(F.col("n_hit") > 0).select("doc_id"))
-    return docs.join(broadcast_if_short(dropped), "doc_id", "left_anti").select(*docs.columns)
+    found = find_contamination(_texts_by_row(rows), benchmark)
+    return _without(rows, found.where(F.col("n_hit") > 0).select(F.col("doc_id").alias(ROW)))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from made_up import words
 from ledgerlake.llm.language_id import identify_language, language_report, train_language_model
 from ledgerlake.llm.mixture import mix_sources, mixture_report, word_count
 from ledgerlake.llm.shards import assign_shards, best_fit_decreasing, shard_report
@@ -169,3 +170,16 @@ def test_pipeline_keeps_unlabelled_texts_with_letters(spark, odd_documents):
     kept = corpus_pipeline.keep_identified_languages(spark, odd_documents, "").collect()
     lettered = [r.doc_id for r in odd_documents.collect() if any(map(str.isalpha, r.text or ""))]
     assert sorted(r.doc_id for r in kept) == sorted(lettered) and {r.lang for r in kept} == {None}
+
+
+def test_pipeline_drops_rows_rather_than_ids(spark, tmp_path):
+    """Made-up texts: rows that are there twice, two texts with one id, and rows without an id."""
+    passage, schema = words(50, 30), "doc_id long, text string"
+    spark.createDataFrame([("item", passage)], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    clean = [(1, words(51, 60)), (2, words(52, 60)), (3, ""), (3, " "), (None, words(53, 60)), (2, words(54, 60))]
+    copies = [(7, words(51, 60)), (None, words(52, 60))]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame((clean + copies) * 2, schema), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(clean, key=str)
+    leaked = [(1, f"see {passage}"), (None, f"{passage} again")]
+    kept = corpus_pipeline.drop_benchmark_passages(spark, spark.createDataFrame(leaked + clean, schema), str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(clean, key=str)
