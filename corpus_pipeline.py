@@ -72,7 +72,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     hold_few_texts(spark)
     rows = _numbered_rows(docs)
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    found = find_contamination(_texts_by_row(rows), benchmark)
+    found = find_contamination(_texts_by_row(rows), benchmark, near=False)
     return _without(rows, found.where(F.col("n_hit") > 0).select(F.col("doc_id").alias(ROW)))
 
 

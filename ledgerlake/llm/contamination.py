@@ -4,6 +4,9 @@ Each document's words are indexed as postings (document, position, term). Only p
 part of a match are stored: runs of benchmark words at least as long as a match. Matching starts from
 the rarest term of every benchmark window: its postings, less its offset in the item, give the places
 where the item may lie, and the item's whole word list is then intersected with the postings there.
+
+Passages with words changed, added or left out have no such runs. They are searched for in all words of a
+document while it is indexed.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.near_passages import Passages
 from ledgerlake.llm.staging import saved
 from ledgerlake.llm.words import ALPHANUMERIC_WORDS, text_slices, word_hashes
 
@@ -27,6 +31,7 @@ WINDOW = 10
 WORDS_PER_PASS = 1_000_000
 
 _FILTER_BITS = 22
+_NEAR_COLUMNS = [("near_item", "string"), ("near_share", "double")]
 
 
 def _item_words(items: DataFrame, window: int) -> DataFrame:
@@ -50,8 +55,17 @@ def _item_words(items: DataFrame, window: int) -> DataFrame:
             .select("item_key", "item", "length", "run", F.posexplode("words").alias("place", "term")))
 
 
-def _index(documents: DataFrame, terms: dict[int, np.ndarray]) -> DataFrame:
-    """Per document row: its number of words, and positions and terms of those that may match.
+def _passages(item_words: DataFrame, window: int) -> tuple[list[str], Passages] | None:
+    """Ids and words of the items to search for with changes; shorter ones than a match must occur as a whole."""
+    rows = (item_words.where(F.col("length") >= window).groupBy("item_key")
+            .agg(F.first("item").alias("item"), F.array_sort(F.collect_list(F.struct("place", "term")))["term"].alias("words"))
+            .select("item", "words").toArrow())
+    items = [np.array(words.values, dtype=np.int64).view(np.uint64) for words in rows.column("words")]
+    return (rows.column("item").to_pylist(), Passages.of(items)) if items else None
+
+
+def _index(documents: DataFrame, terms: dict[int, np.ndarray], passages: tuple[list[str], Passages] | None) -> DataFrame:
+    """Per document row: its number of words, positions and terms of those that may match, and near matches.
 
     ``terms`` maps a match length to the words of the benchmark items that need such a match.
     """
@@ -69,6 +83,10 @@ def _index(documents: DataFrame, terms: dict[int, np.ndarray]) -> DataFrame:
         for run, vocabulary in terms.items():
             quick[run] = np.zeros(1 << _FILTER_BITS, dtype=bool)
             quick[run][vocabulary & mask] = True
+        if passages:
+            names, near = passages
+            quick_near = np.zeros(1 << _FILTER_BITS, dtype=bool)
+            quick_near[near.vocabulary & mask] = True
         for batch in batches:
             for first, data, offsets in text_slices(batch.column("text")):
                 words, bounds = word_hashes(data, offsets, ALPHANUMERIC_WORDS)
@@ -85,16 +103,22 @@ def _index(documents: DataFrame, terms: dict[int, np.ndarray]) -> DataFrame:
                 at = np.flatnonzero(keep)
                 kept = pa.array(np.searchsorted(at, bounds), pa.int32())
                 rows = np.searchsorted(bounds, at, side="right") - 1
+                near_matches = [[] for _ in range(len(offsets) - 1)]
+                if passages:
+                    for (row, item), share in near.find(words, bounds, known(words, near.vocabulary, quick_near)).items():
+                        near_matches[row].append({"item": names[item], "share": share})
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row").slice(first, len(offsets) - 1),
                      batch.column("doc_id").slice(first, len(offsets) - 1), pa.array(np.diff(bounds), pa.int64()),
                      pa.ListArray.from_arrays(kept, pa.array((at - bounds[rows]).astype(np.int32))),
-                     pa.ListArray.from_arrays(kept, pa.array(words[at].view(np.int64)))],
-                    names=["row", "doc_id", "n_words", "positions", "terms"])
+                     pa.ListArray.from_arrays(kept, pa.array(words[at].view(np.int64))), pa.array(near_matches, near_type)],
+                    names=["row", "doc_id", "n_words", "positions", "terms", "near"])
 
+    near_type = pa.list_(pa.struct([("item", pa.string()), ("share", pa.float64())]))
     id_type = documents.schema["doc_id"].dataType.simpleString()
     return saved(documents.mapInArrow(
-        scan, f"row bigint, doc_id {id_type}, n_words bigint, positions array<int>, terms array<bigint>"))
+        scan, f"row bigint, doc_id {id_type}, n_words bigint, positions array<int>, terms array<bigint>, "
+              "near array<struct<item:string,share:double>>"))
 
 
 def _matches(index: DataFrame, item_words: DataFrame, window: int) -> DataFrame:
@@ -127,12 +151,14 @@ def _matches(index: DataFrame, item_words: DataFrame, window: int) -> DataFrame:
             .where(F.col("island_length") >= F.col("run")).select("row", "position", "item", "share"))
 
 
-def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, near: bool = True) -> DataFrame:
     """Per document (doc_id, text): which benchmark items (item_id, text) it repeats, and how much of it that is.
 
     A document word is hit if it lies in an occurrence of ``window`` consecutive words of an item, or
     of a whole item with fewer. Returns doc_id, n_words, n_hit, items (sorted, as strings) and
-    best_share, the largest share of an item's words found in place around a match. Every input row
+    best_share, the largest share of an item's words found in place around a match. With ``near``, near_items
+    are the items of at least ``window`` words of which a stretch is there with up to a fifth of its words
+    changed, and near_share is the largest share of an item's words in such stretches. Every input row
     gives one output row, repeated ids included. Null and empty texts have no words, and items
     without words match nothing.
     """
@@ -146,22 +172,29 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         part = item_words.where(F.pmod("item_key", F.lit(passes)) == i)
         terms = {run: np.unique(np.array(values, dtype=np.int64).view(np.uint64)) for run, values in
                  part.groupBy("run").agg(F.collect_set("term")).collect()}
-        index = _index(documents, terms)
-        found = _matches(index, part, window)
+        index = _index(documents, terms, _passages(part, window) if near else None)
+        found = _matches(index, part, window).select("*", *[F.lit(None).cast(t).alias(c) for c, t in _NEAR_COLUMNS])
+        if near:
+            found = found.unionByName(index.select("row", F.explode("near").alias("near")).select(
+                "row", F.col("near.item").alias("near_item"), F.col("near.share").alias("near_share")), allowMissingColumns=True)
         matches = found if matches is None else matches.unionByName(found)
     by_row = matches.groupBy("row").agg(
         F.size(F.collect_set("position")).cast("long").alias("n_hit"),
-        F.array_sort(F.collect_set("item")).alias("items"), F.max("share").alias("best_share"))
+        F.array_sort(F.collect_set("item")).alias("items"), F.max("share").alias("best_share"),
+        F.array_sort(F.collect_set("near_item")).alias("near_items"), F.max("near_share").alias("near_share"))
+    near_columns = [F.coalesce("near_items", F.array().cast("array<string>")).alias("near_items"),
+                    F.coalesce("near_share", F.lit(0.0)).alias("near_share")]
     return index.join(by_row, "row", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
-        F.coalesce("best_share", F.lit(0.0)).alias("best_share"))
+        F.coalesce("best_share", F.lit(0.0)).alias("best_share"), *(near_columns if near else []))
 
 
 def contamination_report(spark: SparkSession, data_root: str) -> DataFrame:
-    """Benchmark contamination of every document: words hit, items found and a digest of their ids."""
+    """Benchmark contamination of every document: words hit, items found, a digest of their ids, and near matches."""
     found = find_contamination(spark.read.parquet(os.path.join(data_root, "documents.parquet")),
                                spark.read.parquet(os.path.join(data_root, "benchmark.parquet")))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
-                        (F.col("n_hit") > 0).alias("contaminated"), "best_share")
+                        (F.col("n_hit") > 0).alias("contaminated"), "best_share",
+                        F.size("near_items").cast("long").alias("n_near_items"), "near_share")

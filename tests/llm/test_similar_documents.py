@@ -151,6 +151,19 @@ def test_contamination_with_short_odd_and_many_items(spark, odd_documents, no_do
     assert find_contamination(odd_documents, benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_passages_with_changed_words_are_near_matches(spark):
+    """Made-up passages in which every sixth word is changed, followed by another one, or left out."""
+    item = words(70, 90).split()
+    edits = [lambda w: ["changed"], lambda w: [w, "added"], lambda w: []]
+    texts = [" ".join(x for i, w in enumerate(item) for x in (edit(w) if i % 6 == 5 else [w])) for edit in edits]
+    rows = [(i, f"{words(71, 50)} {t} {words(72, 50)}") for i, t in enumerate(texts)] + [(3, words(73, 200)), (4, " ".join(item)), (5, None)]
+    found = find_contamination(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(
+        [("long", " ".join(item)), ("other", words(74, 40))], "item_id string, text string")).orderBy("doc_id").collect()
+    assert [r.n_hit for r in found] == [0, 0, 0, 0, 90, 0]
+    assert [r.near_items for r in found] == [["long"]] * 3 + [[], ["long"], []]
+    assert all(r.near_share > 0.8 for r in found[:3]) and found[4].near_share == 1 and found[3].near_share == 0
+
+
 def test_fingerprints_compare_edited_and_next_texts(spark, data_root, documents):
     found = fingerprint_report(spark, data_root).toPandas().set_index("doc_id").sort_index()
     assert list(found.index) == list(documents.index)
