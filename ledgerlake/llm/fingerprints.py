@@ -2,9 +2,9 @@
 
 A text's words are hashed, and every run of four words is a k-mer. It is chosen if the smallest hash of the
 three word pairs in it is the first or the last pair. Whether a run is chosen depends on its own words
-alone, so texts that share a passage choose the same runs in it, wherever it stands. A fingerprint
-holds the smallest hashes of the chosen runs, which makes it a sample of fixed size that estimates
-how much two texts share.
+alone, so texts that share a passage choose the same runs in it, wherever it stands. The chosen runs with
+their positions are a text's anchors: they tell how much two texts share, and where. A fingerprint
+holds the smallest hashes of the anchors, as a short text of limited size.
 """
 
 from __future__ import annotations
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.ordering import numbered
 
-#: Hashes in a fingerprint; likeness then errs by about 1 / (2 * sqrt(ANCHORS)) at most.
-ANCHORS = 64
+#: Hashes in a fingerprint.
+FINGERPRINT_HASHES = 64
 #: Characters after which a long run without white space is cut, so that scripts without spaces work too.
 LONGEST_WORD = 12
 
@@ -27,41 +27,51 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def fingerprint(text: Column) -> Column:
-    """Fingerprint of a text as an ascending array of 32-bit hashes; null and white space give an empty one.
+def anchors(text: Column) -> Column:
+    """All chosen runs of a text, as an array of (position, hash); null and white space give an empty one.
 
-    A text with fewer than four words has one hash, of all its words.
+    The position is the number of words before the run. A text with fewer than four words has one anchor, of
+    all its words.
     """
     words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]{1,%d}" % LONGEST_WORD), F.lit(0))
 
+    def anchor(position: Column, value: Column) -> Column:
+        return F.struct(position.alias("position"), value.alias("hash"))
+
     def chosen(pairs: Column) -> Column:
         def run(first: Column, i: Column) -> Column:
             inner, last = F.get(pairs, i + 1), F.get(pairs, i + 2)
-            return F.when((inner >= first) | (inner >= last), F.xxhash64(first, last))
+            return F.when((inner >= first) | (inner >= last), anchor(i, F.xxhash64(first, last)))
 
         return F.transform(F.slice(pairs, 1, F.greatest(F.size(pairs) - 2, F.lit(0))), run)
 
-    def anchors(hashes: Column) -> Column:
+    def of_words(hashes: Column) -> Column:
         pairs = F.zip_with(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))),
                            F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
-        short = F.when(F.size(hashes) > 0, F.array(F.xxhash64(hashes))).otherwise(F.array().cast("array<bigint>"))
+        short = F.when(F.size(hashes) > 0, F.array(anchor(F.lit(0), F.xxhash64(hashes)))).otherwise(nothing)
         return F.when(F.size(hashes) < 4, short).otherwise(_let(pairs, chosen))
 
+    nothing = F.array().cast("array<struct<position:int,hash:bigint>>")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    values = F.transform(F.array_compact(_let(hashes, anchors)), lambda h: F.shiftrightunsigned(h, 32))
-    return F.coalesce(F.slice(F.sort_array(F.array_distinct(values)), 1, ANCHORS), F.array().cast("array<bigint>"))
+    return F.coalesce(F.array_compact(_let(hashes, of_words)), nothing)
+
+
+def distinct_hashes(found: Column) -> Column:
+    """The set of hashes of a text's anchors."""
+    return F.array_distinct(found["hash"])
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated share of chosen runs that two fingerprints' texts have in common, 0 to 1; two empty ones are alike."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, ANCHORS)
-    return F.when(F.size(union) == 0, 1.0).otherwise(
-        F.size(F.array_intersect(F.array_intersect(union, a), b)) / F.size(union))
+    """Share of distinct hashes that two texts have in common, 0 to 1; two empty sets are alike."""
+    return _let(F.size(F.array_intersect(a, b)), lambda common: F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(
+        common / (F.size(a) + F.size(b) - common)))
 
 
-def as_text(anchors: Column) -> Column:
-    """A fingerprint as hexadecimal text, eight digits for each hash."""
-    return F.array_join(F.transform(anchors, lambda h: F.lpad(F.hex(h), 8, "0")), "")
+def fingerprint(hashes: Column) -> Column:
+    """The smallest hashes of a set, cut to 32 bits, as hexadecimal text with eight digits for each."""
+    cut = F.array_distinct(F.transform(hashes, lambda h: F.shiftrightunsigned(h, 32)))
+    smallest = F.slice(F.sort_array(cut), 1, FINGERPRINT_HASHES)
+    return F.array_join(F.transform(smallest, lambda h: F.lpad(F.hex(h), 8, "0")), "")
 
 
 def compare_with_next(documents: DataFrame) -> DataFrame:
@@ -70,32 +80,28 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     The edit replaces the last half of a text's characters by the first as many, or all, of the next
     document in ascending doc_id; the first follows the last. Returns doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited and near_next. Null texts count as empty. Rows that repeat
-    a doc_id keep a row each; as a next document, the smallest text stands for its id, and the longest
-    one of an id decides how much of the next is fetched.
+    a doc_id keep a row each; as a next document, the smallest text stands for its id.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = numbered(texts.groupBy("doc_id").agg(F.max(F.length("text")).alias("longest")), "doc_id")
+    ids = numbered(texts.select("doc_id").distinct(), "doc_id")
     count = F.broadcast(ids.agg(F.count("*").alias("count")))
-    previous = (ids.crossJoin(count)
-                .select(F.pmod(F.col("number") + 1, "count").alias("number"), F.col("doc_id").alias("previous_id"),
-                        F.floor(F.col("longest") / 2).cast("int").alias("wanted")))
+    previous = ids.crossJoin(count).select(F.pmod(F.col("number") + 1, "count").alias("number"), F.col("doc_id").alias("previous_id"))
     followers = ids.select("doc_id", "number").join(previous, "number").drop("number")
 
-    printed = texts.withColumn("anchors", fingerprint(F.col("text")))
-    heads = (printed.join(followers, "doc_id")
-             .groupBy(F.col("previous_id").alias("doc_id"))
-             .agg(F.min(F.struct(F.substring("text", F.lit(1), F.col("wanted")).alias("head"),
-                                 F.col("anchors").alias("next_anchors"))).alias("next")))
+    following = (texts.join(followers, "doc_id").groupBy(F.col("previous_id").alias("doc_id"))
+                 .agg(F.min("text").alias("next_text")))
     half = F.floor(F.length("text") / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next.head", F.lit(1), half))
-    compared = (printed.join(heads, "doc_id").withColumn("edited", edited)
-                .select("doc_id", F.length("text").cast("long").alias("n_chars"), "anchors", "next.next_anchors",
-                        F.sha2("edited", 256).alias("edited_sha256"), fingerprint(F.col("edited")).alias("edited_anchors")))
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    compared = (texts.join(following, "doc_id").withColumn("edited", edited)
+                .select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+                        *[anchors(F.col(c)).alias(c) for c in ("text", "edited", "next_text")])
+                .select("doc_id", "n_chars", "edited_sha256",
+                        *[distinct_hashes(F.col(c)).alias(c) for c in ("text", "edited", "next_text")]))
     return compared.select(
-        "doc_id", "n_chars", "edited_sha256", as_text(F.col("anchors")).alias("fingerprint"),
-        as_text(F.col("edited_anchors")).alias("edited_fingerprint"),
-        likeness(F.col("anchors"), F.col("edited_anchors")).alias("near_edited"),
-        likeness(F.col("anchors"), F.col("next_anchors")).alias("near_next"))
+        "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("text")).alias("fingerprint"),
+        fingerprint(F.col("edited")).alias("edited_fingerprint"),
+        likeness(F.col("text"), F.col("edited")).alias("near_edited"),
+        likeness(F.col("text"), F.col("next_text")).alias("near_next"))
 
 
 def fingerprint_report(spark: SparkSession, data_root: str) -> DataFrame:

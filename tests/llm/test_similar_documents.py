@@ -11,7 +11,7 @@ import pytest
 from made_up import words
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.contamination import contamination_report, find_contamination
-from ledgerlake.llm.fingerprints import compare_with_next, fingerprint_report
+from ledgerlake.llm.fingerprints import anchors, compare_with_next, fingerprint_report
 from ledgerlake.llm.near_duplicates import (common_shingles, estimated_similarity, find_near_duplicates, near_duplicate_report,
                                             registers_of)
 
@@ -186,3 +186,13 @@ def test_fingerprints_of_odd_texts(odd_documents, no_documents):
     assert compare_with_next(no_documents).collect() == []
     alone = compare_with_next(odd_documents.where("doc_id = 9")).collect()
     assert len(alone) == 1 and alone[0].near_next == 1
+
+
+def test_anchors_locate_a_short_passage_in_long_texts(spark):
+    passage = words(60, 60)
+    texts = [(1, f"{words(61, 9000)} {passage} {words(62, 9000)}"), (2, f"{words(63, 4000)} {passage} {words(64, 14000)}")]
+    frame = spark.createDataFrame(texts, "doc_id long, text string")
+    assert all(r.near_next > 0 for r in compare_with_next(frame).collect())
+    a, b = ({x["hash"]: x.position for x in r.found} for r in frame.orderBy("doc_id").select(anchors(frame.text).alias("found")).collect())
+    shared = [(a[h], b[h]) for h in a.keys() & b.keys() if 9000 <= a[h] <= 9056]
+    assert len(shared) > 20 and {x - y for x, y in shared} == {5000}
