@@ -28,8 +28,10 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{16,}+")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]++)\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++")
-# One line of base64, or lines of equal width as keys are stored.
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40,}+(?:\r?\n[A-Za-z0-9+/]++)*+={0,2}")
+# One line of base64, or several: in JSON their breaks are escaped, in YAML they are indented.
+_BREAK = re.compile(r"(?:\r?\n|(?:\\++r)?\\++n)[ \t]*+")
+_ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/=])(?!(?<=\\)[nrt])|(?<=\\[nrt]))"
+                      r"[A-Za-z0-9+/]{40,}+(?:%s[A-Za-z0-9+/]++)*+={0,2}" % _BREAK.pattern)
 
 
 def _fields(data: bytes) -> int | None:
@@ -88,10 +90,26 @@ def _is_key(candidate: str, decode) -> bool:
 
 
 def _from_base64(text: str) -> bytes:
-    text = re.sub(r"[\r\n=]", "", text)
+    text = text.rstrip("=")
     return base64.b64decode(text + "=" * (-len(text) % 4), validate=True)
 
 
+def _encoded_parts(encoded: str):
+    """What may be a key at the start of lines of base64, without breaks, and where it ends.
+
+    The lines of a key have one width, but for a shorter last one. Other words may follow on the next lines.
+    """
+    starts, ends = [0], []
+    for m in _BREAK.finditer(encoded):
+        ends.append(m.start())
+        starts.append(m.end())
+    ends.append(len(encoded))
+    lines = [encoded[start:end] for start, end in zip(starts, ends)]
+    full = next((i for i, line in enumerate(lines) if len(line) != len(lines[0])), len(lines))
+    for n in dict.fromkeys((len(lines), min(full + 1, len(lines)), full, 1)):
+        yield "".join(lines[:n]), ends[n - 1]
+
+
 def _candidates(text: str):
     for m in _ASSIGN.finditer(text):
         if m.end(1) - m.start(1) >= 12:
@@ -106,10 +124,9 @@ def _candidates(text: str):
             if is_signed_token(m[1]):
                 yield "token", *m.span(), 1.0
     for m in _ENCODED.finditer(text):
-        first_line = m[0].partition("\n")[0].rstrip("\r")
-        for candidate in dict.fromkeys((m[0], first_line)):  # prose may follow on the next line
+        for candidate, end in _encoded_parts(m[0]):
             if _is_key(candidate, _from_base64):
-                yield "key", m.start(), m.start() + len(candidate), 1.0
+                yield "key", m.start(), m.start() + end, 1.0
                 break
 
 
