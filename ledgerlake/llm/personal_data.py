@@ -30,7 +30,18 @@ _LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9]{4})")
+# What follows the first four characters, in groups of four: for countries of known length, and for others.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN_REST = {
+    country: re.compile(r"(?: ?[A-Z0-9]{4}){%d}%s(?![A-Za-z0-9])" % (n // 4 - 1, " ?[A-Z0-9]{%d}" % (n % 4) if n % 4 else ""))
+    for n, countries in _IBAN_LENGTHS.items() for country in countries.split()}
+_ANY_IBAN_REST = re.compile(r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
 # Prior score of a confirmed span, and the words that raise it.
@@ -73,6 +84,15 @@ def _emails(text: str):
             free = m.end()
 
 
+def _ibans(text: str):
+    free = 0
+    for m in _IBAN.finditer(text):
+        rest = _IBAN_REST.get(m[0][:2], _ANY_IBAN_REST).match(text, m.end())
+        if rest and m.start() >= free and passes_mod97(text[m.start():rest.end()]):
+            free = rest.end()
+            yield m.start(), free
+
+
 def _candidates(text: str):
     if "@" in text:
         for start, end in _emails(text):
@@ -87,9 +107,7 @@ def _candidates(text: str):
         for m in _PHONE.finditer(text):
             if 9 <= len(_digits(m[0])) <= 15:
                 yield "phone", *m.span()
-    for m in _IBAN.finditer(text):
-        if passes_mod97(m[0]):
-            yield "iban", *m.span()
+    yield from (("iban", *span) for span in _ibans(text))
     for m in _SSN.finditer(text):
         yield "ssn", *m.span()
 
