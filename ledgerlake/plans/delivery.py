@@ -153,8 +153,28 @@ def correlations(df: DataFrame, columns=NUMERIC_ORDER_COLUMNS) -> DataFrame:
     return stats.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
 
 
+def outlet_payouts(orders: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Weekly statement per outlet: delivered item sales, the platform's commission and the amount due.
+
+    Inactive outlets are paid too. One that the outlet master lacks keeps its row, without a commission or payout.
+    """
+    delivered = latest_orders(orders).where(F.col("order_status") == "DELIVERED")
+    weeks = (delivered.groupBy("outlet_id", F.to_date(F.date_trunc("week", "order_placed_at")).alias("week_start"))
+             .agg(F.count("*").alias("order_count"), F.sum("item_total").cast("decimal(20,2)").alias("item_sales")))
+    sales = F.col("item_sales").cast("double")
+    commission = sales * F.col("commission_pct") / 100
+    return (weeks.join(outlets.select("outlet_id", "commission_pct"), "outlet_id", "left")
+            .select("outlet_id", "week_start", "order_count", "item_sales", "commission_pct",
+                    commission.alias("commission"), (sales - commission).alias("payout")))
+
+
 # --- query entry points ----------------------------------------------------------------------
 
+def build_outlet_payouts(spark: SparkSession, root: str) -> DataFrame:
+    """Payouts of all outlets and weeks."""
+    return outlet_payouts(_orders(spark, root), read_table(spark, root, "outlets"))
+
+
 def _orders(spark, root):
     return read_table(spark, root, "food_orders")
 
@@ -325,3 +345,17 @@ UNION ALL SELECT 'stg_ratings', 'view', (SELECT count(*) FROM food_ratings)
 UNION ALL SELECT 'fct_deliveries', 'incremental', (SELECT count(*) FROM ({FACT_DELIVERIES_INCREMENTAL_SQL}))
 UNION ALL SELECT 'int_user_behaviour', 'table', (SELECT count(*) FROM ({USER_BEHAVIOUR_SQL}))
 UNION ALL SELECT 'dim_users', 'table', (SELECT count(*) FROM ({DIM_USERS_SQL}))"""
+
+
+OUTLET_PAYOUTS_SQL = f"""
+WITH o AS (
+  SELECT * FROM food_orders WHERE order_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC, final_amount_paid DESC, delivered_at DESC NULLS LAST,
+    {SNAPSHOT_TIES_SQL}) = 1),
+w AS (
+  SELECT outlet_id, CAST(date_trunc('week', order_placed_at) AS DATE) AS week_start, count(*) AS order_count,
+    sum(item_total)::DECIMAL(20,2) AS item_sales
+  FROM o WHERE order_status = 'DELIVERED' GROUP BY ALL)
+SELECT outlet_id, week_start, order_count, item_sales, commission_pct, item_sales::DOUBLE * commission_pct / 100 AS commission,
+  item_sales::DOUBLE - item_sales::DOUBLE * commission_pct / 100 AS payout
+FROM w LEFT JOIN outlets USING (outlet_id)"""

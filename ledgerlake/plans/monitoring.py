@@ -6,14 +6,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.drift import drift_report, psi, side_profile, value_set_drift
 from ..operators.topk import hash_sample
 from ..sources import sinks
 from ..sources.tables import read_table
-from ..session import new_run_dir
+from ..session import new_run_dir, table_dir
 from .silver import SILVER_COLUMNS, SILVER_SQL, load_silver, parse_feed
 
 BASELINE_MONTH = (dt.date(2026, 1, 1), dt.date(2026, 1, 31))
@@ -76,36 +76,76 @@ def build_compare_datasets(spark: SparkSession, root: str) -> DataFrame:
     return compare_datasets(month(silver, BASELINE_MONTH), month(silver, CURRENT_MONTH))
 
 
-def quality_scorecard(rows: DataFrame, expected_columns, run_date) -> DataFrame:
-    """One scorecard row: NULL rate per column, duplicate rate, schema match and overall score."""
-    cols = rows.columns
-    agg = rows.agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("transaction_id").alias("_ids"),
-                   *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(cols)])
+def _null_counts(columns) -> list[Column]:
+    return [F.count(F.lit(1)).alias("row_count"), F.count_distinct("transaction_id").alias("_ids"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(columns)]]
+
+
+def _scored(counts: DataFrame, columns, expected_columns) -> DataFrame:
+    """Scorecards from rows with a run_date and the columns of ``_null_counts``."""
     rate = {c: F.coalesce(F.try_divide(F.col(f"_n{i}") * 100.0, F.col("row_count").cast("double")), F.lit(0.0))
-            for i, c in enumerate(cols)}
+            for i, c in enumerate(columns)}
     dup = F.coalesce(F.try_divide((F.col("row_count") - F.col("_ids")).cast("double"),
                                   F.col("row_count").cast("double")), F.lit(0.0))
-    match = 1 if all(c in cols for c in expected_columns) else 0
-    completeness = F.lit(1.0) - (sum(rate.values(), F.lit(0.0)) / F.lit(float(len(cols)))) / 100.0
+    match = 1 if all(c in columns for c in expected_columns) else 0
+    completeness = F.lit(1.0) - (sum(rate.values(), F.lit(0.0)) / F.lit(float(len(columns)))) / 100.0
     uniqueness = F.lit(1.0) - dup
-    return agg.select(
-        F.lit(run_date).alias("run_date"), "row_count",
-        F.create_map(*[x for c in cols for x in (F.lit(c), rate[c])]).alias("null_rates"),
+    return counts.select(
+        "run_date", "row_count",
+        F.create_map(*[x for c in columns for x in (F.lit(c), rate[c])]).alias("null_rates"),
         dup.alias("duplicate_rate"), F.lit(match).cast("int").alias("schema_match"),
         completeness.alias("completeness"), uniqueness.alias("uniqueness"),
         (F.lit(100.0) * (completeness + uniqueness + F.lit(float(match))) / 3.0).alias("overall_quality_score"))
 
 
+def quality_scorecard(rows: DataFrame, expected_columns, run_date) -> DataFrame:
+    """One scorecard row: NULL rate per column, duplicate rate, schema match and overall score."""
+    counts = rows.agg(*_null_counts(rows.columns)).withColumn("run_date", F.lit(run_date))
+    return _scored(counts, rows.columns, expected_columns)
+
+
+def daily_scorecards(rows: DataFrame, expected_columns) -> DataFrame:
+    """The scorecard of every transaction date, in one pass."""
+    dated = rows.where(F.col("transaction_date").isNotNull())
+    counts = dated.groupBy(F.col("transaction_date").alias("run_date")).agg(*_null_counts(rows.columns))
+    return _scored(counts, rows.columns, expected_columns)
+
+
+def record_scorecards(cards: DataFrame, path: str) -> DataFrame:
+    """Add scorecards to the table at ``path``, replacing those of the same dates, and return the whole table."""
+    return sinks.stored(cards, path, "run_date")
+
+
+def scorecard_history(table: DataFrame) -> DataFrame:
+    """Scorecards with the score of the date before and the change since; one row per date is put in order."""
+    before = F.lag("overall_quality_score").over(Window.orderBy("run_date"))
+    return table.withColumn("previous_score", before).select(
+        "run_date", "row_count", "duplicate_rate", "schema_match", "completeness", "uniqueness", "overall_quality_score",
+        "previous_score", F.round(F.col("overall_quality_score") - F.col("previous_score"), 6).alias("score_change"))
+
+
 SCORECARD_DATE = dt.date(2026, 6, 30)
 
 
 def build_quality_scorecard(spark: SparkSession, root: str, run_date=SCORECARD_DATE) -> DataFrame:
-    """Score silver rows of the run date and append the row to the scorecard table."""
+    """Score silver rows of the run date and add the row to the scorecard table that all runs over ``root`` share."""
     silver = load_silver(spark, root)
     card = quality_scorecard(silver.where(F.col("transaction_date") == F.lit(run_date)), SILVER_COLUMNS, run_date)
-    table = os.path.join(new_run_dir(spark, "scorecards"), "table")
-    sinks.append_rows(card, table)
-    return spark.read.parquet(table).where(F.col("run_date") == F.lit(run_date))
+    return record_scorecards(card, table_dir(spark, root, "quality_scorecards")).where(F.col("run_date") == F.lit(run_date))
+
+
+def build_quality_scorecard_history(spark: SparkSession, root: str) -> DataFrame:
+    """Score every date of silver, one month per run into the same table, and return the table with changes in score."""
+    folder = new_run_dir(spark, "scorecard_history")
+    silver = sinks.stored(load_silver(spark, root), os.path.join(folder, "silver"), "transaction_date")
+    table = os.path.join(folder, "scorecards")
+    first_day = F.trunc("transaction_date", "month")
+    months = [row[0] for row in silver.where(F.col("transaction_date").isNotNull()).select(first_day).distinct().collect()]
+    cards = daily_scorecards(silver, SILVER_COLUMNS)
+    history = record_scorecards(cards.limit(0), table)
+    for start in sorted(months):
+        history = record_scorecards(cards.where(F.col("run_date").between(F.lit(start), F.last_day(F.lit(start)))), table)
+    return scorecard_history(history)
 
 
 SAMPLE_SEED = "drift-2026"
@@ -445,3 +485,13 @@ FROM r GROUP BY gateway"""
 UNMATCHED_SETTLEMENTS_SQL = f"""WITH {SILVER_SQL}
 SELECT * FROM settlements s WHERE NOT EXISTS (SELECT 1 FROM silver l WHERE l.transaction_id = s.transaction_id
   AND l.status = 'COMPLETED' AND l.transaction_type = 'PURCHASE')"""
+
+
+QUALITY_SCORECARD_HISTORY_SQL = f"""WITH {SILVER_SQL},
+a AS (SELECT transaction_date AS run_date, count(*) AS n, count(DISTINCT transaction_id) AS ids,
+  ({" + ".join(f"count(*) FILTER (WHERE {c} IS NULL)" for c in SILVER_COLUMNS)}) / {len(SILVER_COLUMNS)} / count(*) AS missing
+  FROM silver WHERE transaction_date IS NOT NULL GROUP BY ALL),
+s AS (SELECT run_date, n AS row_count, (n - ids) / n AS duplicate_rate, 1 AS schema_match, 1 - missing AS completeness,
+  1 - (n - ids) / n AS uniqueness, 100 * ((1 - missing) + (1 - (n - ids) / n) + 1) / 3 AS overall_quality_score FROM a)
+SELECT *, lag(overall_quality_score) OVER (ORDER BY run_date) AS previous_score,
+  round(overall_quality_score - lag(overall_quality_score) OVER (ORDER BY run_date), 6) AS score_change FROM s"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.parse import clean_text, parse_amount, parse_feed_timestamp, trim_any
@@ -66,14 +66,14 @@ def valid_rows(parsed: DataFrame, allow_zero: bool = True) -> DataFrame:
     return parsed.where(F.col("transaction_id").isNotNull() & F.col("amount").isNotNull() & amount_ok)
 
 
+def newest_first() -> list[Column]:
+    """Order of a transaction's rows: latest load, then larger amount, later event time, larger status."""
+    return [F.col(c).desc_nulls_last() for c in ("ingestion_timestamp", "amount", "transaction_ts", "status")]
+
+
 def latest_per_id(valid: DataFrame) -> DataFrame:
-    """One row per transaction_id: latest load, then larger amount, later event time, larger status."""
-    return keep_first(valid, ["transaction_id"], [
-        F.col("ingestion_timestamp").desc_nulls_last(),
-        F.col("amount").desc_nulls_last(),
-        F.col("transaction_ts").desc_nulls_last(),
-        F.col("status").desc_nulls_last(),
-    ])
+    """The first row of each transaction_id, newest first."""
+    return keep_first(valid, ["transaction_id"], newest_first())
 
 
 def merchant_attributes(merchants: DataFrame) -> DataFrame:
@@ -121,8 +121,11 @@ def _observe(df: DataFrame, observations: dict[str, Observation], stage: str) ->
 
 
 def stage_counts(observations: dict[str, Observation]) -> dict[str, int]:
-    """Counts recorded by ``silver_transactions(..., observations=...)`` after an action ran."""
-    return {stage: int(obs.get["rows"]) for stage, obs in observations.items()}
+    """Counts recorded by ``silver_transactions(..., observations=...)`` after an action ran.
+
+    A stage that an empty input left out of the plan reports no count and had no rows.
+    """
+    return {stage: int(obs.get.get("rows", 0)) for stage, obs in observations.items()}
 
 
 def load_silver(spark: SparkSession, root: str) -> DataFrame:

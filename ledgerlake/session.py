@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -86,3 +87,9 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared folder, for one run of ``job``."""
     return os.path.join(shared_dir(spark), job, f"run-{uuid.uuid4().hex[:12]}")
+
+
+def table_dir(spark: SparkSession, root: str, table: str) -> str:
+    """The folder of a table that all runs over the data under ``root`` share, under the shared folder."""
+    dataset = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(shared_dir(spark), "tables", dataset, table)

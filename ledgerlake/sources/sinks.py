@@ -25,30 +25,30 @@ HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a readable Parquet dataset is at ``path``."""
+    """Whether a Parquet dataset is at ``path``; a folder without any file is none."""
     try:
-        spark.read.parquet(path).schema
+        spark.read.parquet(path)
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return False
 
 
-def exists_csv(spark: SparkSession, path: str) -> bool:
-    """Whether a folder (or file) of text data is at ``path``."""
-    try:
-        spark.read.text(path).schema
-        return True
-    except AnalysisException:
-        return False
+def read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The dataset at ``path``, or no rows with the schema of ``like`` if nothing was written there."""
+    return spark.read.parquet(path) if exists(spark, path) else spark.createDataFrame([], like.schema)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str, mode: str = "overwrite") -> None:
     """Write partitioned by ``by``, replacing only the partition values present.
 
     The rebalance hint groups rows by partition value so each value gets few files, and lets
-    adaptive execution split a value holding a large share of the rows over several tasks.
+    adaptive execution split a value holding a large share of the rows over several tasks. A new
+    table is written in place; only an existing one needs its partitions to be moved in.
     """
-    (df.hint("rebalance", by).write.mode(mode).option("partitionOverwriteMode", "dynamic")
+    overwrite = "dynamic" if exists(df.sparkSession, path) else "static"
+    (df.hint("rebalance", by).write.mode(mode).option("partitionOverwriteMode", overwrite)
        .partitionBy(by).parquet(path))
 
 

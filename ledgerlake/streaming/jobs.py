@@ -41,7 +41,7 @@ STREAM_SUITE = (
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 16) -> DataFrame:
-    """Stream of rows from Parquet files arriving in ``folder``, oldest files first."""
+    """Stream of rows from Parquet files arriving in ``folder`` (patterns name several), oldest files first."""
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
 
@@ -52,7 +52,8 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch under its number, replacing what an earlier attempt of it left."""
     (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
@@ -71,8 +72,8 @@ def quality_ingest(spark: SparkSession, landing: str, schema: StructType, clean_
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = route_rows(batch.select(*columns), suite).persist()
         try:
-            _write_batch(routed.where(F.col("route") == "CLEAN"), clean_path, batch_id)
-            _write_batch(routed.where(F.col("route") == "QUARANTINE"), quarantine_path, batch_id)
+            write_batch(routed.where(F.col("route") == "CLEAN"), clean_path, batch_id)
+            write_batch(routed.where(F.col("route") == "QUARANTINE"), quarantine_path, batch_id)
         finally:
             routed.unpersist()
 
@@ -102,7 +103,7 @@ def first_arrival_dedup(spark: SparkSession, landing: str, schema: StructType, o
             else:
                 survivors = first
             survivors = survivors.persist()
-            _write_batch(survivors, out_path, batch_id)
+            write_batch(survivors, out_path, batch_id)
             state = survivors.select(key, F.col(event_time).alias("kept_at"),
                                      F.to_date(event_time).alias("kept_date"), F.lit(batch_id).alias("batch_id"))
             (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

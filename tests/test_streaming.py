@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from ledgerlake.streaming import jobs
+from ledgerlake.streaming import failures, jobs
 
 SCHEMA = "transaction_id string, amount string, currency string, ingestion_timestamp timestamp"
 
@@ -93,3 +93,39 @@ def test_watermark_dedup_drops_replays_across_batches(spark, tmp_path):
     q.awaitTermination()
     got = sorted((r.transaction_id, r.amount) for r in spark.read.parquet(out).collect())
     assert got == [("T1", "1"), ("T2", "2"), ("T3", "3")]
+
+
+FEED_SCHEMA = ("transaction_id string, merchant_id string, merchant_name string, customer_id string, amount string, currency string, "
+               "txn_ts string, status string, transaction_type string, payment_method string, failure_reason string, "
+               "device_id string, ip_address string, source_system string, ingestion_timestamp timestamp")
+
+
+def _land_feed(spark, folder, name, rows, mtime):
+    """Land payments of (id, event time text, status, payment method, load day)."""
+    full = [(i, None, None, None, "5", None, event, status, None, method, None, None, None, None, _ts(day))
+            for i, event, status, method, day in rows]
+    target = os.path.join(folder, name)
+    spark.createDataFrame(full, FEED_SCHEMA).coalesce(1).write.parquet(target)
+    for file in os.listdir(target):
+        os.utime(os.path.join(target, file), (mtime, mtime))
+
+
+def test_failure_monitor_counts_every_attempt_once(spark, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "job")
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+
+    def hours():
+        found = failures.monitor_failures(spark, os.path.join(landing, "*"), schema, folder, files_per_batch=1)
+        return sorted(((r.payment_method, r.window_start.strftime("%d %H"), r.attempts, r.failed, r.failure_rate_pct, r.alert)
+                       for r in found.collect()), key=str)
+
+    many = [(f"T{i}", "2026-01-10 10:15:00", "failed" if i < 4 else "COMPLETED", "UPI", 11) for i in range(10)]
+    _land_feed(spark, landing, "a", [*many, ("T1", "2026-01-10 10:59:59", "FAILED", None, 11), (None, "2026-01-10 10:00:00", "FAILED", "UPI", 11),
+                                     ("T90", "2099-01-01 00:00:00", "FAILED", "UPI", 11), ("T91", None, "FAILED", "UPI", 11)], 1_000)
+    assert hours() == sorted([("UPI", "10 10", 10, 4, 40.0, True), (None, "10 10", 1, 1, 100.0, False)], key=str)
+    # Arrives 19 days after the event, with a repeat and a row that is too old.
+    _land_feed(spark, landing, "b", [("T50", "2026-01-10 10:00:00", "COMPLETED", "UPI", 29), ("T50", "2026-01-10 10:00:00", "COMPLETED", "UPI", 29),
+                                     ("T51", "2026-01-01 10:00:00", "FAILED", "UPI", 29), ("T52", "2026-01-29 01:00:00", "FAILED", "UPI", 29)], 2_000)
+    expected = sorted([("UPI", "10 10", 12, 4, 33.33, True), (None, "10 10", 1, 1, 100.0, False), ("UPI", "29 01", 1, 1, 100.0, False)], key=str)
+    assert hours() == expected
+    assert hours() == expected
