@@ -339,8 +339,7 @@ def build_compliance_summary(spark: SparkSession, root: str, limit: float = 5000
     detail_path = os.path.join(new_run_dir(spark, "compliance_detail"), "table")
     detail = with_review_flag(load_silver(spark, root), limit).select(
         "transaction_id", "transaction_date", "payment_method", "status", "amount", "requires_review")
-    sinks.write_partitioned(detail, detail_path, "transaction_date")
-    return compliance_summary(spark.read.parquet(detail_path), limit)
+    return compliance_summary(sinks.stored(detail, detail_path, "transaction_date"), limit)
 
 
 def build_failure_rate_by_method(spark: SparkSession, root: str) -> DataFrame:

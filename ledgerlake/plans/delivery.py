@@ -190,7 +190,7 @@ def build_fact_deliveries_incremental(spark: SparkSession, root: str) -> DataFra
     load_deliveries_incrementally(spark, orders, outlets, ratings, path, up_to=SECOND_RUN_FROM)
     load_deliveries_incrementally(spark, orders, outlets, ratings, path)
     load_deliveries_incrementally(spark, orders, outlets, ratings, path)
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return sinks.read_or_empty(spark, path, fact_deliveries(orders, outlets, ratings)).select(*FACT_COLUMNS)
 
 
 def build_user_behaviour(spark: SparkSession, root: str) -> DataFrame:
@@ -227,7 +227,7 @@ def build_upsert_food_orders(spark: SparkSession, root: str) -> DataFrame:
     path = os.path.join(new_run_dir(spark, "orders"), "table")
     sinks.write_partitioned(target, path, "order_date")
     sinks.upsert(spark, batch, path, "order_id", "order_date")
-    return spark.read.parquet(path).select(*ORDER_TABLE_COLUMNS)
+    return sinks.read_or_empty(spark, path, target).select(*ORDER_TABLE_COLUMNS)
 
 
 def build_delivery_models(spark: SparkSession, root: str) -> DataFrame:
@@ -252,7 +252,7 @@ def build_delivery_models(spark: SparkSession, root: str) -> DataFrame:
     stg_ratings = publish("stg_ratings", "view", ratings)
     fact_path = os.path.join(folder, "fct_deliveries")
     load_deliveries_incrementally(spark, stg_orders, stg_outlets, stg_ratings, fact_path)
-    fact = spark.read.parquet(fact_path)
+    fact = sinks.read_or_empty(spark, fact_path, fact_deliveries(orders, outlets, ratings))
     fact.createOrReplaceTempView("fct_deliveries")
     report.append(("fct_deliveries", "incremental", fact.count()))
     behaviour = publish("int_user_behaviour", "table", user_behaviour(stg_orders, stg_ratings))

@@ -132,7 +132,7 @@ def build_payroll_ledger_incremental(spark: SparkSession, root: str) -> DataFram
     load_ledger_incrementally(spark, payroll, employees, comp, path, up_to=SECOND_RUN_FROM)
     load_ledger_incrementally(spark, payroll, employees, comp, path)
     load_ledger_incrementally(spark, payroll, employees, comp, path)
-    return spark.read.parquet(path).select(*LEDGER_COLUMNS)
+    return sinks.read_or_empty(spark, path, payroll_ledger(payroll, employees, comp)).select(*LEDGER_COLUMNS)
 
 
 def build_dim_people(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +178,7 @@ def build_hr_models(spark: SparkSession, root: str) -> DataFrame:
     performance = publish("stg_performance", "view", reviews)
     ledger_path = os.path.join(folder, "fct_payroll_ledger")
     load_ledger_incrementally(spark, lines, workforce, compensation, ledger_path)
-    publish("fct_payroll_ledger", "incremental", spark.read.parquet(ledger_path))
+    publish("fct_payroll_ledger", "incremental", sinks.read_or_empty(spark, ledger_path, payroll_ledger(lines, workforce, compensation)))
     publish("dim_people", "table", dim_people(workforce, performance))
     publish("int_headcount", "table", headcount(workforce))
     return spark.createDataFrame(report, "model_name string, materialization string, row_count bigint")

@@ -7,9 +7,11 @@ import os
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators.history import apply_snapshot, read_history
 from ..session import new_run_dir
+from ..sources.sinks import exists
 
 TRACKED = ("merchant_name", "business_category", "merchant_city", "is_active")
 
@@ -22,4 +24,9 @@ def record_merchants(spark: SparkSession, snapshots: Mapping[dt.date, DataFrame]
     path = path or os.path.join(new_run_dir(spark, "merchant_history"), "table")
     for date in sorted(snapshots):
         apply_snapshot(spark, snapshots[date], date, path, "merchant_id", TRACKED)
-    return read_history(spark, path).select("merchant_id", "valid_from", "valid_to", "is_current", *TRACKED)
+    if not exists(spark, path):  # no snapshot had a merchant
+        never = F.lit(None).cast("date")
+        versions = snapshots[min(snapshots)].select("*", never.alias("valid_from"), never.alias("valid_to"), F.lit(False).alias("is_current"))
+    else:
+        versions = read_history(spark, path)
+    return versions.select("merchant_id", "valid_from", "valid_to", "is_current", *TRACKED)

@@ -84,7 +84,8 @@ def export_partner_feeds(spark: SparkSession, raw: DataFrame, partner_merchants:
     (feeds.withColumn("run_date", F.lit(run_date)).hint("rebalance", "partner_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("partner_id", "run_date")
      .parquet(os.path.join(out_root, "feeds")))
-    return (spark.read.parquet(os.path.join(out_root, "feeds")).where(F.col("run_date") == F.lit(run_date))
+    exported = feeds.withColumn("run_date", F.lit(run_date))
+    return (sinks.read_or_empty(spark, os.path.join(out_root, "feeds"), exported).where(F.col("run_date") == F.lit(run_date))
             .select(*PARTNER_COLUMNS))
 
 

@@ -184,7 +184,7 @@ def build_fact_transactions_incremental(spark: SparkSession, root: str) -> DataF
     load_fact_incrementally(spark, raw, customers, merchants, path, up_to=SECOND_RUN_FROM)
     load_fact_incrementally(spark, raw, customers, merchants, path)
     load_fact_incrementally(spark, raw, customers, merchants, path)
-    return spark.read.parquet(path).select(*FACT_COLUMNS)
+    return sinks.read_or_empty(spark, path, fact_transactions(raw, customers, merchants)).select(*FACT_COLUMNS)
 
 
 def build_daily_gmv(spark: SparkSession, root: str) -> DataFrame:

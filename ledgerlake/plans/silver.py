@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,11 +122,15 @@ def _observe(df: DataFrame, observations: dict[str, Observation], stage: str) ->
 
 
 def stage_counts(observations: dict[str, Observation]) -> dict[str, int]:
-    """Counts recorded by ``silver_transactions(..., observations=...)`` after an action ran.
+    """Counts recorded by ``silver_transactions(..., observations=...)`` after an action ran."""
+    return {stage: _observed_rows(obs) for stage, obs in observations.items()}
 
-    A stage that an empty input left out of the plan reports no count and had no rows.
-    """
-    return {stage: int(obs.get.get("rows", 0)) for stage, obs in observations.items()}
+
+def _observed_rows(obs: Observation) -> int:
+    try:
+        return int(obs.get["rows"])
+    except Py4JJavaError:  # Spark left the stage out of the plan, as nothing reached it
+        return 0
 
 
 def load_silver(spark: SparkSession, root: str) -> DataFrame:
