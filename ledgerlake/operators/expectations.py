@@ -97,17 +97,22 @@ def with_key_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     Counts are aggregated per key (partially, before the shuffle) and only repeated keys are
     joined back, so a hot key costs one row per map task in the aggregation; adaptive skew-join
-    splitting covers the join back.
+    splitting covers the join back. Blank keys, which may be very many, get their common count
+    from one row and are spread over the join by their other columns.
     """
     out = df
     for rule in rules:
         if rule.rule_type != "unique" or rule.column not in df.columns:
             continue
         key = f"_key_{rule.rule_id}"
-        out = out.withColumn(key, unique_key(rule))
-        repeated = (out.groupBy(key).agg(F.count(F.lit(1)).alias(_dup_col(rule)))
-                    .where(F.col(_dup_col(rule)) > 1))
-        out = out.join(repeated, key, "left").drop(key)
+        keyed = out.withColumn(key, unique_key(rule))
+        counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+        blanks = counts.where(F.col(key) == "").agg(F.max("_n").alias("_blanks"))
+        spread = F.concat(F.lit("\0"), F.xxhash64(*df.columns).cast("string"))
+        out = (keyed.withColumn(key, F.when(F.col(key) == "", spread).otherwise(F.col(key)))
+               .withColumn("_is_blank", F.col(key).startswith("\0")).join(counts, key, "left").join(F.broadcast(blanks))
+               .withColumn(_dup_col(rule), F.when(F.col("_is_blank"), F.col("_blanks")).otherwise(F.col("_n")))
+               .drop(key, "_n", "_blanks", "_is_blank"))
     return out
 
 

@@ -7,6 +7,8 @@ per row; conforming and migrating are single projections, and combining versions
 
 from __future__ import annotations
 
+import logging
+import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,8 @@ from pyspark.sql import types as T
 _INTEGRAL = ("tinyint", "smallint", "int", "bigint")
 _FRACTIONAL = ("float", "double")
 
+log = logging.getLogger(__name__)
+
 
 def _family(t: T.DataType) -> str:
     name = t.simpleString()
@@ -105,6 +109,22 @@ def conform(batch: DataFrame, expected: T.StructType, drop: Sequence[str] = ())
     return out.drop(*drop)
 
 
+def load_conforming(batches: Mapping[str, DataFrame], expected: T.StructType, folder: str) -> dict[str, bool]:
+    """Load each named batch, conformed, into its own folder; the load of a breaking batch halts before anything is written.
+
+    Returns which batches were loaded.
+    """
+    loaded = {}
+    for name, batch in batches.items():
+        try:
+            conform(batch, expected).write.parquet(os.path.join(folder, name))
+            loaded[name] = True
+        except BreakingSchemaChange as change:
+            log.warning("the load of %s halted, as these columns were removed or narrowed: %s", name, change)
+            loaded[name] = False
+    return loaded
+
+
 def migrate(df: DataFrame, target: T.StructType, rename: Mapping[str, str] | None = None) -> DataFrame:
     """Bring a batch to the ``target`` schema: rename columns, add missing ones as NULL of their
     type, and drop columns the target lacks."""

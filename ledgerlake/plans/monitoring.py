@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..operators.drift import drift_report, psi, side_profile, value_set_drift
 from ..operators.topk import hash_sample
 from ..sources import sinks
-from ..sources.tables import read_table
+from ..sources.tables import read_partition, read_table
 from ..session import new_run_dir, table_dir
 from .silver import SILVER_COLUMNS, SILVER_SQL, load_silver, parse_feed
 
@@ -131,7 +131,9 @@ def build_quality_scorecard(spark: SparkSession, root: str, run_date=SCORECARD_D
     """Score silver rows of the run date and add the row to the scorecard table that all runs over ``root`` share."""
     silver = load_silver(spark, root)
     card = quality_scorecard(silver.where(F.col("transaction_date") == F.lit(run_date)), SILVER_COLUMNS, run_date)
-    return record_scorecards(card, table_dir(spark, root, "quality_scorecards")).where(F.col("run_date") == F.lit(run_date))
+    table = table_dir(spark, root, "quality_scorecards")
+    record_scorecards(card, table)
+    return read_partition(spark, table, "run_date", run_date).select(*card.columns)
 
 
 def build_quality_scorecard_history(spark: SparkSession, root: str) -> DataFrame:

@@ -51,32 +51,32 @@ def quality_gate(spark: SparkSession, feed: DataFrame, suite=FEED_SUITE, out_dir
                  reject_above: float = 20.0, alert_above: float = 10.0) -> DataFrame:
     """Run the gate and return one row per rule with failed rows, quarantined rows, decision and alert.
 
-    With ``out_dir`` it also writes the profile, the repaired clean rows and the quarantined rows
-    (with reasons and a time) as CSV, and a JSON report.
+    With ``out_dir`` it first profiles the feed, and also writes the repaired clean rows and the
+    quarantined rows (with reasons and a time) as CSV, and a JSON report.
     """
-    results = run_suite(feed, suite)
-    flagged = quarantine(feed, suite).persist()
-    try:
-        totals = flagged.agg(F.count(F.lit(1)).alias("rows"),
-                             F.count_if(F.col("_quarantined")).alias("quarantined_rows"))
-        critical_failed = results.where((F.col("severity") == "CRITICAL") & ~F.col("passed")).count() > 0
-        pct = F.coalesce(F.try_divide(F.col("quarantined_rows") * 100.0, F.col("rows").cast("double")), F.lit(0.0))
-        decision, alert = load_decision(pct, F.lit(critical_failed), reject_above, alert_above)
-        verdict = totals.select("rows", "quarantined_rows", pct.alias("quarantine_pct"),
-                                decision.alias("decision"), alert.alias("alert"))
-        out = results.join(F.broadcast(verdict), how="inner").select(
-            "rule_id", "rule_type", "column_name", "severity", F.col("failed_count").alias("failed_rows"), "passed",
-            "quarantined_rows", "decision", "alert")
-        if out_dir is not None:
-            _export(spark, feed, flagged, out, verdict, out_dir)
-        return out
-    finally:
-        flagged.unpersist()
-
-
-def _export(spark, feed, flagged, results, verdict, out_dir):
-    profile = profile_columns(feed)
-    sinks.write_csv(profile, os.path.join(out_dir, "profile"))
+    profile = None
+    if out_dir is not None:
+        profile = sinks.saved_table(profile_columns(feed), os.path.join(out_dir, "profile_table"))
+        sinks.write_csv(profile, os.path.join(out_dir, "profile"))
+    work = new_run_dir(spark, "quality_gate_rows")
+    results = sinks.saved_table(run_suite(feed, suite), os.path.join(work, "results"))
+    flagged = sinks.saved_table(quarantine(feed, suite), os.path.join(work, "flagged"))
+    totals = flagged.agg(F.count(F.lit(1)).alias("rows"),
+                         F.count_if(F.col("_quarantined")).alias("quarantined_rows"))
+    critical_failed = results.where((F.col("severity") == "CRITICAL") & ~F.col("passed")).count() > 0
+    pct = F.coalesce(F.try_divide(F.col("quarantined_rows") * 100.0, F.col("rows").cast("double")), F.lit(0.0))
+    decision, alert = load_decision(pct, F.lit(critical_failed), reject_above, alert_above)
+    verdict = totals.select("rows", "quarantined_rows", pct.alias("quarantine_pct"),
+                            decision.alias("decision"), alert.alias("alert"))
+    out = results.join(F.broadcast(verdict), how="inner").select(
+        "rule_id", "rule_type", "column_name", "severity", F.col("failed_count").alias("failed_rows"), "passed",
+        "quarantined_rows", "decision", "alert")
+    if out_dir is not None:
+        _export(spark, feed, flagged, out, verdict, profile, out_dir)
+    return out
+
+
+def _export(spark, feed, flagged, results, verdict, profile, out_dir):
     parsable = F.when(is_plain_number("amount"), trim_any("amount").cast("double"))
     median = feed.agg(F.percentile_approx(parsable, 0.5, 10000)).first()[0]
     clean = repair_feed(flagged.where(~F.col("_quarantined")).select(*feed.columns), median)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -29,21 +30,17 @@ def read_csv_raw(spark: SparkSession, path: str, columns: Iterable[str] = FEED_P
     """Header CSV with every column read as text; empty values arrive as NULL."""
     cols = list(columns)
     df = (spark.read.schema(text_schema(cols)).option("header", True).option("mode", "PERMISSIVE")
-          .option("enforceSchema", False).csv(path))
+          .option("enforceSchema", False).option("recursiveFileLookup", True).csv(path))
     return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in cols],
-                     F.col("_metadata.file_path").alias("source_file"))
-
-
-def date_folder(landing_root: str, day: dt.date) -> str:
-    return os.path.join(landing_root, day.isoformat())
+                     F.col("_metadata.file_path").alias("source_file"),
+                     F.col("_metadata.file_modification_time").alias("ingestion_timestamp"))
 
 
 def ingest_bronze(spark: SparkSession, landing_root: str, days: Iterable[dt.date], bronze_path: str | None = None,
-                  on_missing: str = "skip", load_hour: int = 2,
-                  columns: Iterable[str] = FEED_PAYLOAD_COLUMNS) -> DataFrame:
-    """Read the date folders ``landing_root/<yyyy-MM-dd>/`` of the requested days in one scan, as
-    bronze rows stamped with ingest_date (the folder's date), ingestion_timestamp (that date at
-    ``load_hour`` UTC), pipeline_run_id (run-yyyyMMdd) and source_file.
+                  on_missing: str = "skip", columns: Iterable[str] = FEED_PAYLOAD_COLUMNS, prefix: str = "") -> DataFrame:
+    """Read the date folders ``landing_root/<prefix><yyyy-MM-dd>/`` of the requested days in one scan, with
+    any folders in them, as bronze rows stamped with ingest_date (the folder's date), ingestion_timestamp
+    (when the row's file was landed), pipeline_run_id (run-yyyyMMdd) and source_file.
 
     A day without a folder is skipped or raises (``on_missing`` = skip / raise). With
     ``bronze_path`` the rows are written partitioned by ingest_date (dynamic overwrite), so
@@ -51,7 +48,7 @@ def ingest_bronze(spark: SparkSession, landing_root: str, days: Iterable[dt.date
     """
     cols = list(columns)
     wanted = sorted(set(days))
-    pattern = os.path.join(landing_root, "{" + ",".join(d.isoformat() for d in wanted) + "}")
+    pattern = os.path.join(landing_root, "{" + ",".join(prefix + d.isoformat() for d in wanted) + "}")
     try:
         rows = read_csv_raw(spark, pattern, cols) if wanted else None
     except AnalysisException as error:
@@ -64,11 +61,10 @@ def ingest_bronze(spark: SparkSession, landing_root: str, days: Iterable[dt.date
         schema = text_schema(cols).add("ingest_date", "date").add("ingestion_timestamp", "timestamp") \
             .add("pipeline_run_id", "string").add("source_file", "string")
         return spark.createDataFrame([], schema)
-    day = F.to_date(F.regexp_extract("source_file", r"([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]*$", 1))
+    folder = re.escape(os.path.basename(landing_root.rstrip("/")))
+    day = F.to_date(F.regexp_extract("source_file", f"/{folder}/{re.escape(prefix)}([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/", 1))
     bronze = rows.select(
-        *cols, day.alias("ingest_date"),
-        F.make_timestamp(F.year(day), F.month(day), F.dayofmonth(day), F.lit(load_hour), F.lit(0), F.lit(0))
-        .alias("ingestion_timestamp"),
+        *cols, day.alias("ingest_date"), "ingestion_timestamp",
         F.concat(F.lit("run-"), F.date_format(day, "yyyyMMdd")).alias("pipeline_run_id"), "source_file")
     if on_missing == "raise":
         present = {r[0] for r in bronze.select("ingest_date").distinct().collect()}
@@ -77,7 +73,7 @@ def ingest_bronze(spark: SparkSession, landing_root: str, days: Iterable[dt.date
             raise FileNotFoundError(f"no landed folder for {missing[0]}")
     if bronze_path is not None:
         sinks.write_partitioned(bronze, bronze_path, "ingest_date")
-        bronze = spark.read.parquet(bronze_path).where(F.col("ingest_date").isin(wanted))
+        bronze = sinks.read_or_empty(spark, bronze_path, bronze).where(F.col("ingest_date").isin(wanted))
     return bronze
 
 

@@ -58,6 +58,12 @@ def write_partitioned_by(df: DataFrame, path: str, by: Sequence[str]) -> None:
        .partitionBy(*by).parquet(path))
 
 
+def saved_table(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate result to a new folder and read it from there, so that it is computed once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _partition_folder(path: str, by: str, value) -> str:
     text = HIVE_NULL if value is None else (value.isoformat() if isinstance(value, dt.date) else str(value))
     return os.path.join(path, f"{by}={text}")
@@ -86,6 +92,13 @@ def stored(df: DataFrame, path: str, by: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def _holding(target: DataFrame, keys: DataFrame, key: str, search: Column | None) -> DataFrame:
+    """Stored rows with one of the keys. The keys' range is a literal filter that Parquet statistics answer."""
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    within = F.lit(False) if lowest is None else F.col(key).between(F.lit(lowest), F.lit(highest))
+    return target.where(within if search is None else within & search).join(keys, key, "left_semi")
+
+
 def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str,
            search: Column | None = None, replaced: DataFrame | None = None) -> None:
     """Insert or replace rows by ``key``: the batch row wins. ``batch`` holds one row per key.
@@ -94,8 +107,9 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str,
     version of a record may no longer qualify for the table.
 
     Only partitions holding a batch key (before or after) are rewritten. Finding where the batch
-    keys live scans the key and partition columns of the target; ``search`` (a condition on the
-    partition column) narrows that scan when the caller knows how far back updates can reach.
+    keys live reads the key and partition columns of the target, and only of row groups whose keys reach
+    into the batch's range. ``search`` (a condition on the partition column) narrows that scan further
+    when the caller knows how far back updates can reach.
     """
     if not exists(spark, path):
         write_partitioned(batch, path, by)
@@ -103,7 +117,7 @@ def upsert(spark: SparkSession, batch: DataFrame, path: str, key: str, by: str,
     target = spark.read.parquet(path)
     batch = batch.select(*target.columns)
     keys = batch.select(key) if replaced is None else replaced.select(key)
-    moved = (target if search is None else target.where(search)).join(keys, key, "left_semi").select(by)
+    moved = _holding(target, keys, key, search).select(by)
     touched = sorted({r[0] for r in batch.select(by).union(moved).distinct().collect()},
                      key=lambda v: (v is None, v))
     scope = target.where(F.col(by).isin([v for v in touched if v is not None])
@@ -127,7 +141,7 @@ def merge_latest(spark: SparkSession, batch: DataFrame, path: str, key: str, by:
     target = spark.read.parquet(path)
     batch = batch.select(*target.columns)
     keys = batch.select(key).distinct()
-    moved = (target if search is None else target.where(search)).join(keys, key, "left_semi").select(by)
+    moved = _holding(target, keys, key, search).select(by)
     touched = sorted({r[0] for r in batch.select(by).union(moved).distinct().collect()},
                      key=lambda v: (v is None, v))
     scope = target.where(F.col(by).isin([v for v in touched if v is not None])

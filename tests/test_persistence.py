@@ -5,13 +5,15 @@ import datetime as dt
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import data_root
+from ledgerlake.operators.schema import load_conforming
 from ledgerlake.plans import medallion, payments_marts
 from ledgerlake.plans.gold import customer_ltv
 from ledgerlake.plans.quality_gate import FEED_SUITE, quality_gate
-from ledgerlake.sources import sinks
+from ledgerlake.sources import landing, sinks
 from ledgerlake.sources.tables import FEED_PAYLOAD_COLUMNS, read_table
 
 
@@ -123,3 +125,31 @@ def test_generic_incremental_load_takes_only_newer_rows(spark, tmp_path):
     assert sinks.incremental_load(spark, src, path, "k", "at", "d", [F.col("v").desc()]) == 0
     got = _rows(spark.read.parquet(path), "k", "v")
     assert got == [("k1", 3), ("k2", 2), ("k3", 5)]
+
+
+def test_breaking_batches_are_not_loaded(spark, tmp_path):
+    expected = spark.createDataFrame([], "id string, amount double").schema
+    rows = spark.createDataFrame([("a", 1.0, None), ("b", 2.0, 5.0)], "id string, amount double, discount double")
+    batches = {"added": rows, "removed": rows.drop("amount")}
+    assert load_conforming(batches, expected, str(tmp_path)) == {"added": True, "removed": False}
+    assert _rows(spark.read.parquet(str(tmp_path / "added")), "id", "discount_anomaly") == [("a", True), ("b", False)]
+    assert not os.path.exists(tmp_path / "removed")
+
+
+def test_landed_csv_files_keep_their_load_time(spark, tmp_path):
+    loaded = {"2026-01-05": 1_767_578_700, "2026-01-06": 1_767_665_100}
+    for day, seconds in loaded.items():
+        folder = str(tmp_path / "landing" / day)
+        spark.createDataFrame([(day, " 1 ", "")], "id string, n string, note string").coalesce(1).write.option("header", True) \
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(folder)
+        for file in os.listdir(folder):
+            os.utime(os.path.join(folder, file), (seconds, seconds))
+    days = [dt.date(2026, 1, 5), dt.date(2026, 1, 6), dt.date(2026, 1, 7)]
+    bronze = landing.ingest_bronze(spark, str(tmp_path / "landing"), days, str(tmp_path / "bronze"), columns=["id", "n", "note"])
+    assert {(r.id, r.n, r.note, r.ingest_date.isoformat(), int(r.ingestion_timestamp.timestamp())) for r in bronze.collect()} == {
+        (day, " 1 ", None, day, seconds) for day, seconds in loaded.items()}
+    with pytest.raises(FileNotFoundError):
+        landing.ingest_bronze(spark, str(tmp_path / "landing"), days, columns=["id", "n", "note"], on_missing="raise")
+    typed = landing.read_csv_inferred(spark, str(tmp_path / "landing" / "2026-01-05"))
+    assert typed.dtypes == [("id", "date"), ("n", "bigint"), ("note", "string")]
+    assert [tuple(r) for r in typed.collect()] == [(dt.date(2026, 1, 5), 1, None)]
