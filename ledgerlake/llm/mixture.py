@@ -5,6 +5,7 @@ of all its documents; the fraction that is left is sampled. Sampling works on cl
 about equal length, from the longest to the shortest, with a fixed number from each class. A class that
 can't be cut exactly passes its missing words on to the next, so a source's words come out close to
 its target. In a class, documents are ranked by random odds divided by inclusion odds, and the first are taken.
+Inclusion odds grow with a document's length, so of two in one class the longer is taken more often.
 """
 
 from __future__ import annotations
@@ -80,10 +81,14 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> D
     often as their source is copied whole. The choice depends on ids, sources and sizes alone, so
     reruns agree; rows that repeat a doc_id and size are taken or left together.
     """
+    length = F.greatest("size", F.lit(1))
+    random = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 11) + 0.5) / 2**53
+    # Odds over those of the class's shortest length: what all inclusion odds of a class share doesn't change ranks.
+    odds = random / (1 - random) / (length / F.pow(F.lit(CLASS_WIDTH), F.col("_class")))
     sized = (documents.withColumn("_source", F.struct(F.col("source").alias("name")))
-             .withColumn("_class", F.floor(F.log(F.greatest("size", F.lit(1))) / F.log(F.lit(CLASS_WIDTH))).cast("int"))
-             .withColumn("_random", (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(SEED)), 11) + 0.5) / 2**53))
-    slim = saved(sized.select("_source", "_class", "_random", "size"))
+             .withColumn("_class", F.floor(F.log(length) / F.log(F.lit(CLASS_WIDTH))).cast("int"))
+             .withColumn("_rank", odds / (1 + odds)))
+    slim = saved(sized.select("_source", "_class", "_rank", "size"))
     classes = slim.groupBy("_source", "_class").agg(F.count("*").alias("n"), F.sum("size").alias("class_words"))
     sizes = classes.groupBy("_source").agg(F.sum("class_words").alias("words"))
     targets = source_targets(sizes.select("_source.name", "words"), weights)
@@ -92,29 +97,27 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = WEIGHTS) -> D
                             F.floor(ratio).alias("copies"), (ratio - F.floor(ratio)).alias("fraction"))
     to_take = saved(_numbers_to_take(classes.where("class_words > 0").join(shares, "_source")))
 
-    # Rank by random odds over inclusion odds. Slices of the random numbers keep a large class apart.
-    inclusion = F.col("number") / F.col("n")
-    odds = F.col("_random") / (1 - F.col("_random")) * (1 - inclusion) / inclusion
+    # Ranks lie between 0 and 1, almost evenly. Slices of them keep a large class apart.
     ranked = (slim.where("size > 0").join(to_take.where("number > 0 and number < n"), ["_source", "_class"])
-              .withColumn("slice", F.floor(F.col("_random") * F.ceil(F.col("n") / RANKED_TOGETHER)))
-              .select("_source", "_class", "number", "slice", "_random", odds.alias("odds")))
+              .withColumn("slice", F.floor(F.col("_rank") * F.ceil(F.col("n") / RANKED_TOGETHER)))
+              .select("_source", "_class", "number", "slice", "_rank"))
     before = W.partitionBy("_source", "_class").orderBy("slice").rowsBetween(W.unboundedPreceding, -1)
     offsets = (ranked.groupBy("_source", "_class", "slice").agg(F.count("*").alias("in_slice"))
                .withColumn("offset", F.coalesce(F.sum("in_slice").over(before), F.lit(0))))
     last = (ranked.join(offsets, ["_source", "_class", "slice"]).where("offset < number and offset + in_slice >= number")
-            .withColumn("rank", F.col("offset") + F.row_number().over(
-                W.partitionBy("_source", "_class", "slice").orderBy("odds")))
-            .where("rank = number").select("_source", "_class", F.col("_random").alias("last_random")))
+            .withColumn("place", F.col("offset") + F.row_number().over(
+                W.partitionBy("_source", "_class", "slice").orderBy("_rank")))
+            .where("place = number").select("_source", "_class", F.col("_rank").alias("last_rank")))
     limits = (to_take.where("number > 0").join(last, ["_source", "_class"], "left")
-              .select("_source", "_class", F.coalesce("last_random", F.lit(1.0)).alias("last_random")))
+              .select("_source", "_class", F.coalesce("last_rank", F.lit(1.0)).alias("last_rank")))
     # One row per source and class, so that a large source's documents don't meet under one key.
     decisions = saved(
         classes.select("_source", "_class").join(shares, "_source").join(limits, ["_source", "_class"], "left")
-        .select("_source", "_class", F.col("source_words").alias("source_size"), "target", "copies", "last_random"))
+        .select("_source", "_class", F.col("source_words").alias("source_size"), "target", "copies", "last_rank"))
 
     own = [F.col(f"`{c}`") for c in documents.columns if c not in ("source_size", "target", "copies")]
-    sampled = F.coalesce((F.col("size") > 0) & (F.col("_random") <= F.col("last_random")), F.lit(False))
-    return (sized.select(*own, "_source", "_class", "_random")
+    sampled = F.coalesce((F.col("size") > 0) & (F.col("_rank") <= F.col("last_rank")), F.lit(False))
+    return (sized.select(*own, "_source", "_class", "_rank")
             .join(broadcast_if_short(decisions), ["_source", "_class"])
             .select(*own, "source_size", "target", (F.col("copies") + sampled.cast("long")).alias("copies")))
 

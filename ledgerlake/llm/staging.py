@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +16,29 @@ MOST_BROADCAST = 1_000_000
 TEXTS_AT_ONCE = 1000
 TEXT_BYTES_AT_ONCE = 4 << 20
 
+_BATCH_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": TEXTS_AT_ONCE,
+                   "spark.sql.execution.arrow.maxRecordsPerBatch": TEXTS_AT_ONCE,
+                   "spark.sql.execution.arrow.maxBytesPerBatch": TEXT_BYTES_AT_ONCE}
+
 
 def hold_few_texts(spark: SparkSession) -> None:
     """Make this session's tasks hold few texts at a time; Spark's defaults suit rows of a few numbers."""
-    spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(TEXTS_AT_ONCE))
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(TEXTS_AT_ONCE))
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BYTES_AT_ONCE))
+    for key, most in _BATCH_SETTINGS.items():
+        spark.conf.set(key, str(most))
+
+
+@contextmanager
+def settings_restored(spark: SparkSession) -> Iterator[None]:
+    """Give the session back the batch sizes that ``hold_few_texts`` changes meanwhile."""
+    before = {key: spark.conf.get(key, None) for key in _BATCH_SETTINGS}
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def saved(df: DataFrame) -> DataFrame:

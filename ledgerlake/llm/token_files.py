@@ -1,6 +1,6 @@
 """Token ids as Arrow files of equal-length sequences.
 
-Documents are encoded in ascending doc_id order and laid end to end. Each file covers a range of ids
+Documents are encoded in order, by default of their ids, and laid end to end. Each file covers a range of them
 and holds record batches with a fixed-size list of token ids and one of mask bits per sequence, so any
 sequence of a memory-mapped file can be read without copying. The mask is false in the padding at a
 file's end. Each sequence also names the documents that start in it, with their lengths.
@@ -19,7 +19,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -95,13 +96,14 @@ def _sequences(ids: np.ndarray, used: int, length: int, starting: list[list], id
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID,
-                      length: int = SEQUENCE_LENGTH) -> DataFrame:
+                      length: int = SEQUENCE_LENGTH, order: Column | None = None) -> DataFrame:
     """Write the encoded texts of documents (doc_id, text) and return one row per file.
 
     ``folder`` is a path or URI that all executors reach; ``tokenizer`` is a tokenizer's JSON
     definition. Null texts count as empty; each document ends with ``end_id``. Files have new names,
     and only those listed in the result count: an attempt that failed may leave others behind.
-    The rows have path, first_doc_id, n_documents and n_tokens, and ascend with first_doc_id.
+    The rows have path, part (which ascends with the order of the documents), first_doc_id, n_documents and
+    n_tokens. ``order`` is an expression over the documents that replaces the ascending doc_id.
     """
     uri = folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}"
     id_type = documents.schema["doc_id"].dataType.simpleString()
@@ -141,12 +143,14 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         writer.write_batch(_sequences(ids, used, length, starting[:len(ids) // length], kind))
         writer.close()
         sink.close()
-        yield pa.RecordBatch.from_arrays([pa.array([path]), first, pa.array([n_documents]), pa.array([total])],
-                                         names=["path", "first_doc_id", "n_documents", "n_tokens"])
+        part = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_arrays([pa.array([path]), pa.array([part]), first, pa.array([n_documents]), pa.array([total])],
+                                         names=["path", "part", "first_doc_id", "n_documents", "n_tokens"])
 
-    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    placed = documents.select("doc_id", "text", (F.col("doc_id") if order is None else order).alias("place"))
+    ordered = placed.repartitionByRange("place").sortWithinPartitions("place").drop("place")
     return saved(ordered.mapInArrow(
-        write, f"path string, first_doc_id {id_type}, n_documents bigint, n_tokens bigint"))
+        write, f"path string, part bigint, first_doc_id {id_type}, n_documents bigint, n_tokens bigint"))
 
 
 def read_token_files(files: DataFrame, folder: str) -> DataFrame:
@@ -184,7 +188,7 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                         yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
     # One row per file, so the running total over all of them is small.
-    before = W.orderBy("first_doc_id").rowsBetween(W.unboundedPreceding, -1)
+    before = W.orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     placed = files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
     return placed.repartition(max(1, files.count()), "path").mapInArrow(
         read, f"doc_id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
@@ -196,10 +200,10 @@ def tokenizer_definition() -> str:
         return file.read()
 
 
-def encode_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def encode_documents(spark: SparkSession, documents: DataFrame, order: Column | None = None) -> DataFrame:
     """Write documents as token files in the shared folder, and index them from what was written."""
     folder = new_run_dir(spark, "token_files")
-    return read_token_files(write_token_files(documents, folder, tokenizer_definition()), folder)
+    return read_token_files(write_token_files(documents, folder, tokenizer_definition(), order=order), folder)
 
 
 def token_report(spark: SparkSession, data_root: str) -> DataFrame:

@@ -158,12 +158,16 @@ def test_pipeline_keeps_what_each_stage_should(spark, data_root, odd_documents,
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, documents, data_root)
         assert kept.schema.simpleString() == documents.schema.simpleString(), name
-        assert stage(spark, odd_documents, data_root).columns == odd_documents.columns
+        odd = stage(spark, odd_documents, data_root)
+        assert odd.columns == odd_documents.columns
+        assert {(r["size"], r.number, r.row, r.score) for r in odd.collect()} == {(5, 1, "x", 0.5)}
         assert stage(spark, no_documents, data_root).count() == 0
         documents = spark.createDataFrame(kept.collect(), documents.schema)
         assert documents.count() > 0
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
     result = corpus_pipeline.run(spark, data_root)
     assert result.count() == documents.count()
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
 
 
 def test_pipeline_keeps_unlabelled_texts_with_letters(spark, odd_documents):
@@ -180,6 +184,23 @@ def test_pipeline_drops_rows_rather_than_ids(spark, tmp_path):
     copies = [(7, words(51, 60)), (None, words(52, 60))]
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, spark.createDataFrame((clean + copies) * 2, schema), str(tmp_path))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(clean, key=str)
-    leaked = [(1, f"see {passage}"), (None, f"{passage} again")]
+    changed = " ".join("other" if i % 9 == 4 else word for i, word in enumerate(passage.split()))
+    leaked = [(1, f"see {passage}"), (None, f"{passage} again"), (2, f"{words(55, 20)} {changed}")]
     kept = corpus_pipeline.drop_benchmark_passages(spark, spark.createDataFrame(leaked + clean, schema), str(tmp_path))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(clean, key=str)
+
+
+def test_longer_documents_of_a_class_are_taken_more_often(spark):
+    """Made-up sizes within one class of lengths; the source's target is about half of its words."""
+    sizes = spark.range(40_000).selectExpr("id AS doc_id", "CASE WHEN id % 4 = 0 THEN 'b' ELSE 'a' END AS source",
+                                           "CASE WHEN id % 2 = 0 THEN 960L ELSE 1045L END AS size")
+    rows = mix_sources(sizes).where("source = 'a'").groupBy("size").agg(F.avg("copies").alias("share")).orderBy("size").collect()
+    assert rows[0].share < rows[1].share < rows[0].share + 0.1
+
+
+def test_repeats_lie_apart_in_token_files(spark):
+    """One made-up text that the mixture took three times, among others."""
+    texts = spark.createDataFrame([(i // 3, words(i // 3, 5)) for i in range(300)], "doc_id long, text string").repartition(2)
+    found = sorted(corpus_pipeline.write_tokens(spark, texts, "").collect(), key=lambda r: r.start)
+    neighbours = sum(a.doc_id == b.doc_id for a, b in zip(found, found[1:]))
+    assert len(found) == 300 and neighbours < 30
