@@ -16,12 +16,23 @@ from ledgerlake.llm.contamination import find_contamination
 from ledgerlake.llm.language_id import UNDETERMINED, identify_language, train_language_model
 from ledgerlake.llm.mixture import mix_sources, word_count
 from ledgerlake.llm.near_duplicates import find_near_duplicates
-from ledgerlake.llm.staging import broadcast_if_short, hold_few_texts, saved
+from ledgerlake.llm.staging import broadcast_if_short, hold_few_texts, saved, settings_restored
 from ledgerlake.llm.token_files import encode_documents
 from ledgerlake.session import new_run_dir
 
 #: Column with the number of a document's row, within a stage.
 ROW = "_document_row"
+#: Columns that the stages read or change.
+USED = ("doc_id", "text", "lang", "source")
+
+
+def _set_aside(docs: DataFrame) -> DataFrame:
+    """Rename all columns that no stage uses, so that an operator's own columns can't take their place."""
+    return docs.withColumnsRenamed({c: f"_own_{c}" for c in docs.columns if c not in USED})
+
+
+def _brought_back(docs: DataFrame, columns: list[str]) -> DataFrame:
+    return docs.select(*[F.col(f"`{c}`" if c in USED else f"`_own_{c}`").alias(c) for c in columns])
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +41,11 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     If no document is labelled, there is nothing to learn languages from, and they stay null.
     """
     hold_few_texts(spark)
-    identified = identify_language(docs, train_language_model(docs))
+    identified = identify_language(_set_aside(docs), train_language_model(docs))
     known = F.col("lang_pred") != UNDETERMINED
-    return (identified.where(known | F.col("text").rlike(r"\p{L}"))
-            .withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))).select(*docs.columns))
+    kept = (identified.where(known | F.col("text").rlike(r"\p{L}"))
+            .withColumn("lang", F.coalesce("lang", F.when(known, F.col("lang_pred")))))
+    return _brought_back(kept, docs.columns)
 
 
 def _numbered_rows(docs: DataFrame) -> DataFrame:
@@ -68,26 +80,26 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten or more consecutive words of a benchmark item."""
+    """Drop documents that repeat a benchmark item, or ten or more consecutive words of it, also with a few words changed."""
     hold_few_texts(spark)
     rows = _numbered_rows(docs)
     benchmark = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    found = find_contamination(_texts_by_row(rows), benchmark, near=False)
-    return _without(rows, found.where(F.col("n_hit") > 0).select(F.col("doc_id").alias(ROW)))
+    found = find_contamination(_texts_by_row(rows), benchmark)
+    return _without(rows, found.where((F.col("n_hit") > 0) | (F.size("near_items") > 0)).select(F.col("doc_id").alias(ROW)))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample and repeat documents so that each source has its target share of the words."""
     hold_few_texts(spark)
-    mixed = mix_sources(docs.withColumn("size", word_count(F.col("text"))))
-    return (mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(*docs.columns))
+    mixed = mix_sources(_set_aside(docs).withColumn("size", word_count(F.col("text"))))
+    repeated = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return _brought_back(repeated, docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write token files, and return where each document lies in them."""
+    """Write token files in random order, which sets repeats of a document apart, and return where each document lies."""
     hold_few_texts(spark)
-    return encode_documents(spark, docs)
+    return encode_documents(spark, docs, order=F.xxhash64(F.monotonically_increasing_id()))
 
 
 STAGES = [
@@ -103,9 +115,10 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table and return the result of the last."""
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
     folder = new_run_dir(spark, "corpus_pipeline")
-    for name, stage in STAGES:
-        path = os.path.join(folder, name)
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+    with settings_restored(spark):
+        for name, stage in STAGES:
+            path = os.path.join(folder, name)
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+            docs = spark.read.schema(result.schema).parquet(path)
     return docs
