@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.staging import broadcast_if_short, saved
+from ledgerlake.llm.staging import saved
 from ledgerlake.llm.words import ALPHANUMERIC_WORDS, mix, text_slices, word_hashes
 from ledgerlake.session import new_run_dir
 
 BEST = 50
 #: Query words, repeats within an item aside, that one search over the index handles; more take more searches.
 WORDS_PER_PASS = 100_000
+#: Pairs of a document and an item that may be broadcast, some 32 MB; more are joined by a shuffle.
+MOST_BROADCAST_PAIRS = 4_000_000
 #: A block holds at most so many documents of about the same number of terms.
 BLOCK_DOCUMENTS = 1024
 #: Signature bits per entry, slices per entry, and the longest signature.
@@ -273,7 +275,10 @@ def _scored(documents: DataFrame, candidates: DataFrame, queries: Queries) -> Da
                      pa.array(scores, pa.int64())], names=["item", "doc_id", "score"])
 
     kind = documents.schema["doc_id"].dataType.simpleString()
-    return (_keyed(documents).join(broadcast_if_short(saved(candidates)), "key").select("doc_id", "text", "items")
+    candidates = saved(candidates)
+    pairs = candidates.agg(F.sum(F.size("items"))).first()[0] or 0
+    few = F.broadcast(candidates) if pairs <= MOST_BROADCAST_PAIRS else candidates
+    return (_keyed(documents).join(few, "key").select("doc_id", "text", "items")
             .mapInArrow(score, f"item bigint, doc_id {kind}, score bigint").where("score > 0"))
 
 

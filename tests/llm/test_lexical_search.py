@@ -42,6 +42,7 @@ def _brute_force(documents, items, best):
 def test_search_of_odd_tables(spark, odd_documents, no_documents, tmp_path, monkeypatch, words_per_pass):
     monkeypatch.setattr(lexical_search, "WORDS_PER_PASS", words_per_pass)
     monkeypatch.setattr(lexical_search, "BLOCK_DOCUMENTS", 7)
+    monkeypatch.setattr(lexical_search, "MOST_BROADCAST_PAIRS", words_per_pass)
     texts = [(row.doc_id, row.text) for row in odd_documents.collect()]
     items = [("a", "ONE two four"), ("b", None), ("c", "?!"), ("d", texts[9][1]), ("e", "a b a b smile"), ("f", "nowhere"),
              ("a", "ONE two four"), (None, "three ünder 12")]
