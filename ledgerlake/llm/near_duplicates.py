@@ -5,7 +5,8 @@ bits of the smallest shingle hash in it. Bands of six registers form keys; docum
 are candidates. Texts with the same shingle set are one class from the start. In a small group of
 candidates all are compared with each other. In a larger one, each is compared with the group's first
 document and with its neighbour in a random order, which differs from band to band. That links most of a large
-group at little cost. Whatever it leaves apart is then compared in full: in blocks, with all others of the group.
+group at little cost. Whatever it leaves apart is then compared, in blocks, with all documents that share one of
+its rarest shingles, as sets that are similar enough must.
 """
 
 from __future__ import annotations
@@ -163,17 +164,63 @@ def _links(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> D
             .select("a", "b", "text_a", "text_b").mapInArrow(confirm, schema))
 
 
-def _blocks(members: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
-    """Blocks in which the documents of large groups meet those that no link connects them with yet.
+def _listed_shingles(documents: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """One row for each document of ``ids`` and shingle of its text."""
 
-    Groups with the same first document are mostly the same documents, so they are taken as one. Its
-    largest component needs no comparison within itself: each block has a part of the others (``apart``)
-    and a part of all.
-    """
-    large = groups.where(F.col("n") > SMALL_GROUP).select("band", "first")
-    placed = saved(members.join(broadcast_if_short(large), "band").select("first", "doc_id", "n_shingles").distinct()
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, own in enumerate(_shingle_sets(batch.column("text"), size)):
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(np.full(len(own), row))), pa.array(own.view(np.int64))],
+                    names=["doc_id", "shingle"])
+
+    id_type = documents.schema["doc_id"].dataType.simpleString()
+    return _texts_of(documents, ids).mapInArrow(listed, f"doc_id {id_type}, shingle bigint")
+
+
+def _open_members(members: DataFrame, groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Documents (doc_id, n_shingles, component) of the large groups that links have not made one component."""
+    large = groups.where(F.col("n") > SMALL_GROUP).select("band")
+    placed = saved(members.join(broadcast_if_short(large), "band")
                    .join(components, F.col("doc_id") == F.col("node"), "left")
-                   .select("first", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+                   .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+    still_open = (placed.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+                  .where("least < most").select("band"))
+    return saved(placed.join(still_open, "band").select("doc_id", "n_shingles", "component").distinct())
+
+
+def _sharing_rare_shingles(placed: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Groups (first, doc_id, n_shingles, component) of documents that may still be linked.
+
+    Order the shingles of every set from rare to frequent. From the first one that two sets share, each has only
+    so many left (``left``), and no more can be common. That bounds the size of a partner (``most``): pages that
+    differ from each other in a ninth of their shingles or more find none of their own size, however many
+    pages share the rest. Documents meet under the shingles at which a partner of another component is possible.
+    """
+    listed = _listed_shingles(documents, placed.select("doc_id"), size)
+    shared = listed.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    frequent_first = W.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("shingle"))
+    postings = saved(listed.join(shared, "shingle").withColumn("left", F.dense_rank().over(frequent_first))
+                     .join(placed, "doc_id").where(F.col("left") * 100 >= F.col("n_shingles") * percent)
+                     .withColumn("most", F.expr(f"left * {100 + percent}L div {percent} - n_shingles")).drop("n", "left"))
+    bounds = (postings.groupBy("shingle")
+              .agg(F.min("n_shingles").alias("smallest"), F.max("most").alias("largest"),
+                   F.min("component").alias("component_a"), F.max("component").alias("component_b"))
+              .where("component_a < component_b and smallest <= largest").drop("component_a", "component_b"))
+    possible = saved(postings.join(bounds, "shingle").where("most >= smallest and n_shingles <= largest")
+                     .select("shingle", "doc_id", "n_shingles", "component"))
+    firsts = (possible.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.min("component").alias("component_a"),
+                                              F.max("component").alias("component_b"))
+              .where("component_a < component_b").select("shingle", "first"))
+    return possible.join(firsts, "shingle").select("first", "doc_id", "n_shingles", "component").distinct()
+
+
+def _blocks(placed: DataFrame) -> DataFrame:
+    """Blocks in which the documents of a group meet those that no link connects them with yet.
+
+    A group's largest component needs no comparison within itself: each block has a part of the others
+    (``apart``) and a part of all.
+    """
     size = F.struct(F.count("*").alias("n"), F.sum("n_shingles").alias("shingles"), "component")
 
     def parts(n: Column, shingles: Column) -> Column:
@@ -275,7 +322,8 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     groups = saved(members.groupBy("band").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1"))
     pairs = saved(_plausible(_candidates(members, groups), sketches, percent))
     components = connected_components(_links(pairs, documents, shingle_words, percent))
-    missed = saved(_links_in_blocks(saved(_blocks(members, groups, components)), documents, shingle_words, percent))
+    candidates = saved(_sharing_rare_shingles(_open_members(members, groups, components), documents, shingle_words, percent))
+    missed = saved(_links_in_blocks(saved(_blocks(candidates)), documents, shingle_words, percent))
     if not missed.isEmpty():
         components = connected_components(components.toDF("a", "b").unionByName(missed))
     component = F.coalesce("component", "representative")

@@ -12,9 +12,12 @@ from made_up import words
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.contamination import contamination_report, find_contamination
 from ledgerlake.llm.fingerprints import anchors, compare_with_next, fingerprint_report
+from ledgerlake.llm import near_duplicates
 from ledgerlake.llm.near_duplicates import (common_shingles, estimated_similarity, find_near_duplicates, near_duplicate_report,
                                             registers_of)
 
+links_in_blocks = near_duplicates._links_in_blocks
+
 
 def lowered(text):
     return re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
@@ -92,6 +95,34 @@ def test_single_links_within_a_large_group_are_found(spark, monkeypatch):
     check_groups(found, texts, 4)
 
 
+def template_pages(n, own_words):
+    """Made-up pages of 400 words that share all but a run of their own; every 50th page has a near copy."""
+    template, texts = words(6, 400).split(), {}
+    for i in range(n):
+        page = template[:100] + words(1000 + i, own_words).split() + template[100 + own_words:]
+        texts[2 * i] = " ".join(page)
+        if i % 50 == 0:
+            texts[2 * i + 1] = " ".join(page[:-9] + ["edited"] * 9)
+    return texts
+
+
+@pytest.mark.parametrize("own_words", [48, 70])
+def test_pages_of_one_template_are_not_compared_with_each_other(spark, monkeypatch, own_words):
+    compared = []
+
+    def counted(blocks, *others):
+        sides = blocks.groupBy("first", "of_parts", "of_parts_apart").pivot("apart", [True, False]).count()
+        compared.append(sum((r["true"] or 0) * (r["false"] or 0) for r in sides.collect()))
+        return links_in_blocks(blocks, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links_in_blocks", counted)
+    texts = template_pages(300, own_words)
+    found = find_near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), 4).collect()
+    check_groups(found, texts, 4)
+    assert len({r.component_id for r in found}) == 300
+    assert compared[0] <= len(texts)
+
+
 def test_common_shingles_match_set_intersections():
     chosen = np.random.default_rng(2)
     a, b = ([np.unique(chosen.integers(0, 300, n, dtype=np.uint64)) for n in sizes] for sizes in ((0, 5, 90, 200), (1, 0, 150)))
