@@ -2,8 +2,8 @@
 
 Assignments to secret-like names, cloud access key ids and long hexadecimal strings are reported by
 their pattern. Any other base64 or hexadecimal string is reported only if decoding shows what it is:
-a DER-encoded key whose nested lengths add up, an SSH key whose fields fill it exactly, or a signed
-token whose header names its algorithm.
+a private key in DER whose nested lengths add up, one in OpenSSH's own format, or a signed token whose header
+names its algorithm. Public keys and certificates are no secrets.
 """
 
 from __future__ import annotations
@@ -34,42 +34,37 @@ _ENCODED = re.compile(r"(?:(?<![A-Za-z0-9+/=])(?!(?<=\\)[nrt])|(?<=\\[nrt]))"
                       r"[A-Za-z0-9+/]{40,}+(?:%s[A-Za-z0-9+/]++)*+={0,2}" % _BREAK.pattern)
 
 
-def _fields(data: bytes) -> int | None:
-    """Number of DER elements that fill ``data`` exactly, or None if their lengths don't add up."""
-    at = count = 0
+def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
+    """Tags and contents of the DER elements that fill ``data`` exactly, or None if their lengths don't add up."""
+    at, found = 0, []
     while at < len(data):
         if at + 2 > len(data):
             return None
-        length, at = data[at + 1], at + 2
+        tag, length, at = data[at], data[at + 1], at + 2
         if length & 0x80:
             size = length & 0x7F
             if not 1 <= size <= 4 or at + size > len(data):
                 return None
             length, at = int.from_bytes(data[at:at + size]), at + size
+        if at + length > len(data):
+            return None
+        found.append((tag, data[at:at + length]))
         at += length
-        count += 1
-    return count if at == len(data) else None
-
+    return found
 
-def is_der_key(data: bytes) -> bool:
-    """A sequence that spans all of ``data`` and holds two or more elements with lengths that fit."""
-    if len(data) < 32 or data[0] != 0x30 or _fields(data) != 1:
-        return False
-    head = 2 + (data[1] & 0x7F if data[1] & 0x80 else 0)
-    body = data[head:]
-    return body[:1] in (b"\x02", b"\x30") and (_fields(body) or 0) >= 2
 
+def is_private_der_key(data: bytes) -> bool:
+    """A DER sequence that fills ``data`` and is built like a private key.
 
-def is_ssh_key(data: bytes) -> bool:
-    """A private key in OpenSSH's own format, or length-prefixed fields that start with a key type."""
-    if data.startswith(b"openssh-key-v1\0"):
-        return True
-    at, first = 0, None
-    while at + 4 <= len(data):
-        length = int.from_bytes(data[at:at + 4])
-        first = data[4:4 + length] if first is None else first
-        at += 4 + length
-    return at == len(data) and bool(first) and first.startswith((b"ssh-", b"ecdsa-"))
+    Private keys start with a small version number; encrypted ones are an algorithm and a string of octets.
+    Public keys, certificates and signatures have neither form.
+    """
+    whole = _elements(data) if len(data) >= 32 and data[0] == 0x30 else None
+    parts = _elements(whole[0][1]) if whole and len(whole) == 1 else None
+    if not parts or len(parts) < 2:
+        return False
+    tag, value = parts[0]
+    return (tag == 0x02 and len(value) == 1 and value[0] <= 3) or [t for t, _ in parts] == [0x30, 0x04]
 
 
 def is_signed_token(header: str) -> bool:
@@ -86,7 +81,7 @@ def _is_key(candidate: str, decode) -> bool:
         data = decode(candidate)
     except (ValueError, binascii.Error):
         return False
-    return is_der_key(data) or is_ssh_key(data)
+    return data.startswith(b"openssh-key-v1\0") or is_private_der_key(data)
 
 
 def _from_base64(text: str) -> bytes:
