@@ -18,8 +18,10 @@ from ledgerlake.llm.ordering import numbered
 
 #: Hashes in a fingerprint.
 FINGERPRINT_HASHES = 64
-#: Characters after which a long run without white space is cut, so that scripts without spaces work too.
+#: Characters after which a long run without white space is cut.
 LONGEST_WORD = 12
+#: Characters of scripts that put no spaces between words (Thai to Burmese, Khmer, kana and Han); each counts as a word.
+UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
 
 def _let(value: Column, body) -> Column:
@@ -33,7 +35,7 @@ def anchors(text: Column) -> Column:
     The position is the number of words before the run. A text with fewer than four words has one anchor, of
     all its words.
     """
-    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]{1,%d}" % LONGEST_WORD), F.lit(0))
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D%s]{1,%d}|[%s]" % (UNSPACED, LONGEST_WORD, UNSPACED)), F.lit(0))
 
     def anchor(position: Column, value: Column) -> Column:
         return F.struct(position.alias("position"), value.alias("hash"))
@@ -80,10 +82,11 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     The edit replaces the last half of a text's characters by the first as many, or all, of the next
     document in ascending doc_id; the first follows the last. Returns doc_id, n_chars, edited_sha256,
     fingerprint, edited_fingerprint, near_edited and near_next. Null texts count as empty. Rows that repeat
-    a doc_id keep a row each; as a next document, the smallest text stands for its id.
+    a doc_id keep a row each; as a next document, the smallest text stands for its id. Rows without an id
+    have no place in the order: an empty text follows them, and they follow nothing.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = numbered(texts.select("doc_id").distinct(), "doc_id")
+    ids = numbered(texts.select("doc_id").where("doc_id is not null").distinct(), "doc_id")
     count = F.broadcast(ids.agg(F.count("*").alias("count")))
     previous = ids.crossJoin(count).select(F.pmod(F.col("number") + 1, "count").alias("number"), F.col("doc_id").alias("previous_id"))
     followers = ids.select("doc_id", "number").join(previous, "number").drop("number")
@@ -92,7 +95,8 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
                  .agg(F.min("text").alias("next_text")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    compared = (texts.join(following, "doc_id").withColumn("edited", edited)
+    compared = (texts.join(following, "doc_id", "left").withColumn("next_text", F.coalesce("next_text", F.lit("")))
+                .withColumn("edited", edited)
                 .select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                         *[anchors(F.col(c)).alias(c) for c in ("text", "edited", "next_text")])
                 .select("doc_id", "n_chars", "edited_sha256",

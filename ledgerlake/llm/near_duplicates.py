@@ -306,7 +306,8 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     Returns one row per input row: doc_id, n_shingles, component_id (the smallest doc_id that links
     reach, the own one included) and kept (whether that is the own one). Null texts and texts without
     words have no shingles and link with nothing; a text with fewer words than a shingle has its whole
-    sequence as its only one. Rows that repeat a doc_id are each grouped by their own text.
+    sequence as its only one. Rows that repeat a doc_id are each grouped by their own text. A row without an id
+    can't stand for a group: it joins the group of an equal text that has one, or else has no component and is kept.
     """
     sketches = saved(_sketches(documents, shingle_words))
     # Equal sets are one class, represented by its smallest document; empty sets stay alone.
@@ -328,7 +329,7 @@ def find_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
         components = connected_components(components.toDF("a", "b").unionByName(missed))
     component = F.coalesce("component", "representative")
     return (represented.join(components, F.col("representative") == F.col("node"), "left")
-            .select("doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")))
+            .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept")))
 
 
 def near_duplicate_report(spark: SparkSession, data_root: str) -> DataFrame:

@@ -219,6 +219,30 @@ def test_fingerprints_of_odd_texts(odd_documents, no_documents):
     assert len(alone) == 1 and alone[0].near_next == 1
 
 
+@pytest.mark.parametrize("shift", [0, 1, 7])
+def test_anchors_of_unspaced_scripts_dont_depend_on_where_a_passage_starts(spark, shift):
+    """Random Han characters, made up for the test."""
+    chosen = random.Random(8)
+    han = lambda n: "".join(chr(chosen.randint(0x4E00, 0x9FA0)) for _ in range(n))
+    passage = han(600)
+    texts = [(1, han(40) + passage), (2, han(40 + shift) + passage)]
+    found = compare_with_next(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r.near_next > 0.7 for r in found)
+
+
+def test_rows_without_an_id_come_back(spark):
+    text = words(80, 60)
+    rows = [(None, text), (4, text), (None, words(81, 60)), (None, None), (9, words(82, 60))]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = [(r.doc_id, r.component_id, r.kept) for r in find_near_duplicates(frame).collect()]
+    assert sorted(groups, key=str) == sorted(
+        [(None, 4, False), (4, 4, True), (None, None, True), (None, None, True), (9, 9, True)], key=str)
+    compared = compare_with_next(frame).collect()
+    assert len(compared) == 5
+    assert [r.edited_sha256 for r in compared if r.doc_id is None and r.n_chars == len(text)][:1] == [
+        hashlib.sha256(text[:len(text) - len(text) // 2].encode()).hexdigest()]
+
+
 def test_anchors_locate_a_short_passage_in_long_texts(spark):
     passage = words(60, 60)
     texts = [(1, f"{words(61, 9000)} {passage} {words(62, 9000)}"), (2, f"{words(63, 4000)} {passage} {words(64, 14000)}")]
