@@ -43,8 +43,9 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Data
     """Drop widespread lines from documents (doc_id, text, source as the site).
 
     Returns doc_id, text, n_lines and n_removed for every row. Lines are compared without outer white
-    space; blank lines stay, as they only set paragraphs apart. Null texts stay null and have no lines; a text of boilerplate alone becomes empty. Copies of a whole
-    document on many sites spread its lines too, so remove duplicate documents first to keep one.
+    space; blank lines stay, as they only set paragraphs apart. Null texts stay null and have no lines; a text of
+    boilerplate alone becomes empty. Rows without an id are cleaned too. Copies of a whole document on many sites
+    spread its lines too, so remove duplicate documents first to keep one.
     """
     lines = F.split("text", "\n")
     keys = F.transform(F.filter(lines, lambda line: _bare(line) != ""), _line_key)
@@ -53,7 +54,9 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Data
     own = (placed.select("doc_id", "line").join(widespread, "line", "left_semi")
            .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
     kept = F.filter(lines, lambda line: ~F.array_contains("dropped", _line_key(line)))
-    return (documents.select("doc_id", "text").join(own, "doc_id", "left")
+    # Rows without an id share one set of lines to drop, which is right for each of them: all its lines are widespread.
+    own = own.withColumnRenamed("doc_id", "own_id")
+    return (documents.select("doc_id", "text").join(own, F.col("doc_id").eqNullSafe(F.col("own_id")), "left")
             .withColumn("kept", F.when(F.col("dropped").isNotNull(), kept))
             .select("doc_id", F.coalesce(F.array_join("kept", "\n"), "text").alias("text"),
                     F.coalesce(F.size(lines), F.lit(0)).cast("long").alias("n_lines"),

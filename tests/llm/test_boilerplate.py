@@ -47,3 +47,9 @@ def test_short_notices_go_and_blank_lines_stay(spark):
 def test_odd_tables(odd_documents, no_documents):
     assert remove_boilerplate(odd_documents).count() == odd_documents.count()
     assert remove_boilerplate(no_documents).collect() == []
+
+
+def test_rows_without_an_id_lose_their_boilerplate_too(spark):
+    rows = [(None if i % 2 else i, f"own line {i}\nshared line", f"site{i}") for i in range(12)]
+    found = remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted(r.text for r in found) == sorted(f"own line {i}" for i in range(12))
