@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from helpers import data_root
 from ledgerlake.streaming import failures, jobs
+from ledgerlake.streaming.settlements import watch_settlements
 
 SCHEMA = "transaction_id string, amount string, currency string, ingestion_timestamp timestamp"
 
@@ -129,3 +131,31 @@ def test_failure_monitor_counts_every_attempt_once(spark, tmp_path):
     expected = sorted([("UPI", "10 10", 12, 4, 33.33, True), (None, "10 10", 1, 1, 100.0, False), ("UPI", "29 01", 1, 1, 100.0, False)], key=str)
     assert hours() == expected
     assert hours() == expected
+
+
+def test_settlement_watch_resumes_and_raises_each_alert_once(spark, tmp_path):
+    """Settlements may come before their purchase, twice or not at all; the rows are made up for the test."""
+    def at(day):
+        return dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc)
+
+    feed_schema = spark.read.parquet(os.path.join(data_root("sf0.001"), "txn_raw.parquet")).schema
+    settlement_schema = "transaction_id string, settlement_status string, settled_at timestamp"
+    feed, settled, folder = (str(tmp_path / name) for name in ("feed", "settled", "watch"))
+
+    def arrive(payments, settlements):
+        rows = [{"transaction_id": t, "amount": str(amount), "txn_ts": f"2026-01-{day:02d} 00:00:00", "status": status, "transaction_type": "purchase",
+                 "ingestion_timestamp": at(day + 1)} for t, amount, day, status in payments]
+        spark.createDataFrame([tuple(r.get(f.name) for f in feed_schema) for r in rows], feed_schema).write.mode("append").parquet(feed)
+        spark.createDataFrame(settlements, settlement_schema).write.mode("append").parquet(settled)
+        found = watch_settlements(spark, feed, feed_schema, settled, spark.read.parquet(settled).schema, folder)
+        return {r.transaction_id: (int(r.amount), r.alert) for r in found.collect()}
+
+    first = arrive([("late", 5, 1, "completed"), ("never", 6, 1, "completed"), ("never", 7, 1, "completed"), ("failed", 1, 1, "failed"),
+                    ("exact", 1, 1, "completed")],
+                   [("exact", "SETTLED", at(5)), ("early", "SETTLED", at(6)), ("late", "FAILED", at(3)), ("other", "SETTLED", at(8))])
+    assert first == {"late": (5, "UNSETTLED"), "never": (7, "UNSETTLED")}
+    second = arrive([("early", 1, 4, "completed"), ("never", 7, 1, "completed"), ("not_due", 1, 9, "completed")],
+                    [("late", "SETTLED", at(9)), ("late", "SETTLED", at(10)), ("other", "PENDING", at(13))])
+    assert second == {"late": (5, "LATE"), "never": (7, "UNSETTLED")}
+    raised = spark.read.parquet(os.path.join(folder, "raised")).select("transaction_id", "alert").collect()
+    assert sorted(tuple(r) for r in raised) == [("late", "UNSETTLED"), ("never", "UNSETTLED")]
