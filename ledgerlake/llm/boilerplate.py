@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.staging import broadcast_if_short, saved
+
 #: Distinct sites from which on a line is boilerplate.
 MIN_SITES = 10
 #: Relative standard deviation of a sketch; estimates within four of these of the threshold are checked.
@@ -28,15 +30,18 @@ def _line_key(line):
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Keys of lines (line, site) found on at least ``min_sites`` distinct sites; a null site doesn't count."""
+    """Keys of lines (line, site) found on at least ``min_sites`` distinct sites; a null site doesn't count.
+
+    The few lines that may be widespread go to where the others lie, so a very common line is never gathered in one task.
+    """
     spread = lines.groupBy("line").agg(F.approx_count_distinct("site", SKETCH_ERROR).alias("sites"))
     margin = 4 * SKETCH_ERROR * min_sites
-    possible = spread.where(F.col("sites") >= min_sites - margin)
+    possible = saved(spread.where(F.col("sites") >= min_sites - margin))
     clear = possible.where(F.col("sites") > min_sites + margin).select("line")
     near = possible.where(F.col("sites") <= min_sites + margin).select("line")
-    counted = (lines.join(near, "line", "left_semi").where(F.col("site").isNotNull()).distinct()
+    counted = (lines.join(broadcast_if_short(near), "line", "left_semi").where(F.col("site").isNotNull()).distinct()
                .groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites).select("line"))
-    return clear.unionByName(counted)
+    return saved(clear.unionByName(counted))
 
 
 def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
@@ -51,7 +56,7 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> Data
     keys = F.transform(F.filter(lines, lambda line: _bare(line) != ""), _line_key)
     placed = documents.select("doc_id", F.col("source").alias("site"), F.explode(keys).alias("line"))
     widespread = widespread_lines(placed.select("line", "site"), min_sites)
-    own = (placed.select("doc_id", "line").join(widespread, "line", "left_semi")
+    own = (placed.select("doc_id", "line").join(broadcast_if_short(widespread), "line", "left_semi")
            .groupBy("doc_id").agg(F.collect_set("line").alias("dropped")))
     kept = F.filter(lines, lambda line: ~F.array_contains("dropped", _line_key(line)))
     # Rows without an id share one set of lines to drop, which is right for each of them: all its lines are widespread.
