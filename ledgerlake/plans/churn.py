@@ -7,8 +7,7 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
@@ -53,13 +52,15 @@ def churn_forecast(silver: DataFrame, score_date: dt.date = SCORE_DATE) -> DataF
     """
     days = customer_days(silver.where(F.col("transaction_date") <= F.lit(score_date)))
     examples = reduce(DataFrame.unionByName, [_learned(days, score_date - dt.timedelta(HORIZON_DAYS * k)) for k in range(1, MONTHS_LEARNED + 1)])
-    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features")
     scored = behaviour(days, score_date)
     if examples.isEmpty():
         return scored.select("customer_id", "txn_count", F.lit(0.5).alias("churn_probability"))
-    model = LogisticRegression(regParam=0.001).fit(vectors.transform(examples).select("features", "label"))
-    return model.transform(vectors.transform(scored)).select(
-        "customer_id", "txn_count", vector_to_array("probability")[1].alias("churn_probability"))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples)
+    model = LogisticRegression(regParam=0.001).fit(vectors.select("features", "label"))
+    # The weights are applied as columns: model.transform sends the model's training summary to the tasks, and with it the
+    # session, which can't be sent once any rows have been observed in it.
+    weighted = reduce(Column.__add__, [F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)])
+    return scored.select("customer_id", "txn_count", (1 / (1 + F.exp(-(weighted + model.intercept)))).alias("churn_probability"))
 
 
 def build_churn_forecast(spark: SparkSession, root: str) -> DataFrame:

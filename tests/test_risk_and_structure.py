@@ -5,6 +5,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from helpers import assert_same, data_root, duckdb_over
@@ -104,3 +105,13 @@ def test_forecast_ignores_later_rows_and_needs_no_history(spark):
     steady = spark.createDataFrame([("A", dt.date(2026, 1, 1) + dt.timedelta(k)) for k in range(150)], first.schema)
     (only,) = churn.churn_forecast(steady).collect()
     assert only.txn_count == 150 and 0 <= only.churn_probability <= 0.5
+
+
+def test_forecast_works_in_a_session_that_observed_rows(spark):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count("*").alias("n")).collect()
+    assert rows.get == {"n": 3}
+    table = spark.createDataFrame([(who, dt.date(2026, 1, 1) + dt.timedelta(k)) for who, last in (("gone", 70), ("steady", 150)) for k in range(last)],
+                                  "customer_id string, transaction_date date")
+    found = {r.customer_id: r.churn_probability for r in churn.churn_forecast(table).collect()}
+    assert 0 <= found["steady"] < 0.5 < found["gone"] <= 1
