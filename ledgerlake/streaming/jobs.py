@@ -46,8 +46,18 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType, files_per
             .parquet(folder))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def run_batches(stream: DataFrame, handler, checkpoint: str) -> None:
+    """Hand every micro-batch that is due to ``handler(batch, batch_id)``.
+
+    Streams switch adaptive execution off, which would cut a batch of any size into as many pieces as there are
+    shuffle partitions, and write a file for each piece and partition of a table. These streams hold no state of
+    their own, so it is switched on again.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.sparkSession.conf.set("spark.sql.adaptive.enabled", "true")
+        handler(batch, batch_id)
+
+    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
@@ -77,7 +87,7 @@ def quality_ingest(spark: SparkSession, landing: str, schema: StructType, clean_
         finally:
             routed.unpersist()
 
-    _run(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint)
+    run_batches(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint)
 
 
 def first_arrival_dedup(spark: SparkSession, landing: str, schema: StructType, out_path: str, state_path: str,
@@ -87,32 +97,27 @@ def first_arrival_dedup(spark: SparkSession, landing: str, schema: StructType, o
     within ``delay`` of the kept one, across micro-batches and restarts."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(~is_blank(key)).withColumn(key, trim_any(key))
-        first = keep_first(rows, [key], [F.col(event_time).asc_nulls_last()])
-        first = first.persist()
-        try:
-            seconds = int(delay.total_seconds())
-            horizon = first.agg(F.date_format(F.timestamp_seconds(F.unix_seconds(F.min(event_time)) - seconds),
-                                              "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
-            if horizon is None:
-                return
-            if sinks.exists(spark, state_path):
-                seen = (spark.read.parquet(state_path)
-                        .where((F.col("kept_date") >= F.lit(horizon[:10]).cast("date")) & (F.col("batch_id") < batch_id))
-                        .where(F.col("kept_at") >= F.lit(horizon).cast("timestamp")).select(key))
-                survivors = first.join(seen, key, "left_anti")
-            else:
-                survivors = first
-            survivors = survivors.persist()
-            write_batch(survivors, out_path, batch_id)
-            state = survivors.select(key, F.col(event_time).alias("kept_at"),
-                                     F.to_date(event_time).alias("kept_date"), F.lit(batch_id).alias("batch_id"))
-            (state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        seconds = int(delay.total_seconds())
+        horizon = rows.agg(F.date_format(F.timestamp_seconds(F.unix_seconds(F.min(event_time)) - seconds),
+                                         "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        if horizon is None:
+            return
+        survivors = keep_first(rows, [key], [F.col(event_time).asc_nulls_last()])
+        if sinks.exists(spark, state_path):
+            seen = (spark.read.parquet(state_path)
+                    .where((F.col("kept_date") >= F.lit(horizon[:10]).cast("date")) & (F.col("batch_id") < batch_id))
+                    .where(F.col("kept_at") >= F.lit(horizon).cast("timestamp")).select(key))
+            survivors = survivors.join(seen, key, "left_anti")
+        write_batch(survivors, out_path, batch_id)
+        # Equal times leave the choice of the kept row open, so the state is taken from the rows that were written.
+        kept = os.path.join(out_path, f"batch_id={batch_id}")
+        if sinks.exists(spark, kept):
+            state = spark.read.parquet(kept).select(key, F.col(event_time).alias("kept_at"), F.to_date(event_time).alias("kept_date"),
+                                                    F.lit(batch_id).alias("batch_id"))
+            (state.hint("rebalance", "kept_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("kept_date", "batch_id").parquet(state_path))
-            survivors.unpersist()
-        finally:
-            first.unpersist()
 
-    _run(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint)
+    run_batches(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint)
 
 
 def latest_state(spark: SparkSession, landing: str, schema: StructType, table_path: str, checkpoint: str,
@@ -124,7 +129,7 @@ def latest_state(spark: SparkSession, landing: str, schema: StructType, table_pa
         newest = keep_first(rows, [key], list(order))
         sinks.merge_latest(spark, newest, table_path, key, partition_by, list(order))
 
-    _run(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint)
+    run_batches(read_landing(spark, landing, schema, files_per_batch), handle, checkpoint)
 
 
 def dedup_within_watermark(stream: DataFrame, key: str, event_time: str, delay: str) -> DataFrame:

@@ -159,3 +159,28 @@ def test_settlement_watch_resumes_and_raises_each_alert_once(spark, tmp_path):
     assert second == {"late": (5, "LATE"), "never": (7, "UNSETTLED")}
     raised = spark.read.parquet(os.path.join(folder, "raised")).select("transaction_id", "alert").collect()
     assert sorted(tuple(r) for r in raised) == [("late", "UNSETTLED"), ("never", "UNSETTLED")]
+
+
+def _with_many_partitions(spark, run):
+    """Run a job with far more shuffle partitions than its few rows need."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        run()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
+def _files(folder):
+    return sum(not name.startswith((".", "_")) for _, _, names in os.walk(folder) for name in names)
+
+
+def test_dedup_writes_few_files(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(spark, landing, "a", [(f"T{i}", "1", "INR", _ts(1 + i % 4)) for i in range(200)], 1_000)
+    f = jobs.sink_folders(str(tmp_path / "job"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    _with_many_partitions(spark, lambda: jobs.first_arrival_dedup(
+        spark, landing, schema, f["out"], f["state"], f["checkpoint"], "transaction_id", "ingestion_timestamp", dt.timedelta(days=7)))
+    assert spark.read.parquet(f["out"]).count() == 200
+    assert _files(f["out"]) <= 4 and _files(f["state"]) <= 8
