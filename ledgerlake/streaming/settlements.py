@@ -10,32 +10,41 @@ from pyspark.sql.types import StructType
 
 from ..plans.silver import PARSED_FEED_SQL, parse_feed, valid_rows
 from ..sources import sinks
-from .jobs import read_landing, write_batch
+from .jobs import read_landing, run_batches, write_batch
 
 #: Payments may be reported up to this many days late; other times are taken for mistakes.
 MOST_DAYS_LATE = 20
 #: A purchase is to be settled within this many days.
 DAYS_TO_SETTLE = 4
 
-_STATE = "transaction_id string, paid struct<paid_at: timestamp, minus_amount: decimal(18,2)>, settled_at timestamp, clock timestamp, batch_id bigint"
+_STATE = "transaction_id string, paid struct<paid_at: timestamp, minus_amount: decimal(18,2)>, settled_at timestamp, clock timestamp"
 
 
-def payment_states(feed: DataFrame, settlements: DataFrame) -> DataFrame:
-    """Per transaction: its earliest completed purchase, its first successful settlement and the latest settlement time of any kind.
-
-    All three are minima or maxima, so neither the order of arrival nor repeated rows matter. If the first settlement
-    came too late, no other was in time; it is all that has to be remembered.
-    """
+def payment_rows(feed: DataFrame) -> DataFrame:
+    """State that each completed purchase of the feed adds to its transaction."""
     late = F.expr(f"INTERVAL {MOST_DAYS_LATE} DAYS")
     purchase = ((F.col("status") == "COMPLETED") & (F.col("transaction_type") == "PURCHASE")
                 & F.col("transaction_ts").between(F.col("ingestion_timestamp") - late, F.col("ingestion_timestamp")))
-    paid = valid_rows(parse_feed(feed)).where(purchase).select(
+    return valid_rows(parse_feed(feed)).where(purchase).select(
         "transaction_id", F.struct(F.col("transaction_ts").alias("paid_at"), (-F.col("amount")).cast("decimal(18,2)").alias("minus_amount")).alias("paid"),
         F.lit(None).cast("timestamp").alias("settled_at"), F.lit(None).cast("timestamp").alias("clock"))
-    settled = settlements.select(
-        "transaction_id", F.lit(None).cast(paid.schema["paid"].dataType).alias("paid"),
+
+
+def settlement_rows(settlements: DataFrame) -> DataFrame:
+    """State that each settlement adds to its transaction."""
+    return settlements.select(
+        "transaction_id", F.lit(None).cast("struct<paid_at: timestamp, minus_amount: decimal(18,2)>").alias("paid"),
         F.when(F.col("settlement_status") == "SETTLED", F.col("settled_at")).alias("settled_at"), F.col("settled_at").alias("clock"))
-    return paid.unionByName(settled).groupBy("transaction_id").agg(
+
+
+def merge_states(states: DataFrame) -> DataFrame:
+    """Per transaction: its earliest completed purchase, its first successful settlement and the latest settlement time of any kind.
+
+    All three are minima or maxima, so neither the order of arrival nor repeated rows matter, and states of parts merge
+    into the state of the whole. If the first settlement came too late, no other was in time; it is all that has to be
+    remembered.
+    """
+    return states.groupBy("transaction_id").agg(
         F.min("paid").alias("paid"), F.min("settled_at").alias("settled_at"), F.max("clock").alias("clock"))
 
 
@@ -53,27 +62,24 @@ def watch_settlements(spark: SparkSession, feed: str, feed_schema: StructType, s
                       folder: str, files_per_batch: int = 16) -> DataFrame:
     """Process what has arrived in both landing folders since the last run, raise new alerts and return all purchases overdue now.
 
-    The state of every transaction is kept in the stream's checkpoint under ``folder``, so a restart goes on where the
-    last run ended. Each micro-batch writes the states it changed under its own number, which a repeated batch
-    overwrites. The table ``raised`` there holds each transaction's first alert; later runs never raise it again.
+    Each micro-batch writes the states of its own transactions under its number, which a repeated batch overwrites. The
+    state of a transaction is what they merge into, however long ago they came, so a restart goes on where the last
+    run ended. The table ``raised`` holds each transaction's first alert; later runs never raise it again.
     """
-    changes, raised = os.path.join(folder, "changes"), os.path.join(folder, "raised")
-    states = payment_states(read_landing(spark, feed, feed_schema, files_per_batch),
-                            read_landing(spark, settlements, settlement_schema, files_per_batch))
-    query = (states.writeStream.outputMode("update").foreachBatch(lambda batch, number: write_batch(batch, changes, number))
-             .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
-    query.awaitTermination()
-    alerts = overdue(stored_states(spark, changes))
+    parts, raised = os.path.join(folder, "parts"), os.path.join(folder, "raised")
+    arrived = (payment_rows(read_landing(spark, feed, feed_schema, files_per_batch))
+               .unionByName(settlement_rows(read_landing(spark, settlements, settlement_schema, files_per_batch))))
+    run_batches(arrived, lambda batch, number: write_batch(merge_states(batch), parts, number), os.path.join(folder, "followed"))
+    alerts = overdue(stored_states(spark, parts))
     sinks.insert_if_absent(spark, alerts, raised, "transaction_id")
     return alerts
 
 
 def stored_states(spark: SparkSession, path: str) -> DataFrame:
-    """The latest state of every transaction that the stream has written."""
+    """The state of every transaction, merged from what the micro-batches have written."""
     if not sinks.exists(spark, path):
-        return spark.createDataFrame([], _STATE).drop("batch_id")
-    latest = F.max_by(F.struct("paid", "settled_at", "clock"), "batch_id").alias("latest")
-    return spark.read.schema(_STATE).parquet(path).groupBy("transaction_id").agg(latest).select("transaction_id", "latest.*")
+        return spark.createDataFrame([], _STATE)
+    return merge_states(spark.read.schema(_STATE).parquet(path))
 
 
 OVERDUE_SETTLEMENTS_SQL = f"""WITH {PARSED_FEED_SQL},

@@ -184,3 +184,12 @@ def test_dedup_writes_few_files(spark, tmp_path):
         spark, landing, schema, f["out"], f["state"], f["checkpoint"], "transaction_id", "ingestion_timestamp", dt.timedelta(days=7)))
     assert spark.read.parquet(f["out"]).count() == 200
     assert _files(f["out"]) <= 4 and _files(f["state"]) <= 8
+
+
+def test_settlement_watch_writes_few_files(spark, tmp_path):
+    feed, settled, folder = (str(tmp_path / name) for name in ("feed", "settled", "watch"))
+    _land_feed(spark, feed, "a", [(f"T{i}", "2026-01-10 10:15:00", "COMPLETED", "UPI", 11) for i in range(200)], 1_000)
+    spark.createDataFrame([(f"T{i}", "SETTLED", _ts(12)) for i in range(200)], "transaction_id string, settlement_status string, settled_at timestamp").write.parquet(settled)
+    _with_many_partitions(spark, lambda: watch_settlements(
+        spark, os.path.join(feed, "*"), spark.createDataFrame([], FEED_SCHEMA).schema, settled, spark.read.parquet(settled).schema, folder))
+    assert _files(folder) <= 20
