@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from ..functions.parse import pct
 from ..plans.silver import PARSED_FEED_SQL, parse_feed, valid_rows
 from ..sources import sinks
-from .jobs import read_landing, write_batch
+from .jobs import read_landing, run_batches, write_batch
 
 #: Rows may report events that are up to this old; older ones are left out.
 MOST_DAYS_LATE = 20
@@ -22,8 +22,8 @@ MIN_ATTEMPTS, ALERT_PCT = 10, 30
 def attempts(feed: DataFrame, most_days_late: int = MOST_DAYS_LATE) -> DataFrame:
     """Valid payments with a plausible event time: payment_method, transaction_ts and whether it failed.
 
-    Rows dated after their load or too long before it are left out before the stream's clock sees them, so a
-    wrong date never makes other rows late.
+    Rows dated after their load or too long before it are left out one by one, so a wrong date never makes other
+    rows late.
     """
     late = F.expr(f"INTERVAL {most_days_late} DAYS")
     in_time = F.col("transaction_ts").between(F.col("ingestion_timestamp") - late, F.col("ingestion_timestamp"))
@@ -31,10 +31,9 @@ def attempts(feed: DataFrame, most_days_late: int = MOST_DAYS_LATE) -> DataFrame
         "payment_method", "transaction_ts", F.coalesce(F.col("status") == "FAILED", F.lit(False)).alias("is_failed"))
 
 
-def hourly_failures(rows: DataFrame, most_days_late: int = MOST_DAYS_LATE) -> DataFrame:
-    """Attempts and failures per payment method and hour; on a stream, hours stay open as long as rows may be late."""
-    return (rows.withWatermark("transaction_ts", f"{most_days_late} days")
-            .groupBy("payment_method", F.window("transaction_ts", "1 hour").alias("hour"))
+def hourly_failures(rows: DataFrame) -> DataFrame:
+    """Attempts and failures per payment method and hour."""
+    return (rows.groupBy("payment_method", F.window("transaction_ts", "1 hour").alias("hour"))
             .agg(F.count("*").alias("attempts"), F.count_if("is_failed").alias("failed"))
             .select("payment_method", F.col("hour.start").alias("window_start"), "attempts", "failed"))
 
@@ -48,26 +47,22 @@ def with_alerts(hours: DataFrame, min_attempts: int = MIN_ATTEMPTS, alert_pct: f
 def monitor_failures(spark: SparkSession, landing: str, schema: StructType, folder: str, files_per_batch: int = 16) -> DataFrame:
     """Process the files that have arrived in ``landing`` since the last run, and return all hours so far.
 
-    Open hours are kept in the state of the stream's checkpoint under ``folder``, so a restart goes on counting
-    where the last run ended. Each micro-batch writes the hours it changed under its own number, which a
-    repeated batch overwrites; the latest number of an hour counts.
+    Each micro-batch writes the counts of its own rows under its number, which a repeated batch overwrites. An hour's
+    state is the sum of them, so hours never close, and a restart goes on counting where the last run ended.
     """
-    changes = os.path.join(folder, "changes")
-    hours = hourly_failures(attempts(read_landing(spark, landing, schema, files_per_batch)))
-    query = (hours.writeStream.outputMode("update").foreachBatch(lambda batch, number: write_batch(batch, changes, number))
-             .option("checkpointLocation", os.path.join(folder, "checkpoint")).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return with_alerts(stored_hours(spark, changes))
+    counts = os.path.join(folder, "counts")
+    run_batches(read_landing(spark, landing, schema, files_per_batch),
+                lambda batch, number: write_batch(hourly_failures(attempts(batch)), counts, number), os.path.join(folder, "counted"))
+    return with_alerts(stored_hours(spark, counts))
 
 
 def stored_hours(spark: SparkSession, path: str) -> DataFrame:
-    """The latest counts of every hour that the stream has written."""
-    schema = "payment_method string, window_start timestamp, attempts bigint, failed bigint, batch_id bigint"
+    """The counts of every hour, summed over the micro-batches that the stream has written."""
+    schema = "payment_method string, window_start timestamp, attempts bigint, failed bigint"
     if not sinks.exists(spark, path):
-        return spark.createDataFrame([], schema).drop("batch_id")
-    latest = F.max_by(F.struct("attempts", "failed"), "batch_id").alias("latest")
-    return (spark.read.schema(schema).parquet(path).groupBy("payment_method", "window_start").agg(latest)
-            .select("payment_method", "window_start", "latest.*"))
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).parquet(path).groupBy("payment_method", "window_start")
+            .agg(F.sum("attempts").alias("attempts"), F.sum("failed").alias("failed")))
 
 
 HOURLY_FAILURES_SQL = f"""WITH {PARSED_FEED_SQL}

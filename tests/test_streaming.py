@@ -193,3 +193,11 @@ def test_settlement_watch_writes_few_files(spark, tmp_path):
     _with_many_partitions(spark, lambda: watch_settlements(
         spark, os.path.join(feed, "*"), spark.createDataFrame([], FEED_SCHEMA).schema, settled, spark.read.parquet(settled).schema, folder))
     assert _files(folder) <= 20
+
+
+def test_failure_monitor_writes_few_files(spark, tmp_path):
+    landing, folder = str(tmp_path / "landing"), str(tmp_path / "job")
+    _land_feed(spark, landing, "a", [(f"T{i}", f"2026-01-10 {i % 24:02d}:15:00", "FAILED", "UPI", 11) for i in range(200)], 1_000)
+    _with_many_partitions(spark, lambda: failures.monitor_failures(
+        spark, os.path.join(landing, "*"), spark.createDataFrame([], FEED_SCHEMA).schema, folder))
+    assert _files(folder) <= 20
