@@ -9,9 +9,11 @@ holds the smallest hashes of the anchors, as a short text of limited size.
 
 from __future__ import annotations
 
+import math
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.ordering import numbered
@@ -23,6 +25,11 @@ LONGEST_WORD = 12
 #: Characters of scripts that put no spaces between words (Thai to Burmese, Khmer, kana and Han); each counts as a word.
 UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
 
+#: Ids in a group of neighbouring documents, at least; each group also gets a copy of the text that follows it.
+GROUP_IDS = 32
+#: Groups at most, as each document's id is compared with the bounds of all of them.
+MOST_GROUPS = 4096
+
 
 def _let(value: Column, body) -> Column:
     """``body(value)``, with the value computed once however often the body uses it."""
@@ -76,6 +83,34 @@ def fingerprint(hashes: Column) -> Column:
     return F.array_join(F.transform(smallest, lambda h: F.lpad(F.hex(h), 8, "0")), "")
 
 
+def with_next_text(texts: DataFrame) -> DataFrame:
+    """Add next_text to texts (doc_id, text): the smallest text of the next doc_id in ascending order.
+
+    The first id follows the last; rows without an id get an empty text. Neighbouring ids form groups, and the
+    first id of each group is also sent to the group before, so each text is shuffled once, and few twice.
+    """
+    ids = numbered(texts.select("doc_id").where("doc_id is not null").distinct(), "doc_id")
+    count = ids.count()
+    size = max(GROUP_IDS, math.ceil(count / MOST_GROUPS))
+    groups = max(1, math.ceil(count / size))
+    before = F.pmod(F.col("group") - 1, F.lit(groups))
+    bounds = (ids.groupBy(F.floor(F.col("number") / size).alias("group"))
+              .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+              .select(F.inline(F.array(
+                  F.struct("group", F.lit(False).alias("borrowed"), "first", "last"),
+                  F.struct(before.alias("group"), F.lit(True).alias("borrowed"), "first", F.col("first").alias("last"))))))
+
+    in_group = W.partitionBy("group").orderBy("borrowed", "doc_id", "text")
+    of_id = (W.partitionBy("group", "borrowed", "doc_id").orderBy("text")
+             .rowsBetween(W.unboundedPreceding, W.unboundedFollowing))
+    followed = (texts.join(F.broadcast(bounds), F.col("doc_id").between(F.col("first"), F.col("last")))
+                .select("group", "borrowed", "doc_id", "text")
+                .withColumn("next_text", F.lead("text").over(in_group))
+                .withColumn("next_text", F.last("next_text").over(of_id))
+                .where(~F.col("borrowed")).select("doc_id", "text", "next_text"))
+    return followed.unionByName(texts.where("doc_id is null").withColumn("next_text", F.lit("")))
+
+
 def compare_with_next(documents: DataFrame) -> DataFrame:
     """Fingerprint documents (doc_id, text), an edited version of each, and compare.
 
@@ -86,17 +121,9 @@ def compare_with_next(documents: DataFrame) -> DataFrame:
     have no place in the order: an empty text follows them, and they follow nothing.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = numbered(texts.select("doc_id").where("doc_id is not null").distinct(), "doc_id")
-    count = F.broadcast(ids.agg(F.count("*").alias("count")))
-    previous = ids.crossJoin(count).select(F.pmod(F.col("number") + 1, "count").alias("number"), F.col("doc_id").alias("previous_id"))
-    followers = ids.select("doc_id", "number").join(previous, "number").drop("number")
-
-    following = (texts.join(followers, "doc_id").groupBy(F.col("previous_id").alias("doc_id"))
-                 .agg(F.min("text").alias("next_text")))
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    compared = (texts.join(following, "doc_id", "left").withColumn("next_text", F.coalesce("next_text", F.lit("")))
-                .withColumn("edited", edited)
+    compared = (with_next_text(texts).withColumn("edited", edited)
                 .select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                         *[anchors(F.col(c)).alias(c) for c in ("text", "edited", "next_text")])
                 .select("doc_id", "n_chars", "edited_sha256",

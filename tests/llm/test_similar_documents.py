@@ -12,7 +12,7 @@ from made_up import words
 from ledgerlake.llm.components import connected_components
 from ledgerlake.llm.contamination import contamination_report, find_contamination
 from ledgerlake.llm.fingerprints import anchors, compare_with_next, fingerprint_report
-from ledgerlake.llm import near_duplicates
+from ledgerlake.llm import fingerprints, near_duplicates
 from ledgerlake.llm.near_duplicates import (common_shingles, estimated_similarity, find_near_duplicates, near_duplicate_report,
                                             registers_of)
 
@@ -219,6 +219,25 @@ def test_fingerprints_of_odd_texts(odd_documents, no_documents):
     assert len(alone) == 1 and alone[0].near_next == 1
 
 
+def test_fingerprints_shuffle_texts_once(spark):
+    compared = compare_with_next(spark.createDataFrame([(1, "one"), (2, "two")], "doc_id long, text string"))
+    plan = spark._jvm.PythonSQLUtils.explainString(compared._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[.*\btext#", plan)) == 1
+
+
+@pytest.mark.parametrize("n_ids", [1, 2, 3, 4, 20])
+@pytest.mark.parametrize("group_ids, most_groups", [(32, 4096), (3, 4096), (1, 4096), (1, 4)])
+def test_next_texts_across_groups_and_repeated_ids(spark, monkeypatch, n_ids, group_ids, most_groups):
+    monkeypatch.setattr(fingerprints, "GROUP_IDS", group_ids)
+    monkeypatch.setattr(fingerprints, "MOST_GROUPS", most_groups)
+    ids = [i * i - 5 for i in range(n_ids)]
+    rows = [(i, f"{i} {copy}") for i in ids for copy in range(1 + i % 3)] + [(None, "no id"), (ids[0], f"{ids[0]} 0")]
+    found = fingerprints.with_next_text(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    following = dict(zip(ids, ids[1:] + ids[:1]))
+    expected = [(i, text, "" if i is None else f"{following[i]} 0") for i, text in rows]
+    assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
+
+
 @pytest.mark.parametrize("shift", [0, 1, 7])
 def test_anchors_of_unspaced_scripts_dont_depend_on_where_a_passage_starts(spark, shift):
     """Random Han characters, made up for the test."""
